@@ -129,7 +129,7 @@ CARD_STATUS_RULES_SQL = rf"""
   FROM (
     SELECT *, list_transform(
         regexp_extract_all(price_text, '\$([\p{{Nd}}{_WS},.]+)', 1),
-        t -> regexp_replace(replace(replace(replace(t, ' ', ''), '.', ''), ',', '.'),
+        lambda t: regexp_replace(replace(replace(replace(t, ' ', ''), '.', ''), ',', '.'),
                             '^[{_WS}]+|[{_WS}]+$', '', 'g')) AS toks
     FROM cards)
 """
