@@ -20,6 +20,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from shelfscan import schemas
 
@@ -27,14 +28,16 @@ _ENTRY = re.compile(r"^(\d{10})-(full|append)$")
 _COMMIT_MARKER = "_SUCCESS"
 
 
-class ProductTable:
-    """A product table (id, name, price_min, price_max) stored under ``root``."""
+class SnapshotTable:
+    """A table of committed snapshot folders under ``root`` with a declared schema."""
 
-    schema = schemas.PRODUCTS
+    schema: T.StructType
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        if schema is not None:
+            self.schema = schema
 
     # -- file system -------------------------------------------------------
     def _fs_path(self, path: str):
@@ -66,16 +69,18 @@ class ProductTable:
             return None
         return [e[2] for e in committed[fulls[-1]:]]
 
-    def _write(self, rows: DataFrame, kind: str) -> str:
-        entries = self._entries()
-        number = (entries[-1][0] + 1) if entries else 1
+    def _write(self, rows: DataFrame, kind: str, number: int | None = None) -> str:
+        if number is None:
+            entries = self._entries()
+            number = (entries[-1][0] + 1) if entries else 1
         path = f"{self.root}/{number:010d}-{kind}"
+        fs, hadoop_path = self._fs_path(path)
+        existed = fs.exists(hadoop_path)
         try:
-            rows.select(*self.schema.fieldNames()).write.parquet(path)
+            rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(path)
         except BaseException:
-            fs, hadoop_path = self._fs_path(path)
-            if fs.exists(hadoop_path):
-                fs.delete(hadoop_path, True)  # the folder this call just started
+            if not existed and fs.exists(hadoop_path):
+                fs.delete(hadoop_path, True)  # the folder this call started
             raise
         return path
 
@@ -95,9 +100,13 @@ class ProductTable:
         """Remove every row, keeping the table and its columns."""
         self._write(self._empty(), "full")
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table, atomically for readers."""
-        self._write(rows, "full")
+    def replace(self, rows: DataFrame, number: int | None = None) -> None:
+        """Make ``rows`` the whole table, atomically for readers.
+
+        A caller that numbers its writes itself (a stream's batch id) passes
+        ``number``; writing the same number again redoes that write in place.
+        """
+        self._write(rows, "full", number)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` without rewriting the existing ones."""
@@ -108,5 +117,11 @@ class ProductTable:
         """The committed table; an error when the table was never created."""
         paths = self._current_paths()
         if paths is None:
-            raise FileNotFoundError(f"no product table at {self.root}")
+            raise FileNotFoundError(f"no table at {self.root}")
         return self.spark.read.schema(self.schema).parquet(*paths)
+
+
+class ProductTable(SnapshotTable):
+    """The product table (id, name, price_min, price_max) stored under ``root``."""
+
+    schema = schemas.PRODUCTS

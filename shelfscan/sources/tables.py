@@ -69,3 +69,13 @@ def offer_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stored_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, table_path(tables_dir, "stored_products"), schemas.PRODUCTS)
+
+
+def table_stream_path(tables_dir: str, name: str) -> str:
+    """A path that a file stream accepts for table ``name`` (a file or a folder of files).
+
+    A stream source must name a folder or a glob, never a single file, so the last
+    character is written as a one-letter class.
+    """
+    path = table_path(tables_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
