@@ -174,3 +174,18 @@ def product_changes(new: DataFrame, old: DataFrame) -> DataFrame:
                     | ~F.col("new_max").eqNullSafe(F.col("old_max")), "changed")
               .otherwise("same"))
     return both.select("name", change.alias("change"), "old_min", "old_max", "new_min", "new_max")
+
+
+def refresh_products_jdbc(spark: SparkSession, listing_pages: DataFrame, categories: DataFrame,
+                          url: str, table: str, properties: dict | None = None,
+                          column_names: dict | None = None) -> DataFrame:
+    """Send this run's products to a relational table, replacing its rows.
+
+    The rows are numbered and staged (checkpointed) before the target is touched, so a
+    failed extraction never truncates it; the target keeps its definition and
+    constraints. Returns the staged rows that were sent.
+    """
+    from shelfscan.sinks import jdbc
+    rows = loading.product_rows(plan_load(extract(listing_pages, categories).cards).kept)
+    jdbc.replace_rows(rows, url, table, properties, column_names)
+    return rows
