@@ -1,8 +1,10 @@
 """Reading product cards and the Next link out of one rendered listing page.
 
 This is the only step that runs Python: Spark has no HTML parser, and the pages are
-not well-formed XML. ``read_listing_page`` is a small per-row helper over the standard
-library's ``html.parser``; ``parse_listing_page`` wraps it as an Arrow-batched UDF, so
+not well-formed XML. ``read_listing_page`` is a small per-row helper: one regular
+expression walks the tags, a stack tracks open elements, and only the text inside a
+card's name and price elements is kept. ``parse_listing_page`` wraps it as an
+Arrow-batched UDF, so
 rows cross to Python in columnar batches and only the page's cards come back.
 
 What counts as a card, a name and a price follows the site's markup:
@@ -22,8 +24,8 @@ decoded, no-break spaces read as spaces, runs of white space collapse to one spa
 
 from __future__ import annotations
 
+import html
 import re
-from html.parser import HTMLParser
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -72,9 +74,31 @@ class _Capture:
         self.depth, self.card, self.field, self.fragments = depth, card, field, []
 
 
-class _ListingPageReader(HTMLParser):
+# One markup token: a comment, a declaration or processing instruction, or a start or
+# end tag with its attribute text (quoted values may hold '>').
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)|<![^>]*>?|<\?[^>]*>?"
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    re.S)
+_ATTRIBUTE = re.compile(r"""([^\s=/>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""")
+# Elements whose content is raw text, not markup.
+_RAW_TEXT = frozenset({"script", "style"})
+
+
+def _attributes(text: str) -> dict:
+    found = {}
+    for name, value in _ATTRIBUTE.findall(text):
+        name = name.lower()
+        if name in found:
+            continue
+        if value[:1] in ("'", '"'):
+            value = value[1:-1]
+        found[name] = html.unescape(value) if "&" in value else value
+    return found
+
+
+class _ListingPageReader:
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.stack: list[str] = []          # open element names
         self.cards: list[dict] = []
         self.open_cards: list[tuple[int, dict]] = []   # (depth, card)
@@ -83,14 +107,40 @@ class _ListingPageReader(HTMLParser):
         self.next_class: str | None = None
         self.next_found = False
 
+    def read(self, markup: str) -> None:
+        position, size = 0, len(markup)
+        while position < size:
+            match = _TOKEN.search(markup, position)
+            if match is None:
+                self._data(markup[position:])
+                break
+            if match.start() > position:
+                self._data(markup[position:match.start()])
+            position = match.end()
+            tag = match.group(2)
+            if tag is None:
+                continue  # comment or declaration
+            tag = tag.lower()
+            if match.group(1):
+                self._end(tag)
+                continue
+            attribute_text = match.group(3)
+            self._start(tag, attribute_text)
+            if attribute_text.rstrip().endswith("/") and tag not in VOID_ELEMENTS:
+                self._end(tag)
+            elif tag in _RAW_TEXT:
+                closing = re.compile(rf"</{tag}\s*>", re.I).search(markup, position)
+                position = closing.start() if closing else size
+
     # -- structure ---------------------------------------------------------
     def _break_line(self) -> None:
         for capture in self.captures:
             capture.fragments.append(_LINE_BREAK)
 
-    def handle_starttag(self, tag, attrs):
+    def _start(self, tag: str, attribute_text: str) -> None:
         if tag in VOID_ELEMENTS:
-            self._void(tag, attrs)
+            if tag in ("br", "hr"):
+                self._break_line()
             return
         depth = len(self.stack)
         self.stack.append(tag)
@@ -98,12 +148,17 @@ class _ListingPageReader(HTMLParser):
             self.hidden_depth = depth
         if tag in BLOCK_ELEMENTS:
             self._break_line()
-        attributes = dict(attrs)
-        if tag == "a":
-            self._anchor(attributes)
-        classes = frozenset((attributes.get("class") or "").split())
-        if self.hidden_depth is not None:
+        if self.hidden_depth is not None or ("class" not in attribute_text
+                                              and "aria-label" not in attribute_text):
+            return
+        attributes = _attributes(attribute_text)
+        if tag == "a" and not self.next_found and attributes.get("aria-label") == NEXT_LABEL:
+            self.next_found = True
+            self.next_class = attributes.get("class") or ""
+        classes = attributes.get("class")
+        if not classes:
             return
+        classes = frozenset(classes.split())
         if CARD_CLASSES <= classes:
             card = {"name": None, "price_text": None}
             self.cards.append(card)
@@ -114,27 +169,13 @@ class _ListingPageReader(HTMLParser):
             if card["price_text"] is None and PRICE_CLASSES <= classes and not self._capturing(card, "price_text"):
                 self.captures.append(_Capture(depth, card, "price_text"))
 
-    def handle_startendtag(self, tag, attrs):
-        if tag in VOID_ELEMENTS:
-            self._void(tag, attrs)
-        else:
-            self.handle_starttag(tag, attrs)
-            self.handle_endtag(tag)
-
-    def _void(self, tag, attrs):
-        if tag in ("br", "hr"):
-            self._break_line()
-
     def _capturing(self, card: dict, field: str) -> bool:
         return any(c.card is card and c.field == field for c in self.captures)
 
-    def _anchor(self, attributes: dict) -> None:
-        if not self.next_found and attributes.get("aria-label") == NEXT_LABEL and self.hidden_depth is None:
-            self.next_found = True
-            self.next_class = attributes.get("class") or ""
-
-    def handle_endtag(self, tag):
+    def _end(self, tag: str) -> None:
         if tag not in self.stack:
+            if tag in ("br", "p"):
+                self._break_line()
             return  # stray end tag
         while self.stack:
             depth = len(self.stack) - 1
@@ -148,35 +189,36 @@ class _ListingPageReader(HTMLParser):
             self._break_line()
         if self.hidden_depth == depth:
             self.hidden_depth = None
-        still_open = []
-        for capture in self.captures:
-            if capture.depth == depth:
-                capture.card[capture.field] = visible_text(capture.fragments)
-            else:
-                still_open.append(capture)
-        self.captures = still_open
+        if self.captures:
+            still_open = []
+            for capture in self.captures:
+                if capture.depth == depth:
+                    capture.card[capture.field] = visible_text(capture.fragments)
+                else:
+                    still_open.append(capture)
+            self.captures = still_open
         while self.open_cards and self.open_cards[-1][0] == depth:
             self.open_cards.pop()
 
     # -- text --------------------------------------------------------------
-    def handle_data(self, data):
-        if self.hidden_depth is None:
+    def _data(self, data: str) -> None:
+        if self.captures and self.hidden_depth is None:
+            text = html.unescape(data) if "&" in data else data
             for capture in self.captures:
-                capture.fragments.append(data)
+                capture.fragments.append(text)
 
-    def finish(self):
-        self.close()
+    def finish(self) -> None:
         while self.stack:
             depth = len(self.stack) - 1
             self._close(depth, self.stack.pop())
 
 
-def read_listing_page(html: str | None) -> tuple[list[tuple[str | None, str | None]], str | None]:
+def read_listing_page(markup: str | None) -> tuple[list[tuple[str | None, str | None]], str | None]:
     """Cards (name, price text) in document order, and the Next link's class."""
-    if html is None:
+    if markup is None:
         return [], None
     reader = _ListingPageReader()
-    reader.feed(html)
+    reader.read(markup)
     reader.finish()
     return [(c["name"], c["price_text"]) for c in reader.cards], reader.next_class
 
@@ -186,7 +228,10 @@ def _read_for_spark(html):
     return {"cards": [{"name": n, "price_text": p} for n, p in cards], "next_class": next_class}
 
 
-_parse_udf = F.udf(_read_for_spark, PARSED_PAGE, useArrow=True)
+# Marked non-deterministic so that the optimizer never copies the call into a filter
+# it pushes below a shuffle (a predicate on the cards would otherwise parse every
+# page twice, the first time before the pages are spread over the cores).
+_parse_udf = F.udf(_read_for_spark, PARSED_PAGE, useArrow=True).asNondeterministic()
 
 
 def parse_listing_page(html: Column) -> Column:

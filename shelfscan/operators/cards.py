@@ -13,6 +13,7 @@ from shelfscan.functions import prices
 from shelfscan.operators.categories import select_categories
 from shelfscan.operators.ordering import rank_within
 from shelfscan.schemas import OFFER_COLUMNS
+from shelfscan.settings import stage
 
 CARD_KEY = ["capture_seq", "card_pos"]
 
@@ -71,10 +72,14 @@ def kept_pages(pages: DataFrame) -> DataFrame:
 
 
 def exported_cards_of_kept_pages(card_texts: DataFrame, categories: DataFrame) -> DataFrame:
-    """Cards of the listed categories' kept pages, with status, category_ord and page_no."""
+    """Cards of the listed categories' kept pages, with status, category_ord and page_no.
+
+    The listed, deduplicated cards are staged once; the page table, the cut-offs
+    and the cards themselves all read that copy.
+    """
     cards = distinct_cards(card_texts.select(
         "category", "capture_seq", "card_pos", "name", "price_text", "next_class"))
-    listed = select_categories(cards, categories)
+    listed = stage(select_categories(cards, categories), "listed-cards")
     pages = (listed.groupBy("category_ord", "capture_seq")
              .agg(F.bool_or(is_terminal_next(F.col("next_class"))).alias("terminal")))
     kept = kept_pages(pages).select("category_ord", "capture_seq", "page_no")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfscan.functions import prices
 from shelfscan.operators import loading
+from shelfscan.settings import stage
 
 FEED_KEY = ["feed_seq"]
 FEED_COLUMNS = ["feed_seq", "name", "price_min", "price_max"]
@@ -74,6 +75,7 @@ def plan_feed_load(feed: DataFrame, stop: bool = False, existing_names: DataFram
                .withColumn("_price_status",
                            F.when(~valid, INVALID_PRICE)
                            .when(F.col("_min").isNull() | F.col("_max").isNull(), PRICE_OVERFLOW)))
+    checked = stage(checked, "feed-rows")
     price_rejects = (checked.filter(F.col("_price_status").isNotNull())
                      .select(*FEED_COLUMNS, F.col("_price_status").alias("status")))
     priced = (checked.filter(F.col("_price_status").isNull())

@@ -12,11 +12,11 @@ over all partitions:
    ``partitions + groups`` rows, whose running sums give each partition's offset;
 4. broadcast that small table back and add the offsets.
 
-The tagged rows are checkpointed once to the shared checkpoint folder, so the counts
-and the rows read the very same partitions: range bounds come from sampling, and a
+The tagged rows are staged once as Parquet in the shared scratch folder, so the
+counts and the rows read the very same tags: range bounds come from sampling, and a
 second evaluation (or a retried task upstream) could otherwise draw other bounds.
-The checkpoint also cuts the lineage for everything built on the numbers. The
-ordering key must be unique within the input.
+Staging also cuts the lineage for everything built on the numbers. The ordering key
+must be unique within the input.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscan.settings import scratch_root
+from shelfscan.settings import stage
 
 # monotonically_increasing_id() keeps the partition index above this bit.
 _ROW_BITS = 33
@@ -38,18 +38,17 @@ def _partition_count(df: DataFrame) -> int:
 
 
 def _ranged(df: DataFrame, order_cols: Sequence[str]) -> DataFrame:
-    scratch_root(df.sparkSession)
     tagged = (
         df.repartitionByRange(_partition_count(df), *order_cols)
         .sortWithinPartitions(*order_cols)
         .withColumn("_order_tag", F.monotonically_increasing_id())
     )
-    return (
+    tagged = (
         tagged.withColumn(_PART, F.shiftright(F.col("_order_tag"), _ROW_BITS))
         .withColumn(_LOCAL, F.col("_order_tag").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
         .drop("_order_tag")
-        .checkpoint(eager=True)
     )
+    return stage(tagged, "ordered")
 
 
 def number_in_order(df: DataFrame, order_cols: Sequence[str], out_col: str = "id",

@@ -25,6 +25,19 @@ CAPTURE_ENDED = "capture_ended"
 CARD_ERROR = "card_error"
 
 
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """Give every core a share of a small input before Python work runs on it.
+
+    A large input already arrives in many more splits than there are cores, and is
+    left alone. A small one (one file, one row group) would run its Python step in
+    a single task; it is spread round-robin over the cores, which moves little data.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """One row per distinct stored page: its cards and Next class instead of its markup.
 
@@ -32,7 +45,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     aggregation on the map side, so the shuffle carries each page once per task.
     """
     keep = [c for c in pages.columns if c != "html"]
-    parsed = pages.select(*keep, parse_listing_page(F.col("html")).alias("_page"))
+    parsed = spread_for_python(pages).select(*keep, parse_listing_page(F.col("html")).alias("_page"))
     return parsed.select(*keep, "_page.cards", "_page.next_class").distinct()
 
 

@@ -67,7 +67,13 @@ def extract_offers(listing_pages: DataFrame, categories: DataFrame, on_error: st
 
 def plan_load(cards: DataFrame, on_error: str = QUARANTINE,
               existing_names: DataFrame | None = None, start=1) -> LoadPlan:
-    """From cards with status to numbered products and rejects, in crawl order."""
+    """From cards with status to numbered products and rejects, in crawl order.
+
+    The rated cards are staged once: the rejects, the length rule, the winners of
+    each name and the losers all read them, and none of them re-runs the upstream
+    deduplication, parsing or page numbering.
+    """
+    cards = stage(cards.select(*REJECT_COLUMNS[:-1], "status", "price_min", "price_max"), "rated-cards")
     if on_error == STOP:
         cards = card_ops.stop_at_first_fatal(cards)
     offers = card_ops.offers(cards)
