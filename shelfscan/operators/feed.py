@@ -64,9 +64,8 @@ def feed_duplicate_names(feed: DataFrame) -> DataFrame:
             .filter(F.col("rows") > 1))
 
 
-def plan_feed_load(feed: DataFrame, stop: bool = False, existing_names: DataFrame | None = None,
-                   start=1) -> FeedLoad:
-    """Numbered rows the table accepts, and refused rows with their reason."""
+def check_feed(feed: DataFrame, existing_names: DataFrame | None = None) -> FeedLoad:
+    """Rows the table accepts (not yet numbered), and refused rows with their reason."""
     rows = distinct_feed(feed)
     valid = is_valid_bound(F.col("price_min")) & is_valid_bound(F.col("price_max"))
     low = prices.as_price(bound_text(F.col("price_min")))
@@ -85,8 +84,22 @@ def plan_feed_load(feed: DataFrame, stop: bool = False, existing_names: DataFram
     result = loading.enforce_constraints(priced, FEED_KEY, existing_names=existing_names)
     name_rejects = result.rejects.select("feed_seq", "name", F.col("sent_min").alias("price_min"),
                                          F.col("sent_max").alias("price_max"), "status")
-    rejects = price_rejects.unionByName(name_rejects)
-    kept = result.kept
+    return FeedLoad(result.kept, price_rejects.unionByName(name_rejects))
+
+
+def plan_feed_load(feed: DataFrame, stop: bool = False, existing_names: DataFrame | None = None,
+                   start=1) -> FeedLoad:
+    """Numbered rows the table accepts, and refused rows with their reason.
+
+    Under ``stop`` only the rows before the first refused one are kept.
+    """
+    checked = check_feed(feed, existing_names)
+    kept = checked.kept
     if stop:
-        kept = loading.stop_at_first_violation(kept, rejects, FEED_KEY)
-    return FeedLoad(loading.assign_ids(kept, FEED_KEY, start), rejects)
+        kept = loading.stop_at_first_violation(kept, checked.rejects, FEED_KEY)
+    return FeedLoad(loading.assign_ids(kept, FEED_KEY, start), checked.rejects)
+
+
+def first_refused_row(feed: DataFrame) -> DataFrame:
+    """The fed row that ends a stop-policy load: the first refused one, or no row."""
+    return check_feed(feed).rejects.orderBy(*FEED_KEY).limit(1)

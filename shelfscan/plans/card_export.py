@@ -138,13 +138,31 @@ CARD_STATUS_SQL = f"""
 WITH cards AS (SELECT DISTINCT capture_seq, card_pos, category, name, price_text FROM card_texts),
 rated AS ({CARD_STATUS_RULES_SQL})
 SELECT capture_seq, card_pos, category, status,
-  CASE WHEN status = 'ok' THEN CAST(toks[1] AS DECIMAL(38,18)) END AS price_min,
-  CASE WHEN status = 'ok' THEN CAST(toks[len(toks)] AS DECIMAL(38,18)) END AS price_max
+  CASE WHEN status = 'ok' THEN TRY_CAST(toks[1] AS DECIMAL(38,18)) END AS price_min,
+  CASE WHEN status = 'ok' THEN TRY_CAST(toks[len(toks)] AS DECIMAL(38,18)) END AS price_max
 FROM rated
 """
 
-CARD_OFFERS_SQL = f"""
-WITH dedup AS (SELECT DISTINCT category, capture_seq, card_pos, name, price_text, next_class FROM card_texts),
+_TOKENS = rf"regexp_extract_all(price_text, '\$([\p{{Nd}}{_WS},.]+)', 1)"
+CARD_PRICE_TOKENS_SQL = f"""
+SELECT capture_seq, card_pos, {_TOKENS} AS tokens
+FROM (SELECT DISTINCT capture_seq, card_pos, price_text FROM card_texts WHERE price_text IS NOT NULL)
+"""
+CARD_NORMALIZED_TOKENS_SQL = f"""
+SELECT capture_seq, card_pos, list_transform({_TOKENS},
+    lambda t: regexp_replace(replace(replace(replace(t, ' ', ''), '.', ''), ',', '.'),
+                             '^[{_WS}]+|[{_WS}]+$', '', 'g')) AS tokens
+FROM (SELECT DISTINCT capture_seq, card_pos, price_text FROM card_texts WHERE price_text IS NOT NULL)
+"""
+CARD_PRICE_KIND_SQL = f"""
+SELECT capture_seq, card_pos,
+  CASE len({_TOKENS}) WHEN 0 THEN 'none' WHEN 1 THEN 'single' WHEN 2 THEN 'range' ELSE 'many' END AS kind
+FROM (SELECT DISTINCT capture_seq, card_pos, price_text FROM card_texts WHERE price_text IS NOT NULL)
+"""
+
+# Cards of the kept pages of the listed categories, with status and bounds.
+_KEPT_CARDS = f"""
+dedup AS (SELECT DISTINCT category, capture_seq, card_pos, name, price_text, next_class FROM card_texts),
 listed AS (SELECT d.*, c.category_ord FROM dedup d JOIN categories c ON d.category = c.category),
 pages AS (SELECT category_ord, capture_seq,
                  bool_or(next_class IS NULL OR contains(next_class, 'disabled')) AS terminal
@@ -154,17 +172,112 @@ cut AS (SELECT category_ord, min(capture_seq) AS cut FROM pages WHERE terminal G
 kept AS (SELECT n.category_ord, n.capture_seq, n.page_no FROM numbered n LEFT JOIN cut USING (category_ord)
          WHERE cut.cut IS NULL OR n.capture_seq <= cut.cut),
 cards AS (SELECT l.*, k.page_no FROM listed l JOIN kept k USING (category_ord, capture_seq)),
-rated AS ({CARD_STATUS_RULES_SQL})
-SELECT category_ord, category, CAST(page_no AS INTEGER) AS page_no, card_pos, name, price_text,
-  CAST(toks[1] AS DECIMAL(38,18)) AS price_min, CAST(toks[len(toks)] AS DECIMAL(38,18)) AS price_max
-FROM rated WHERE status = 'ok'
+rated AS ({CARD_STATUS_RULES_SQL}),
+kept_cards AS (
+  SELECT category_ord, category, CAST(page_no AS INTEGER) AS page_no, card_pos, name, price_text, status,
+    CASE WHEN status = 'ok' THEN TRY_CAST(toks[1] AS DECIMAL(38,18)) END AS price_min,
+    CASE WHEN status = 'ok' THEN TRY_CAST(toks[len(toks)] AS DECIMAL(38,18)) END AS price_max
+  FROM rated),
+offers AS (SELECT category_ord, category, page_no, card_pos, name, price_text, price_min, price_max
+           FROM kept_cards WHERE status = 'ok')
 """
 
-CARD_PRODUCTS_SQL = f"""
-WITH offers AS ({CARD_OFFERS_SQL}),
+CARD_OFFERS_SQL = f"WITH {_KEPT_CARDS} SELECT * FROM offers"
+
+# Table rules over ``offers``: cut names, first of each name, refused rows.
+_LOAD_RULES = """
 fitting AS (SELECT *, substr(name, 1, 255) AS stored FROM offers WHERE length(rtrim(name, ' ')) <= 255),
-firsts AS (SELECT *, row_number() OVER (PARTITION BY stored ORDER BY category_ord, page_no, card_pos) AS k
-           FROM fitting)
+ranked AS (SELECT *, row_number() OVER (PARTITION BY stored ORDER BY category_ord, page_no, card_pos) AS k
+           FROM fitting),
+refused AS (
+  SELECT category_ord, category, page_no, card_pos, name, price_text, 'name_too_long' AS status
+  FROM offers WHERE length(rtrim(name, ' ')) > 255
+  UNION ALL
+  SELECT category_ord, category, page_no, card_pos, name, price_text, 'duplicate_name' FROM ranked WHERE k > 1)
+"""
+
+CARD_PRODUCTS_SQL = f"""
+WITH {_KEPT_CARDS}, {_LOAD_RULES}
 SELECT row_number() OVER (ORDER BY category_ord, page_no, card_pos) AS id, stored AS name, price_min, price_max
-FROM firsts WHERE k = 1
+FROM ranked WHERE k = 1
+"""
+
+CARD_REJECTS_SQL = f"""
+WITH {_KEPT_CARDS}, {_LOAD_RULES}
+SELECT category_ord, category, page_no, card_pos, name, price_text, status FROM kept_cards WHERE status <> 'ok'
+UNION ALL SELECT * FROM refused
+"""
+
+_FIRST_FATAL = """
+fatal AS (
+  SELECT category_ord, category, page_no, card_pos, status FROM (
+    SELECT *, row_number() OVER (PARTITION BY category_ord ORDER BY page_no, card_pos) AS r
+    FROM kept_cards WHERE status IN ('missing_field', 'malformed_price'))
+  WHERE r = 1)
+"""
+
+CARD_PRODUCTS_STOP_SQL = f"""
+WITH {_KEPT_CARDS.replace("offers AS (", "all_offers AS (")}, {_FIRST_FATAL},
+offers AS (
+  SELECT o.* FROM all_offers o LEFT JOIN fatal f USING (category_ord)
+  WHERE f.page_no IS NULL OR o.page_no < f.page_no OR (o.page_no = f.page_no AND o.card_pos < f.card_pos)),
+{_LOAD_RULES},
+ordered AS (SELECT *, row_number() OVER (ORDER BY category_ord, page_no, card_pos) AS g FROM offers),
+first_refused AS (
+  SELECT min(o.g) AS g FROM ordered o JOIN refused r USING (category_ord, page_no, card_pos))
+SELECT row_number() OVER (ORDER BY r.category_ord, r.page_no, r.card_pos) AS id, r.stored AS name,
+       r.price_min, r.price_max
+FROM ranked r JOIN ordered o USING (category_ord, page_no, card_pos), first_refused f
+WHERE r.k = 1 AND (f.g IS NULL OR o.g < f.g)
+"""
+
+FIRST_FATAL_CARDS_SQL = f"""
+WITH {_KEPT_CARDS}, {_FIRST_FATAL}
+SELECT f.category_ord, f.category, f.page_no, f.card_pos, f.status,
+  (SELECT count(*) FROM offers o WHERE o.category_ord = f.category_ord
+     AND (o.page_no < f.page_no OR (o.page_no = f.page_no AND o.card_pos < f.card_pos))) AS offers_before,
+  (SELECT count(*) FROM offers o WHERE o.category_ord = f.category_ord
+     AND (o.page_no > f.page_no OR (o.page_no = f.page_no AND o.card_pos > f.card_pos))) AS offers_after
+FROM fatal f
+"""
+
+REJECT_STATUS_COUNTS_SQL = f"""
+WITH cards AS (SELECT DISTINCT capture_seq, card_pos, category, name, price_text FROM card_texts),
+rated AS ({CARD_STATUS_RULES_SQL})
+SELECT category, status, count(*) AS cards FROM rated GROUP BY category, status
+"""
+
+CATEGORY_PRICE_SUMMARY_SQL = f"""
+WITH {_KEPT_CARDS}
+SELECT category_ord, category, count(*) AS offers, count(DISTINCT name) AS names,
+       min(price_min) AS low, max(price_max) AS high, avg(CAST(price_min AS DOUBLE)) AS mean_min
+FROM offers GROUP BY category_ord, category
+"""
+
+DUPLICATE_OFFER_NAMES_SQL = f"""
+WITH {_KEPT_CARDS},
+firsts AS (SELECT *, row_number() OVER (PARTITION BY name ORDER BY category_ord, page_no, card_pos) AS r,
+                 count(*) OVER (PARTITION BY name) AS n FROM offers)
+SELECT f.name, f.n AS offers,
+       (SELECT count(DISTINCT o.category_ord) FROM offers o WHERE o.name = f.name) AS categories,
+       f.category_ord AS first_category_ord, f.page_no AS first_page_no, f.card_pos AS first_card_pos
+FROM firsts f WHERE f.r = 1 AND f.n >= 2
+"""
+
+REVERSED_PRICE_RANGES_SQL = f"""
+WITH {_KEPT_CARDS}
+SELECT category_ord, page_no, card_pos, name, price_min, price_max FROM offers WHERE price_max < price_min
+"""
+
+CROSS_CATEGORY_NAMES_SQL = f"""
+WITH {_KEPT_CARDS}, d AS (SELECT DISTINCT name, category_ord, category FROM offers)
+SELECT name, count(*) AS categories, list(category ORDER BY category_ord) AS category_list
+FROM d GROUP BY name HAVING count(*) >= 2
+"""
+
+PRICE_BAND_COUNTS_SQL = f"""
+WITH {_KEPT_CARDS}
+SELECT category_ord, CAST(length(CAST(CAST(floor(price_min) AS HUGEINT) AS VARCHAR)) - 1 AS INTEGER) AS band,
+       count(*) AS offers
+FROM offers GROUP BY ALL
 """

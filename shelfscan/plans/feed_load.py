@@ -84,6 +84,11 @@ def feed_duplicate_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.feed_duplicate_names(tables.offer_feed(spark, tables_dir))
 
 
+def feed_stop_violation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fed row a stop-policy load reports as its error (no row when it completes)."""
+    return feed.first_refused_row(tables.offer_feed(spark, tables_dir))
+
+
 def stored_products_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.stored_products_check(tables.stored_products(spark, tables_dir))
 
@@ -91,18 +96,80 @@ def stored_products_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reference SQL (DuckDB) for the feed load, used by the tests.
 _BOUND = r"regexp_replace(replace({c}, ',', '.'), '^[\p{{Z}}\t\n\x0B\f\r\x{{85}}]+|[\p{{Z}}\t\n\x0B\f\r\x{{85}}]+$', '', 'g')"
 _SIGNED = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
-LOAD_OFFER_FEED_SQL = f"""
-WITH rows AS (SELECT DISTINCT feed_seq, name, price_min, price_max FROM offer_feed),
+# Feed rows with their first reason for refusal (NULL when the table accepts them).
+_FEED_RULES = f"""
+rows AS (SELECT DISTINCT feed_seq, name, price_min, price_max FROM offer_feed),
 b AS (SELECT *, {_BOUND.format(c='price_min')} AS lo, {_BOUND.format(c='price_max')} AS hi FROM rows),
-priced AS (
-  SELECT feed_seq, name, TRY_CAST(lo AS DECIMAL(38,18)) AS price_min, TRY_CAST(hi AS DECIMAL(38,18)) AS price_max
-  FROM b
-  WHERE coalesce(regexp_full_match(lo, '{_SIGNED}') AND regexp_full_match(hi, '{_SIGNED}'), false)
-    AND TRY_CAST(lo AS DECIMAL(38,18)) IS NOT NULL AND TRY_CAST(hi AS DECIMAL(38,18)) IS NOT NULL),
-fitting AS (SELECT *, substr(name, 1, 255) AS stored FROM priced
-            WHERE name IS NULL OR length(rtrim(name, ' ')) <= 255),
-firsts AS (SELECT *, CASE WHEN stored IS NULL THEN 1
-                     ELSE row_number() OVER (PARTITION BY stored ORDER BY feed_seq) END AS k FROM fitting)
-SELECT row_number() OVER (ORDER BY feed_seq) AS id, stored AS name, price_min, price_max
-FROM firsts WHERE k = 1
+checked AS (
+  SELECT *, TRY_CAST(lo AS DECIMAL(38,18)) AS dec_min, TRY_CAST(hi AS DECIMAL(38,18)) AS dec_max,
+    CASE WHEN NOT coalesce(regexp_full_match(lo, '{_SIGNED}') AND regexp_full_match(hi, '{_SIGNED}'), false)
+           THEN 'invalid_price'
+         WHEN TRY_CAST(lo AS DECIMAL(38,18)) IS NULL OR TRY_CAST(hi AS DECIMAL(38,18)) IS NULL
+           THEN 'price_overflow'
+         WHEN length(rtrim(name, ' ')) > 255 THEN 'name_too_long' END AS early
+  FROM b),
+ranked AS (
+  SELECT *, substr(name, 1, 255) AS stored,
+    CASE WHEN name IS NULL THEN 1
+         ELSE row_number() OVER (PARTITION BY substr(name, 1, 255) ORDER BY feed_seq) END AS k
+  FROM checked WHERE early IS NULL),
+judged AS (
+  SELECT feed_seq, name, price_min, price_max, early AS status, NULL AS stored, NULL AS dec_min, NULL AS dec_max
+  FROM checked WHERE early IS NOT NULL
+  UNION ALL
+  SELECT feed_seq, name, price_min, price_max, CASE WHEN k > 1 THEN 'duplicate_name' END, stored, dec_min, dec_max
+  FROM ranked)
+"""
+
+LOAD_OFFER_FEED_SQL = f"""
+WITH {_FEED_RULES}
+SELECT row_number() OVER (ORDER BY feed_seq) AS id, stored AS name,
+       CAST(dec_min AS DECIMAL(38,18)) AS price_min, CAST(dec_max AS DECIMAL(38,18)) AS price_max
+FROM judged WHERE status IS NULL
+"""
+
+LOAD_OFFER_FEED_STOP_SQL = f"""
+WITH {_FEED_RULES}, first_refused AS (SELECT min(feed_seq) AS s FROM judged WHERE status IS NOT NULL)
+SELECT row_number() OVER (ORDER BY feed_seq) AS id, stored AS name,
+       CAST(dec_min AS DECIMAL(38,18)) AS price_min, CAST(dec_max AS DECIMAL(38,18)) AS price_max
+FROM judged, first_refused WHERE status IS NULL AND (first_refused.s IS NULL OR feed_seq < first_refused.s)
+"""
+
+OFFER_FEED_REJECTS_SQL = f"""
+WITH {_FEED_RULES}
+SELECT feed_seq, name, price_min, price_max, status FROM judged WHERE status IS NOT NULL
+"""
+
+FEED_STOP_VIOLATION_SQL = f"""
+WITH {_FEED_RULES}
+SELECT feed_seq, name, price_min, price_max, status FROM judged WHERE status IS NOT NULL
+ORDER BY feed_seq LIMIT 1
+"""
+
+FEED_DECIMAL_POINTS_SQL = """
+SELECT feed_seq, replace(price_min, ',', '.') AS price_min, replace(price_max, ',', '.') AS price_max
+FROM (SELECT DISTINCT feed_seq, name, price_min, price_max FROM offer_feed)
+"""
+
+FEED_NAME_LENGTH_SQL = """
+SELECT feed_seq, CASE WHEN coalesce(length(rtrim(name, ' ')) > 255, false) THEN NULL
+                      ELSE substr(name, 1, 255) END AS stored_name,
+       coalesce(length(rtrim(name, ' ')) > 255, false) AS too_long
+FROM (SELECT DISTINCT feed_seq, name, price_min, price_max FROM offer_feed)
+"""
+
+FEED_DUPLICATE_NAMES_SQL = """
+SELECT name, count(*) AS rows, min(feed_seq) AS first_feed_seq
+FROM (SELECT DISTINCT feed_seq, name, price_min, price_max FROM offer_feed WHERE name IS NOT NULL)
+GROUP BY name HAVING count(*) >= 2
+"""
+
+STORED_PRODUCTS_CHECK_SQL = """
+SELECT id, 'duplicate_id' AS rule FROM stored_products
+WHERE id IN (SELECT id FROM stored_products GROUP BY id HAVING count(*) > 1)
+UNION ALL
+SELECT id, 'duplicate_name' FROM stored_products
+WHERE name IN (SELECT name FROM stored_products WHERE name IS NOT NULL GROUP BY name HAVING count(*) > 1)
+UNION ALL
+SELECT id, 'name_too_long' FROM stored_products WHERE length(name) > 255
 """

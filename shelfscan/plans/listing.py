@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscan.operators import cards as card_ops
 from shelfscan.operators import loading, pages
 from shelfscan.operators.categories import select_categories
 from shelfscan.plans import refresh
-from shelfscan.schemas import REJECT_COLUMNS
+from shelfscan.schemas import CRAWL_KEY, REJECT_COLUMNS
 from shelfscan.settings import fresh_folder
 from shelfscan.sinks.product_table import ProductTable
 from shelfscan.sources import tables
@@ -143,3 +144,45 @@ def top_priced_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     new = run_refresh(spark, tables_dir).table.read()
     return refresh.product_changes(new, tables.stored_products(spark, tables_dir))
+
+
+def refresh_stop_violation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The offer a stop-policy refresh reports as its error (no row when it completes).
+
+    The first fatal card of each category has already ended that category; among the
+    offers left, the first one the table refuses ends the load.
+    """
+    extraction = refresh.extract(tables.listing_pages(spark, tables_dir), tables.categories(spark, tables_dir))
+    offers = card_ops.offers(card_ops.stop_at_first_fatal(extraction.cards))
+    refused = loading.enforce_constraints(offers, CRAWL_KEY).rejects
+    return refused.orderBy(*CRAWL_KEY).limit(1).select(*REJECT_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the page jobs that need no markup reader, used by the tests.
+SCAN_LISTING_PAGES_SQL = "SELECT category, capture_seq, captured_at, html FROM listing_pages"
+
+SELECT_CATEGORY_PAGES_SQL = """
+SELECT DISTINCT c.category_ord, p.category, p.capture_seq, p.captured_at
+FROM listing_pages p JOIN categories c ON p.category = c.category
+"""
+
+NUMBER_PAGES_SQL = """
+SELECT category_ord, capture_seq,
+       CAST(dense_rank() OVER (PARTITION BY category_ord ORDER BY capture_seq) AS INTEGER) AS page_no
+FROM (SELECT DISTINCT c.category_ord, p.capture_seq
+      FROM listing_pages p JOIN categories c ON p.category = c.category)
+"""
+
+REPEATED_PAGE_CAPTURES_SQL = """
+SELECT capture_seq, min(category) AS category, count(*) AS copies,
+       count(DISTINCT md5(category || '|' || CAST(captured_at AS VARCHAR) || '|' || html)) = 1 AS identical
+FROM listing_pages GROUP BY capture_seq HAVING count(*) > 1
+"""
+
+LATE_PAGE_CAPTURES_SQL = """
+WITH d AS (SELECT DISTINCT category, capture_seq, captured_at FROM listing_pages),
+w AS (SELECT *, min(captured_at) OVER (PARTITION BY category ORDER BY capture_seq
+                                        ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS later_min FROM d)
+SELECT category, capture_seq, captured_at, epoch_us(captured_at) - epoch_us(later_min) AS delay_us
+FROM w WHERE later_min < captured_at
+"""
