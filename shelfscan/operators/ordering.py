@@ -90,3 +90,24 @@ def rank_within(keys: DataFrame, group_cols: Sequence[str], order_col: str,
         .withColumn(out_col, (F.col("_before") + F.col(_LOCAL) - F.col("_first") + 1).cast("int"))
         .drop(_PART, _LOCAL, "_before", "_first")
     )
+
+
+def later_min_within(df: DataFrame, group_cols: Sequence[str], order_col: str, value_col: str,
+                     out_col: str) -> DataFrame:
+    """Add ``out_col``: the smallest ``value_col`` among later rows of the same group.
+
+    "Later" means a larger ``order_col`` (unique within the group). Each range
+    partition takes the minimum over its own later rows with a window per partition
+    and group; a table of one minimum per partition and group supplies the rest.
+    That table is small, and adaptive execution broadcasts it after measuring it.
+    """
+    ranged = _ranged(df, [*group_cols, order_col])
+    inside = Window.partitionBy(_PART, *group_cols).orderBy(order_col) \
+        .rowsBetween(1, Window.unboundedFollowing)
+    per_part = ranged.groupBy(_PART, *group_cols).agg(F.min(value_col).alias("_part_min"))
+    after = Window.partitionBy(*group_cols).orderBy(_PART).rowsBetween(1, Window.unboundedFollowing)
+    later_parts = per_part.select(_PART, *group_cols, F.min("_part_min").over(after).alias("_later_parts"))
+    return (ranged.withColumn("_inside", F.min(value_col).over(inside))
+            .join(later_parts, [_PART, *group_cols])
+            .withColumn(out_col, F.least("_inside", "_later_parts"))
+            .drop(_PART, _LOCAL, "_inside", "_later_parts"))

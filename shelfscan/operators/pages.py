@@ -8,13 +8,13 @@ Next link's class.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscan.functions import prices
 from shelfscan.functions.markup import parse_listing_page
 from shelfscan.operators.cards import kept_pages
-from shelfscan.operators.ordering import rank_within
+from shelfscan.operators.ordering import later_min_within, rank_within
 
 PAGE_COLUMNS = ["category", "capture_seq", "captured_at", "cards", "next_class"]
 
@@ -141,12 +141,11 @@ def repeated_page_captures(pages: DataFrame) -> DataFrame:
 def late_page_captures(pages: DataFrame) -> DataFrame:
     """Pages stored later than some page captured after them in the same category.
 
-    ``delay_us`` is the page's time minus the earliest time among later captures.
+    ``delay_us`` is the page's time minus the earliest time among later captures,
+    found per category label without ordering a whole label in one task.
     """
     distinct = pages.select("category", "capture_seq", "captured_at").distinct()
-    later = Window.partitionBy("category").orderBy(F.col("capture_seq").desc()) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    with_min = distinct.withColumn("_later_min", F.min("captured_at").over(later))
+    with_min = later_min_within(distinct, ["category"], "capture_seq", "captured_at", "_later_min")
     return (with_min.filter(F.col("_later_min") < F.col("captured_at"))
             .select("category", "capture_seq", "captured_at",
                     (F.unix_micros("captured_at") - F.unix_micros("_later_min")).alias("delay_us")))

@@ -30,3 +30,14 @@ def test_rank_within_groups(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "a int, b bigint")
     assert number_in_order(df, ["a", "b"]).count() == 0
+
+
+def test_later_min_matches_brute_force(spark):
+    from shelfscan.operators.ordering import later_min_within
+    rng = random.Random(5)
+    rows = [(g, s, rng.randint(0, 500)) for g in "abc" for s in rng.sample(range(5000), 300)]
+    df = spark.createDataFrame(rows, "g string, s bigint, v int").repartition(5)
+    got = {(r.g, r.s): r.m for r in later_min_within(df, ["g"], "s", "v", "m").collect()}
+    for g, s, _ in rows:
+        later = [v for gg, ss, v in rows if gg == g and ss > s]
+        assert got[(g, s)] == (min(later) if later else None)
