@@ -14,9 +14,9 @@ from shelfscan.functions import prices
 from shelfscan.operators import cards as card_ops
 from shelfscan.operators import loading, reports
 from shelfscan.plans.refresh import QUARANTINE, STOP, plan_load
-from shelfscan.schemas import REJECT_COLUMNS
+from shelfscan.schemas import REJECT_COLUMNS, REJECTS
 from shelfscan.settings import fresh_folder
-from shelfscan.sinks.product_table import ProductTable
+from shelfscan.sinks.product_table import ProductTable, SnapshotTable
 from shelfscan.sources import tables
 
 
@@ -49,10 +49,11 @@ def card_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _card_products(spark: SparkSession, tables_dir: str, on_error: str):
     plan = plan_load(kept_cards(spark, tables_dir), on_error)
     out = fresh_folder(spark, "card-products")
-    plan.rejects.write.parquet(f"{out}/rejects")
+    rejects = SnapshotTable(spark, f"{out}/rejects", REJECTS)
+    rejects.replace(plan.rejects)
     table = ProductTable(spark, f"{out}/products")
     table.replace(loading.product_rows(plan.kept))
-    return table, spark.read.parquet(f"{out}/rejects")
+    return table, rejects.read()
 
 
 def card_products(spark: SparkSession, tables_dir: str) -> DataFrame:

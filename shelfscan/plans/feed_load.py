@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from shelfscan.operators import feed, loading, reports
 from shelfscan.settings import fresh_folder
-from shelfscan.sinks.product_table import ProductTable
+from shelfscan import schemas
+from shelfscan.sinks.product_table import ProductTable, SnapshotTable
 from shelfscan.sources import tables
 
 
@@ -26,7 +27,7 @@ def load_feed(spark: SparkSession, offer_feed: DataFrame, table_root: str, rejec
     table = ProductTable(spark, table_root)
     table.create_if_absent()
     plan = feed.plan_feed_load(offer_feed, stop=stop)
-    plan.rejects.write.mode("overwrite").parquet(rejects_path)
+    SnapshotTable(spark, rejects_path, schemas.FEED_REJECTS).replace(plan.rejects)
     table.replace(loading.product_rows(plan.kept))
     if stop:
         first = loading.first_violation(plan.rejects, feed.FEED_KEY)
@@ -42,7 +43,7 @@ def append_feed(spark: SparkSession, offer_feed: DataFrame, table_root: str, rej
     current = table.read()
     start = current.select(F.coalesce(F.max("id"), F.lit(0)) + 1).scalar()
     plan = feed.plan_feed_load(offer_feed, existing_names=current.select("name"), start=start)
-    plan.rejects.write.mode("overwrite").parquet(rejects_path)
+    SnapshotTable(spark, rejects_path, schemas.FEED_REJECTS).replace(plan.rejects)
     table.append(loading.product_rows(plan.kept))
     return table
 
@@ -69,7 +70,7 @@ def load_offer_feed_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def offer_feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, rejects = _load(spark, tables_dir, False)
-    return spark.read.parquet(rejects).select(*feed.FEED_COLUMNS, "status")
+    return SnapshotTable(spark, rejects, schemas.FEED_REJECTS).read()
 
 
 def feed_decimal_points(spark: SparkSession, tables_dir: str) -> DataFrame:

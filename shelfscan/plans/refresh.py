@@ -27,9 +27,9 @@ from shelfscan.functions import prices
 from shelfscan.operators import cards as card_ops
 from shelfscan.operators import loading, pages
 from shelfscan.operators.categories import select_categories
-from shelfscan.schemas import CRAWL_KEY, REJECT_COLUMNS
+from shelfscan.schemas import CRAWL_KEY, REJECT_COLUMNS, REJECTS
 from shelfscan.settings import stage
-from shelfscan.sinks.product_table import ProductTable
+from shelfscan.sinks.product_table import ProductTable, SnapshotTable
 
 QUARANTINE, STOP = "quarantine", "stop"
 
@@ -107,11 +107,11 @@ def refresh_products(spark: SparkSession, listing_pages: DataFrame, categories:
     extraction = extract(listing_pages, categories)
     plan = plan_load(extraction.cards, on_error)
     kept = plan.kept
-    plan.rejects.write.mode("overwrite").parquet(rejects_path)
+    rejects = SnapshotTable(spark, rejects_path, REJECTS)
+    rejects.replace(plan.rejects)
     table = ProductTable(spark, table_root)
     table.replace(loading.product_rows(kept))
-    result = RefreshResult(table, kept, spark.read.parquet(rejects_path),
-                           extraction.kept_pages, extraction.cards)
+    result = RefreshResult(table, kept, rejects.read(), extraction.kept_pages, extraction.cards)
     if on_error == STOP:
         violation = loading.first_violation(plan.violations, CRAWL_KEY)
         if violation is not None:
@@ -131,9 +131,8 @@ def append_products(spark: SparkSession, listing_pages: DataFrame, categories: D
     start = current.select(F.coalesce(F.max("id"), F.lit(0)) + 1).scalar()
     extraction = extract(listing_pages, categories)
     plan = plan_load(extraction.cards, QUARANTINE, existing_names=current.select("name"), start=start)
-    kept = plan.kept
-    plan.rejects.write.mode("overwrite").parquet(rejects_path)
-    table.append(loading.product_rows(kept))
+    SnapshotTable(spark, rejects_path, REJECTS).replace(plan.rejects)
+    table.append(loading.product_rows(plan.kept))
     return table
 
 

@@ -62,3 +62,23 @@ OFFER_COLUMNS = ["category_ord", "category", "page_no", "card_pos", "name", "pri
                  "price_min", "price_max"]
 
 CRAWL_KEY = ["category_ord", "page_no", "card_pos"]
+
+# A card refused on its way to the product table, with its reason.
+REJECTS = T.StructType([
+    T.StructField("category_ord", T.IntegerType()),
+    T.StructField("category", T.StringType()),
+    T.StructField("page_no", T.IntegerType()),
+    T.StructField("card_pos", T.IntegerType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("price_text", T.StringType()),
+    T.StructField("status", T.StringType()),
+])
+
+# A fed row the product table refused, as sent, with its reason.
+FEED_REJECTS = T.StructType([
+    T.StructField("feed_seq", T.LongType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("price_min", T.StringType()),
+    T.StructField("price_max", T.StringType()),
+    T.StructField("status", T.StringType()),
+])

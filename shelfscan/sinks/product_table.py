@@ -10,6 +10,11 @@ clean-up before it is run again.
 * ``NNNNNNNNNN-full``   a complete table (replace, clear, create);
 * ``NNNNNNNNNN-append`` rows added to the table before it (append).
 
+A writer that numbers its own writes (a stream's batch id) may write a number again
+after a failure: a committed folder of that number is kept as it is, and an
+uncommitted one is left in place and the write goes to ``NNNNNNNNNN-full-aK``.
+Nothing here removes a folder that an earlier run wrote.
+
 The table is the newest committed ``full`` folder plus the committed ``append`` folders
 after it. Earlier folders are kept as history; nothing here deletes them. One writer
 at a time is assumed, as with any table whose uniqueness is checked before writing.
@@ -24,7 +29,7 @@ from pyspark.sql import types as T
 
 from shelfscan import schemas
 
-_ENTRY = re.compile(r"^(\d{10})-(full|append)$")
+_ENTRY = re.compile(r"^(\d{10})-(full|append)(?:-a\d+)?$")
 _COMMIT_MARKER = "_SUCCESS"
 
 
@@ -70,17 +75,20 @@ class SnapshotTable:
         return [e[2] for e in committed[fulls[-1]:]]
 
     def _write(self, rows: DataFrame, kind: str, number: int | None = None) -> str:
+        entries = self._entries()
         if number is None:
-            entries = self._entries()
             number = (entries[-1][0] + 1) if entries else 1
-        path = f"{self.root}/{number:010d}-{kind}"
+        same = [e for e in entries if e[0] == number]
+        committed = [e for e in same if e[3]]
+        if committed:
+            return committed[0][2]  # this numbered write already happened
+        path = f"{self.root}/{number:010d}-{kind}" + (f"-a{len(same)}" if same else "")
         fs, hadoop_path = self._fs_path(path)
-        existed = fs.exists(hadoop_path)
         try:
-            rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(path)
+            rows.select(*self.schema.fieldNames()).write.parquet(path)
         except BaseException:
-            if not existed and fs.exists(hadoop_path):
-                fs.delete(hadoop_path, True)  # the folder this call started
+            if fs.exists(hadoop_path):
+                fs.delete(hadoop_path, True)  # the folder this call just started
             raise
         return path
 
