@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfscan.functions import prices
 from shelfscan.operators import loading
+from shelfscan.operators.ordering import late_rows
 from shelfscan.settings import stage
 
 FEED_KEY = ["feed_seq"]
@@ -64,6 +65,15 @@ def feed_duplicate_names(feed: DataFrame) -> DataFrame:
             .filter(F.col("rows") > 1))
 
 
+def late_feed_arrivals(feed: DataFrame) -> DataFrame:
+    """Fed rows received later than some row that follows them in ``feed_seq`` order.
+
+    Copies share ``feed_seq``; each fed row counts once, with its earliest arrival.
+    """
+    per_row = feed.groupBy("feed_seq").agg(F.min("received_at").alias("received_at"))
+    return late_rows(per_row, [], "feed_seq", "received_at")
+
+
 def check_feed(feed: DataFrame, existing_names: DataFrame | None = None) -> FeedLoad:
     """Rows the table accepts (not yet numbered), and refused rows with their reason."""
     rows = distinct_feed(feed)

@@ -111,3 +111,18 @@ def later_min_within(df: DataFrame, group_cols: Sequence[str], order_col: str, v
             .join(later_parts, [_PART, *group_cols])
             .withColumn(out_col, F.least("_inside", "_later_parts"))
             .drop(_PART, _LOCAL, "_inside", "_later_parts"))
+
+
+def late_rows(rows: DataFrame, group_cols: list[str], seq_col: str, time_col: str) -> DataFrame:
+    """Rows stored later than some row that comes after them in ``seq_col`` order.
+
+    ``rows`` holds one ``time_col`` per (group, ``seq_col``). A row is late when a row
+    of the same group with a larger ``seq_col`` has a smaller ``time_col``;
+    ``delay_us`` is its time minus the earliest time among those later rows. The
+    later minimum is found per range partition, so a group holding most of the rows
+    is never ordered in one task.
+    """
+    with_min = later_min_within(rows, group_cols, seq_col, time_col, "_later_min")
+    return (with_min.filter(F.col("_later_min") < F.col(time_col))
+            .select(*group_cols, seq_col, time_col,
+                    (F.unix_micros(time_col) - F.unix_micros("_later_min")).alias("delay_us")))

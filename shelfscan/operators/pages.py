@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfscan.functions import prices
 from shelfscan.functions.markup import parse_listing_page
 from shelfscan.operators.cards import kept_pages
-from shelfscan.operators.ordering import later_min_within, rank_within
+from shelfscan.operators.ordering import late_rows, rank_within
 
 PAGE_COLUMNS = ["category", "capture_seq", "captured_at", "cards", "next_class"]
 
@@ -139,16 +139,21 @@ def repeated_page_captures(pages: DataFrame) -> DataFrame:
 
 
 def late_page_captures(pages: DataFrame) -> DataFrame:
-    """Pages stored later than some page captured after them in the same category.
+    """Pages stored later than some page captured after them in the same category label."""
+    distinct = pages.select("category", "capture_seq", "captured_at").distinct()
+    return late_rows(distinct, ["category"], "capture_seq", "captured_at")
+
 
-    ``delay_us`` is the page's time minus the earliest time among later captures,
-    found per category label without ordering a whole label in one task.
+def late_card_captures(card_texts: DataFrame) -> DataFrame:
+    """Exported pages stored later than some page exported after them in the same label.
+
+    A page is one ``capture_seq``; its time is the earliest ``captured_at`` of its
+    cards (all cards of a page carry the same one), combined on the map side so the
+    shuffle carries one row per page and task.
     """
-    distinct = pages.select("category", "capture_seq", "captured_at").distinct()
-    with_min = later_min_within(distinct, ["category"], "capture_seq", "captured_at", "_later_min")
-    return (with_min.filter(F.col("_later_min") < F.col("captured_at"))
-            .select("category", "capture_seq", "captured_at",
-                    (F.unix_micros("captured_at") - F.unix_micros("_later_min")).alias("delay_us")))
+    per_page = (card_texts.groupBy("category", "capture_seq")
+                .agg(F.min("captured_at").alias("captured_at")))
+    return late_rows(per_page, ["category"], "capture_seq", "captured_at")
 
 
 def utc_day(ts: str) -> F.Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfscan.functions import prices
 from shelfscan.operators import cards as card_ops
-from shelfscan.operators import loading, reports
+from shelfscan.operators import loading, pages, reports
 from shelfscan.plans.refresh import QUARANTINE, STOP, plan_load
 from shelfscan.schemas import REJECT_COLUMNS, REJECTS
 from shelfscan.settings import fresh_folder
@@ -101,6 +101,11 @@ def price_band_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.price_band_counts(card_offers(spark, tables_dir))
 
 
+def late_card_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exported pages stored later than pages exported after them under the same label."""
+    return pages.late_card_captures(tables.card_texts(spark, tables_dir))
+
+
 def approx_distinct_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.approx_distinct_names(card_offers(spark, tables_dir))
 
@@ -282,3 +287,12 @@ SELECT category_ord, CAST(length(CAST(CAST(floor(price_min) AS HUGEINT) AS VARCH
        count(*) AS offers
 FROM offers GROUP BY ALL
 """
+
+LATE_CARD_CAPTURES_SQL = """
+WITH d AS (SELECT category, capture_seq, min(captured_at) AS captured_at FROM card_texts
+           GROUP BY category, capture_seq),
+w AS (SELECT *, min(captured_at) OVER (PARTITION BY category ORDER BY capture_seq
+                                        ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS later_min FROM d)
+SELECT category, capture_seq, captured_at, epoch_us(captured_at) - epoch_us(later_min) AS delay_us
+FROM w WHERE later_min < captured_at
+"""

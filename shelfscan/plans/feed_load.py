@@ -90,6 +90,11 @@ def feed_stop_violation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.first_refused_row(tables.offer_feed(spark, tables_dir))
 
 
+def late_feed_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fed rows that arrived after rows sent later than them, and by how much."""
+    return feed.late_feed_arrivals(tables.offer_feed(spark, tables_dir))
+
+
 def stored_products_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.stored_products_check(tables.stored_products(spark, tables_dir))
 
@@ -174,3 +179,11 @@ WHERE name IN (SELECT name FROM stored_products WHERE name IS NOT NULL GROUP BY
 UNION ALL
 SELECT id, 'name_too_long' FROM stored_products WHERE length(name) > 255
 """
+
+LATE_FEED_ARRIVALS_SQL = """
+WITH d AS (SELECT feed_seq, min(received_at) AS received_at FROM offer_feed GROUP BY feed_seq),
+w AS (SELECT *, min(received_at) OVER (ORDER BY feed_seq
+                                       ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS later_min FROM d)
+SELECT feed_seq, received_at, epoch_us(received_at) - epoch_us(later_min) AS delay_us
+FROM w WHERE later_min < received_at
+"""

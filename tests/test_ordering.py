@@ -41,3 +41,14 @@ def test_later_min_matches_brute_force(spark):
     for g, s, _ in rows:
         later = [v for gg, ss, v in rows if gg == g and ss > s]
         assert got[(g, s)] == (min(later) if later else None)
+
+
+def test_later_min_without_groups(spark):
+    from shelfscan.operators.ordering import later_min_within
+    rng = random.Random(11)
+    rows = [(s, rng.randint(0, 900)) for s in rng.sample(range(20_000), 700)]
+    df = spark.createDataFrame(rows, "s bigint, v int").repartition(6)
+    got = {r.s: r.m for r in later_min_within(df, [], "s", "v", "m").collect()}
+    for s, _ in rows:
+        later = [v for ss, v in rows if ss > s]
+        assert got[s] == (min(later) if later else None)

@@ -36,6 +36,8 @@ CASES = [
     (listing.number_pages, listing.NUMBER_PAGES_SQL),
     (listing.repeated_page_captures, listing.REPEATED_PAGE_CAPTURES_SQL),
     (listing.late_page_captures, listing.LATE_PAGE_CAPTURES_SQL),
+    (card_export.late_card_captures, card_export.LATE_CARD_CAPTURES_SQL),
+    (feed_load.late_feed_arrivals, feed_load.LATE_FEED_ARRIVALS_SQL),
 ]
 
 
