@@ -103,7 +103,7 @@ def stored_products_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 _BOUND = r"regexp_replace(replace({c}, ',', '.'), '^[\p{{Z}}\t\n\x0B\f\r\x{{85}}]+|[\p{{Z}}\t\n\x0B\f\r\x{{85}}]+$', '', 'g')"
 _SIGNED = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
 # Feed rows with their first reason for refusal (NULL when the table accepts them).
-_FEED_RULES = f"""
+FEED_RULES_SQL = f"""
 rows AS (SELECT DISTINCT feed_seq, name, price_min, price_max FROM offer_feed),
 b AS (SELECT *, {_BOUND.format(c='price_min')} AS lo, {_BOUND.format(c='price_max')} AS hi FROM rows),
 checked AS (
@@ -128,26 +128,26 @@ judged AS (
 """
 
 LOAD_OFFER_FEED_SQL = f"""
-WITH {_FEED_RULES}
+WITH {FEED_RULES_SQL}
 SELECT row_number() OVER (ORDER BY feed_seq) AS id, stored AS name,
        CAST(dec_min AS DECIMAL(38,18)) AS price_min, CAST(dec_max AS DECIMAL(38,18)) AS price_max
 FROM judged WHERE status IS NULL
 """
 
 LOAD_OFFER_FEED_STOP_SQL = f"""
-WITH {_FEED_RULES}, first_refused AS (SELECT min(feed_seq) AS s FROM judged WHERE status IS NOT NULL)
+WITH {FEED_RULES_SQL}, first_refused AS (SELECT min(feed_seq) AS s FROM judged WHERE status IS NOT NULL)
 SELECT row_number() OVER (ORDER BY feed_seq) AS id, stored AS name,
        CAST(dec_min AS DECIMAL(38,18)) AS price_min, CAST(dec_max AS DECIMAL(38,18)) AS price_max
 FROM judged, first_refused WHERE status IS NULL AND (first_refused.s IS NULL OR feed_seq < first_refused.s)
 """
 
 OFFER_FEED_REJECTS_SQL = f"""
-WITH {_FEED_RULES}
+WITH {FEED_RULES_SQL}
 SELECT feed_seq, name, price_min, price_max, status FROM judged WHERE status IS NOT NULL
 """
 
 FEED_STOP_VIOLATION_SQL = f"""
-WITH {_FEED_RULES}
+WITH {FEED_RULES_SQL}
 SELECT feed_seq, name, price_min, price_max, status FROM judged WHERE status IS NOT NULL
 ORDER BY feed_seq LIMIT 1
 """

@@ -84,11 +84,14 @@ class SnapshotTable:
             return committed[0][2]  # this numbered write already happened
         path = f"{self.root}/{number:010d}-{kind}" + (f"-a{len(same)}" if same else "")
         fs, hadoop_path = self._fs_path(path)
+        if fs.exists(hadoop_path):
+            # Something not written by a snapshot write holds the name: leave it alone.
+            raise FileExistsError(f"{path} exists and is not a snapshot of this table")
         try:
             rows.select(*self.schema.fieldNames()).write.parquet(path)
         except BaseException:
             if fs.exists(hadoop_path):
-                fs.delete(hadoop_path, True)  # the folder this call just started
+                fs.delete(hadoop_path, True)  # the folder this call made, just above
             raise
         return path
 
