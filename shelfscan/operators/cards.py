@@ -13,7 +13,6 @@ from shelfscan.functions import prices
 from shelfscan.operators.categories import select_categories
 from shelfscan.operators.ordering import rank_within
 from shelfscan.schemas import OFFER_COLUMNS
-from shelfscan.settings import stage
 
 CARD_KEY = ["capture_seq", "card_pos"]
 
@@ -74,17 +73,18 @@ def kept_pages(pages: DataFrame) -> DataFrame:
 def exported_cards_of_kept_pages(card_texts: DataFrame, categories: DataFrame) -> DataFrame:
     """Cards of the listed categories' kept pages, with status, category_ord and page_no.
 
-    The listed, deduplicated cards are staged once; the page table, the cut-offs
-    and the cards themselves all read that copy.
+    Whether a page ends its category does not change when a card is copied, so the
+    page table (one row per page) is aggregated straight from the listed rows, on
+    the map side and from three columns of the scan. The cards themselves are
+    deduplicated once and joined with the kept pages.
     """
-    cards = distinct_cards(card_texts.select(
-        "category", "capture_seq", "card_pos", "name", "price_text", "next_class"))
-    listed = stage(select_categories(cards, categories), "listed-cards")
+    listed = select_categories(card_texts.select(
+        "category", "capture_seq", "card_pos", "name", "price_text", "next_class"), categories)
     pages = (listed.groupBy("category_ord", "capture_seq")
              .agg(F.bool_or(is_terminal_next(F.col("next_class"))).alias("terminal")))
     kept = kept_pages(pages).select("category_ord", "capture_seq", "page_no")
-    on_kept = listed.join(kept, ["category_ord", "capture_seq"])
-    return prices.with_card_status(on_kept).drop("next_class")
+    cards = distinct_cards(listed.drop("next_class"))
+    return prices.with_card_status(cards.join(kept, ["category_ord", "capture_seq"]))
 
 
 def offers(cards: DataFrame) -> DataFrame:

@@ -38,14 +38,17 @@ def spread_for_python(df: DataFrame) -> DataFrame:
     return df
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
+def parse_pages(pages: DataFrame, spread: bool = True) -> DataFrame:
     """One row per distinct stored page: its cards and Next class instead of its markup.
 
     Exact repeats of a page parse to identical rows and are combined by a hash
     aggregation on the map side, so the shuffle carries each page once per task.
+    ``spread=False`` is for input that has already been spread over the cores
+    (checking the split count of a scan is cheaper than planning a join for it).
     """
     keep = [c for c in pages.columns if c != "html"]
-    parsed = spread_for_python(pages).select(*keep, parse_listing_page(F.col("html")).alias("_page"))
+    source = spread_for_python(pages) if spread else pages
+    parsed = source.select(*keep, parse_listing_page(F.col("html")).alias("_page"))
     return parsed.select(*keep, "_page.cards", "_page.next_class").distinct()
 
 

@@ -47,8 +47,9 @@ class LoadPlan(NamedTuple):
 
 def parsed_listed_pages(listing_pages: DataFrame, categories: DataFrame) -> DataFrame:
     """Pages of the listed categories, parsed once and staged in the scratch folder."""
-    listed = select_categories(listing_pages.select("category", "capture_seq", "html"), categories)
-    return stage(pages.parse_pages(listed), "parsed-pages")
+    scan = pages.spread_for_python(listing_pages.select("category", "capture_seq", "html"))
+    listed = select_categories(scan, categories)
+    return stage(pages.parse_pages(listed, spread=False), "parsed-pages")
 
 
 def extract(listing_pages: DataFrame, categories: DataFrame) -> Extraction:

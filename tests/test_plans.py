@@ -75,3 +75,15 @@ def test_first_of_each_name_is_combined_before_the_shuffle(spark):
     partial = [s for s in node_sections(plan, r"(?:Sort|Hash|ObjectHash)Aggregate")
                if "partial_min_by" in s]
     assert partial, "the winner of each name must be pre-aggregated on the map side"
+
+
+def test_top_priced_cuts_each_category_before_the_shuffle(spark):
+    from shelfscan.plans import refresh
+    kept = spark.range(0, 4000).select(
+        (F.col("id") % 4).cast("int").alias("category_ord"), "id",
+        F.concat(F.lit("n"), F.col("id")).alias("stored_name"),
+        (F.col("id") * 3).cast("decimal(38,18)").alias("price_max"))
+    result = refresh.RefreshResult(None, kept, None, None, None)
+    plan = formatted_plan(refresh.top_priced_products(result))
+    limits = node_sections(plan, "WindowGroupLimit")
+    assert any("Partial" in s for s in limits)
