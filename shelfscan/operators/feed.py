@@ -28,6 +28,7 @@ PRICE_OVERFLOW = prices.PRICE_OVERFLOW
 class FeedLoad(NamedTuple):
     kept: DataFrame      # feed rows with ``id`` and ``stored_name`` and exact bounds
     rejects: DataFrame   # feed_seq, name, price_min, price_max (as sent), status
+    first_violation: object = None   # under ``stop``: the refused row that ends the load
 
 
 def distinct_feed(feed: DataFrame) -> DataFrame:
@@ -104,10 +105,10 @@ def plan_feed_load(feed: DataFrame, stop: bool = False, existing_names: DataFram
     Under ``stop`` only the rows before the first refused one are kept.
     """
     checked = check_feed(feed, existing_names)
-    kept = checked.kept
+    kept, first = checked.kept, None
     if stop:
-        kept = loading.stop_at_first_violation(kept, checked.rejects, FEED_KEY)
-    return FeedLoad(loading.assign_ids(kept, FEED_KEY, start), checked.rejects)
+        kept, first = loading.stop_at_first_violation(kept, checked.rejects, FEED_KEY)
+    return FeedLoad(loading.assign_ids(kept, FEED_KEY, start), checked.rejects, first)
 
 
 def first_refused_row(feed: DataFrame) -> DataFrame:

@@ -81,14 +81,18 @@ def enforce_constraints(rows: DataFrame, order_cols: Sequence[str], name: str =
     return LoadResult(kept, too_long.unionByName(duplicates))
 
 
-def stop_at_first_violation(kept: DataFrame, violations: DataFrame,
-                            order_cols: Sequence[str]) -> DataFrame:
+def stop_at_first_violation(kept: DataFrame, violations: DataFrame, order_cols: Sequence[str]):
     """Keep the rows that come before the first violation in load order (all if none).
 
-    The first violation is a scalar subquery, so no table is broadcast or joined.
+    Returns the kept rows and the first violation itself (a row, or None), which the
+    caller reports. The violation is fetched once, by an ordered take of one row, and
+    its key becomes a literal bound of the filter.
     """
-    first = violations.select(F.min(F.struct(*order_cols))).scalar()
-    return kept.filter(F.coalesce(F.struct(*order_cols) < first, F.lit(True)))
+    first = first_violation(violations, order_cols)
+    if first is None:
+        return kept, None
+    bound = F.struct(*[F.lit(first[c]).cast(kept.schema[c].dataType).alias(c) for c in order_cols])
+    return kept.filter(F.struct(*order_cols) < bound), first
 
 
 def first_violation(violations: DataFrame, order_cols: Sequence[str]):

@@ -29,10 +29,8 @@ def load_feed(spark: SparkSession, offer_feed: DataFrame, table_root: str, rejec
     plan = feed.plan_feed_load(offer_feed, stop=stop)
     SnapshotTable(spark, rejects_path, schemas.FEED_REJECTS).replace(plan.rejects)
     table.replace(loading.product_rows(plan.kept))
-    if stop:
-        first = loading.first_violation(plan.rejects, feed.FEED_KEY)
-        if first is not None:
-            raise loading.LoadStopped(first)
+    if stop and plan.first_violation is not None:
+        raise loading.LoadStopped(plan.first_violation)
     return table
 
 

@@ -43,6 +43,7 @@ class LoadPlan(NamedTuple):
     kept: DataFrame         # offers that become products, with ``id`` and ``stored_name``
     rejects: DataFrame      # REJECT_COLUMNS: refused cards and offers
     violations: DataFrame   # offers refused by the table (length, repeated name)
+    first_violation: object = None   # under ``stop``: the refused offer that ends the load
 
 
 def parsed_listed_pages(listing_pages: DataFrame, categories: DataFrame) -> DataFrame:
@@ -79,13 +80,13 @@ def plan_load(cards: DataFrame, on_error: str = QUARANTINE,
         cards = card_ops.stop_at_first_fatal(cards)
     offers = card_ops.offers(cards)
     result = loading.enforce_constraints(offers, CRAWL_KEY, existing_names=existing_names)
-    kept = result.kept
+    kept, first = result.kept, None
     if on_error == STOP:
-        kept = loading.stop_at_first_violation(kept, result.rejects, CRAWL_KEY)
+        kept, first = loading.stop_at_first_violation(kept, result.rejects, CRAWL_KEY)
     numbered = loading.assign_ids(kept, CRAWL_KEY, start)
     bad_cards = cards.filter(F.col("status") != prices.OK).select(*REJECT_COLUMNS)
     rejects = bad_cards.unionByName(result.rejects.select(*REJECT_COLUMNS))
-    return LoadPlan(numbered, rejects, result.rejects)
+    return LoadPlan(numbered, rejects, result.rejects, first)
 
 
 class RefreshResult(NamedTuple):
@@ -113,10 +114,8 @@ def refresh_products(spark: SparkSession, listing_pages: DataFrame, categories:
     table = ProductTable(spark, table_root)
     table.replace(loading.product_rows(kept))
     result = RefreshResult(table, kept, rejects.read(), extraction.kept_pages, extraction.cards)
-    if on_error == STOP:
-        violation = loading.first_violation(plan.violations, CRAWL_KEY)
-        if violation is not None:
-            raise loading.LoadStopped(violation)
+    if on_error == STOP and plan.first_violation is not None:
+        raise loading.LoadStopped(plan.first_violation)
     return result
 
 

@@ -22,7 +22,7 @@ def load(spark, names, stop=False):
     result = loading.enforce_constraints(offers(spark, names), KEY)
     kept = result.kept
     if stop:
-        kept = loading.stop_at_first_violation(kept, result.rejects, KEY)
+        kept, _ = loading.stop_at_first_violation(kept, result.rejects, KEY)
     products = loading.product_rows(loading.assign_ids(kept, KEY)).orderBy("id").collect()
     return [(r.id, r.name) for r in products], sorted(r.status for r in result.rejects.collect())
 
@@ -39,6 +39,14 @@ def test_constraint_cases(spark, names, quarantine, stop):
     assert load(spark, names, stop=True)[0] == stop
 
 
+def test_first_violation_is_reported(spark):
+    result = loading.enforce_constraints(offers(spark, ["A", "x" * 256, "B", "A"]), KEY)
+    _, first = loading.stop_at_first_violation(result.kept, result.rejects, KEY)
+    assert (first.card_pos, first.status) == (1, "name_too_long")
+    clean = loading.enforce_constraints(offers(spark, ["A", "B"]), KEY)
+    assert loading.stop_at_first_violation(clean.kept, clean.rejects, KEY)[1] is None
+
+
 def test_reject_reasons(spark):
     assert load(spark, ["A", "B", "A", "x" * 256])[1] == ["duplicate_name", "name_too_long"]
 
