@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscan import schemas
+from shelfscan.plans.card_export import CARD_STATUS_RULES_SQL
 from shelfscan.settings import fresh_folder
 from shelfscan.sources import tables
 from shelfscan.streaming import jobs
@@ -50,3 +51,20 @@ def stream_feed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     jobs.land_feed(_stream(spark, tables_dir, "offer_feed", schemas.OFFER_FEED),
                    f"{out}/landed", f"{out}/checkpoint")
     return jobs.load_landed_feed(spark, f"{out}/landed", f"{out}/products").read()
+
+
+# Reference SQL (DuckDB): what each stream's result holds once every row has arrived.
+STREAM_CARD_STATUS_COUNTS_SQL = f"""
+WITH cards AS (SELECT DISTINCT capture_seq, card_pos, category, name, price_text FROM card_texts),
+rated AS ({CARD_STATUS_RULES_SQL})
+SELECT category, status, count(*) AS cards FROM rated GROUP BY category, status
+"""
+
+STREAM_DAILY_OFFER_COUNTS_SQL = f"""
+WITH cards AS (SELECT DISTINCT capture_seq, card_pos, category, name, price_text, captured_at FROM card_texts),
+rated AS ({CARD_STATUS_RULES_SQL})
+SELECT category, CAST(captured_at AS DATE) AS day, count(*) AS offers
+FROM rated WHERE status = 'ok' GROUP BY category, CAST(captured_at AS DATE)
+"""
+
+STREAM_PAGE_DEDUPE_SQL = "SELECT DISTINCT category, capture_seq, captured_at, html FROM listing_pages"

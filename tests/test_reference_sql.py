@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import duck_rows, spark_rows
-from shelfscan.plans import card_export, feed_load, listing
+from shelfscan.plans import card_export, feed_load, listing, streams
 
 CASES = [
     (card_export.card_status, card_export.CARD_STATUS_SQL),
@@ -38,6 +38,9 @@ CASES = [
     (listing.late_page_captures, listing.LATE_PAGE_CAPTURES_SQL),
     (card_export.late_card_captures, card_export.LATE_CARD_CAPTURES_SQL),
     (feed_load.late_feed_arrivals, feed_load.LATE_FEED_ARRIVALS_SQL),
+    (streams.stream_card_status_counts, streams.STREAM_CARD_STATUS_COUNTS_SQL),
+    (streams.stream_daily_offer_counts, streams.STREAM_DAILY_OFFER_COUNTS_SQL),
+    (streams.stream_page_dedupe, streams.STREAM_PAGE_DEDUPE_SQL),
 ]
 
 
