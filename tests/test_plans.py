@@ -87,3 +87,19 @@ def test_top_priced_cuts_each_category_before_the_shuffle(spark):
     plan = formatted_plan(refresh.top_priced_products(result))
     limits = node_sections(plan, "WindowGroupLimit")
     assert any("Partial" in s for s in limits)
+
+
+def test_long_category_lists_fall_back_to_the_join(spark, monkeypatch):
+    from shelfscan.operators import categories as category_ops
+    rows = spark.createDataFrame(
+        [("Frescos", 1), ("Frescos ", 2), ("Bebidas", 3), (None, 4), ("Almacén", 5)],
+        "category string, capture_seq bigint")
+    listed = spark.createDataFrame([(1, "Almacén"), (2, "Frescos")], "category_ord int, category string")
+    short = category_ops.select_categories(rows, listed)
+    monkeypatch.setattr(category_ops, "SCAN_FILTER_LIMIT", 1)
+    long = category_ops.select_categories(rows, listed)
+    assert "In(category" not in formatted_plan(long)
+    want = [(1, "Almacén", 5), (2, "Frescos", 1)]
+    for df in (short, long):
+        got = sorted((r.category_ord, r.category, r.capture_seq) for r in df.collect())
+        assert got == want
