@@ -59,15 +59,21 @@ def kept_pages(pages: DataFrame) -> DataFrame:
 
     ``pages`` holds one row per (category_ord, capture_seq) with a boolean
     ``terminal``. Returns the kept pages with ``page_no`` (1, 2, ... in capture
-    order). The cut-off is the smallest terminal ``capture_seq`` per category: a
-    table of one row per category, broadcast back.
+    order). Only the page keys are numbered (and staged), so page contents such as
+    card lists are never rewritten for it; they meet the numbers in one join. The
+    cut-off is the smallest terminal ``capture_seq`` per category: a table of one
+    row per category, broadcast back.
     """
-    numbered = rank_within(pages, ["category_ord"], "capture_seq", "page_no")
+    keys = ["category_ord", "capture_seq"]
+    numbered = rank_within(pages.select(*keys, "terminal"), ["category_ord"], "capture_seq", "page_no")
     cut = (pages.filter("terminal").groupBy("category_ord")
            .agg(F.min("capture_seq").alias("_cut")))
-    return (numbered.join(F.broadcast(cut), "category_ord", "left")
+    kept = (numbered.join(F.broadcast(cut), "category_ord", "left")
             .filter(F.col("_cut").isNull() | (F.col("capture_seq") <= F.col("_cut")))
             .drop("_cut"))
+    if set(pages.columns) <= {*keys, "terminal"}:
+        return kept
+    return pages.join(kept.select(*keys, "page_no"), keys)
 
 
 def exported_cards_of_kept_pages(card_texts: DataFrame, categories: DataFrame) -> DataFrame:
