@@ -66,6 +66,38 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+class StagedTables:
+    """Tables that one job stages and removes again when nothing reads them any more.
+
+    Only folders that this object wrote are ever removed. A table that a returned
+    DataFrame still reads must be left in place.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._paths: list[tuple[DataFrame, str]] = []
+
+    def stage(self, df: DataFrame, label: str) -> DataFrame:
+        """As ``stage``, and remember the folder for ``free``."""
+        path = fresh_folder(self._spark, label)
+        df.write.parquet(path)
+        staged = self._spark.read.schema(df.schema).parquet(path)
+        self._paths.append((staged, path))
+        return staged
+
+    def free(self, *tables: DataFrame) -> None:
+        """Remove the folders of ``tables``, each returned by this object's ``stage``."""
+        for path in [p for df, p in self._paths if any(df is t for t in tables)]:
+            delete_folder(self._spark, path)
+        self._paths = [(df, p) for df, p in self._paths if not any(df is t for t in tables)]
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job made, on whatever file system it lies."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
 
@@ -78,7 +110,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return df
 
 
-_SHIPPED_TO: set[int] = set()
+_SHIPPED_TO: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -88,9 +120,9 @@ def ship_package(spark: SparkSession) -> None:
     once per Spark context and added with ``addPyFile``, as ``--py-files`` would.
     """
     context = spark.sparkContext
-    if id(context) in _SHIPPED_TO:
+    if context.applicationId in _SHIPPED_TO:
         return
-    _SHIPPED_TO.add(id(context))
+    _SHIPPED_TO.add(context.applicationId)
     package_dir = Path(__file__).resolve().parent
     if "site-packages" in package_dir.parts or "dist-packages" in package_dir.parts:
         return
