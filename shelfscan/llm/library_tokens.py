@@ -29,6 +29,20 @@ def byte_characters() -> dict[int, str]:
     return {byte: chr(byte) for byte in own} | {byte: chr(0x100 + n) for n, byte in enumerate(others)}
 
 
+def read_definition(tokenizer_path: str | None = None) -> str:
+    """The content of a byte-level BPE tokenizer file (a few MB), checked for its kind.
+
+    Added tokens must start with ``<|``, the mark by which texts that may hold them are told.
+    """
+    with open(tokenizer_path or default_tokenizer_path(), encoding="utf-8") as file:
+        definition = file.read()
+    parsed = json.loads(definition)
+    if (parsed["pre_tokenizer"]["type"] != "ByteLevel" or parsed["pre_tokenizer"]["add_prefix_space"]
+            or not all(entry["content"].startswith("<|") for entry in parsed["added_tokens"])):
+        raise ValueError("not a byte-level BPE tokenizer file of the supported kind")
+    return definition
+
+
 _encoders: dict[int, WordEncoder] = {}
 
 
@@ -51,8 +65,5 @@ def tokenized(documents: DataFrame, tokenizer_path: str | None = None) -> DataFr
 
     The file is read on the driver and sent to the tasks (a few MB).
     """
-    with open(tokenizer_path or default_tokenizer_path(), encoding="utf-8") as file:
-        definition = file.read()
-    if json.loads(definition)["pre_tokenizer"]["type"] != "ByteLevel":
-        raise ValueError("only byte-level BPE tokenizer files are supported")
+    definition = read_definition(tokenizer_path)
     return with_ids(documents, lambda: _encoder(definition))
