@@ -75,3 +75,22 @@ def expand_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The positions start, start + 1, ... of every range, one range after the other."""
     before = np.cumsum(lengths) - lengths
     return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
+
+
+def lower_ascii(data: np.ndarray) -> np.ndarray:
+    """``data`` with A-Z in lower case."""
+    return data + 32 * ((data >= 65) & (data <= 90)).astype(np.uint8)
+
+
+def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every run of bytes other than white space, within its row."""
+    if not len(data):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    word = (data != 32) & ((data < 9) | (data > 13))
+    row_edge = np.zeros(len(data) + 1, bool)
+    row_edge[offsets] = True
+    starts = word & row_edge[:-1]
+    starts[1:] |= word[1:] & ~word[:-1]
+    ends = word & row_edge[1:]
+    ends[:-1] |= word[:-1] & ~word[1:]
+    return np.flatnonzero(starts), np.flatnonzero(ends) + 1

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscan.llm.batches import range_hashes, text_slices
+from shelfscan.llm.batches import range_hashes, text_slices, word_bounds
 from shelfscan.settings import StagedTables, ship_package
 
 # Documents that the model is fitted on, at most, of each kind. Scores and the class prior
@@ -51,14 +51,8 @@ def text_statistics(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     row = np.repeat(np.arange(rows), np.diff(offsets))
     shares = np.bincount(row * _N_GROUPS + _GROUPS[data], minlength=rows * _N_GROUPS).reshape(rows, -1) / sizes
 
-    blank = (data == 32) | ((data >= 9) & (data <= 13))
-    edge = np.ones(len(data) + 1, bool)
-    edge[1:-1] = blank[:-1]
-    edge[offsets] = True
-    starts = np.flatnonzero(edge[:-1] & ~blank)
-    stops = np.flatnonzero(np.append(blank, True) | np.isin(np.arange(len(data) + 1), offsets))
-    ends = stops[np.searchsorted(stops, starts, side="right")] if len(starts) else starts
-    words = range_hashes(data, starts, ends) if len(starts) else np.zeros(0, np.uint64)
+    starts, ends = word_bounds(data, offsets)
+    words = range_hashes(data, starts, ends)
     of = np.searchsorted(offsets, starts, side="right") - 1
     counts = np.maximum(np.bincount(of, minlength=rows), 1)
     again = np.zeros(len(words), bool)
