@@ -28,7 +28,10 @@ from shelfscan.llm.words import WordEncoder, with_ids
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 _NEVER = float("inf")
-_PAIR_TABLE_LIMIT = 1 << 20
+_PAIR_TABLE_LIMIT = 1 << 18
+
+# Rows decoded at once.
+_DECODED_ROWS = 500
 
 
 class Vocabulary:
@@ -159,13 +162,15 @@ def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     table = np.frombuffer(b"".join(token_bytes[n] for n in sorted(token_bytes)), np.uint8)
 
     def add_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = []
-            for value in batch.column("ids"):
-                ids = np.frombuffer(value.as_buffer() or b"", "<u4")
-                texts.append(table[expand_ranges(starts[ids], sizes[ids])].tobytes().decode("utf-8", "replace"))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
-                                             [*batch.schema.names, "text"])
+        for whole in batches:
+            for first in range(0, len(whole), _DECODED_ROWS):
+                batch = whole.slice(first, _DECODED_ROWS)
+                texts = []
+                for value in batch.column("ids"):
+                    ids = np.frombuffer(value.as_buffer() or b"", "<u4")
+                    texts.append(table[expand_ranges(starts[ids], sizes[ids])].tobytes().decode("utf-8", "replace"))
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
+                                                 [*batch.schema.names, "text"])
 
     return encoded.mapInArrow(add_text, T.StructType([*encoded.schema.fields, T.StructField("text", T.StringType())]))
 

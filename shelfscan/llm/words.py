@@ -85,7 +85,7 @@ class WordEncoder:
     """
 
     SLOT_BITS = 22
-    MAX_IDS = 1 << 24
+    MAX_IDS = 1 << 23
 
     def __init__(self, encode_word: Callable[[bytes], Sequence[int]], encode_text: Callable[[str], Sequence[int]]):
         self._encode_word, self._encode_text = encode_word, encode_text
