@@ -14,6 +14,11 @@ cannot tell them apart. Regions are therefore opened in two steps:
    except those that are already known to be connected. A large region is dealt into blocks;
    afterwards only documents outside the pivot's component are compared across blocks.
 
+Most regions come from a passage that otherwise different documents share. So the sets follow
+only after a first look at profiles: how many shingles a set has in each of 256 groups. Two
+sets have no more in common than the smaller counts add up to, which rules nearly all
+unrelated pairs out and no linked one.
+
 Documents with equal sets are one node throughout.
 """
 
@@ -35,6 +40,9 @@ SHINGLE_WORDS = 5
 # Documents of a region that one task compares at once. Larger regions take more tasks.
 BLOCK_DOCUMENTS = 256
 
+# Groups of shingles in a document's profile.
+_PROFILE_BITS = 8
+
 # Shingles are counted in this many groups to find frequent ones, however large the corpus is.
 _COUNT_BITS = 18
 
@@ -94,7 +102,7 @@ def _frequent_groups(documents: DataFrame) -> np.ndarray:
 
 
 def _signed(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """doc_id, n_shingles, a digest of the set in two halves, and the set's first shingles.
+    """doc_id, n_shingles, a digest of the set in two halves, its profile and first shingles.
 
     A linked document may lack at most a fifth of the set, so one more shingle is enough for
     both to have one in common.
@@ -117,13 +125,17 @@ def _signed(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
                 ranked = ranked[np.lexsort((ranked, row))]
                 window = np.where(sizes > 0, sizes // 5 + 1, 0)
                 keys = ranked[expand_ranges(at, window)].view(np.int64)
+                groups = row << _PROFILE_BITS | (hashes & np.uint64((1 << _PROFILE_BITS) - 1)).astype(np.int64)
+                counts = np.bincount(groups, minlength=len(sizes) << _PROFILE_BITS).astype(np.uint16)
+                profiles = [profile.tobytes() for profile in counts.reshape(len(sizes), -1)]
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").slice(first_row, len(sizes)), pa.array(sizes, pa.int64()), *digests,
+                    pa.array(profiles, pa.binary()),
                     pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(window)), pa.int32()), pa.array(keys))],
-                    ["doc_id", "n_shingles", "digest", "digest2", "keys"])
+                    ["doc_id", "n_shingles", "digest", "digest2", "profile", "keys"])
 
     return documents.mapInArrow(
-        sign, "doc_id long, n_shingles long, digest long, digest2 long, keys array<long>")
+        sign, "doc_id long, n_shingles long, digest long, digest2 long, profile binary, keys array<long>")
 
 
 def _regions(signed: DataFrame) -> DataFrame:
@@ -197,49 +209,85 @@ def region_links(component: np.ndarray, probe: np.ndarray, sizes: np.ndarray, ha
     return links
 
 
+_PLACE = ["pivot", "i", "j"]
+
+
+def _by_region(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of sorted batches, cut only between regions."""
+    waiting: list[pa.RecordBatch] = []
+    waiting_for = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        last_place = [batch.column(name)[len(batch) - 1].as_py() for name in _PLACE]
+        in_last = np.logical_and.reduce([batch.column(name).to_numpy() == v for name, v in zip(_PLACE, last_place)])
+        start = int(np.argmax(in_last))
+        if start or last_place != waiting_for:
+            if waiting or start:
+                yield pa.Table.from_batches([*waiting, batch.slice(0, start)]).combine_chunks()
+            waiting = []
+        waiting.append(batch.slice(start))
+        waiting_for = last_place
+    if waiting:
+        yield pa.Table.from_batches(waiting).combine_chunks()
+
+
+def _region_bounds(table: pa.Table) -> Iterator[tuple[int, int]]:
+    places = np.stack([table.column(name).to_numpy().astype(np.int64) for name in _PLACE])
+    starts = np.flatnonzero(np.append(True, (places[:, 1:] != places[:, :-1]).any(axis=0)))
+    return zip(starts, np.append(starts[1:], table.num_rows))
+
+
+def _together(rows: DataFrame) -> DataFrame:
+    """Bring the rows of each region block together; its smallest id, the pivot, comes first."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *_PLACE).sortWithinPartitions(*_PLACE, "id")
+
+
+def possible_partners(profiles: np.ndarray, component: np.ndarray, probe: np.ndarray) -> np.ndarray:
+    """Which rows may link with a row of another component, a probe being one of the two."""
+    sizes = profiles.sum(axis=1, dtype=np.int64)
+    possible = np.zeros(len(profiles), bool)
+    for p in np.flatnonzero(probe):
+        shared = np.minimum(profiles, profiles[p]).sum(axis=1, dtype=np.int64)
+        near = (100 * shared >= 80 * (sizes + sizes[p] - shared)) & (component != component[p])
+        possible |= near
+        possible[p] |= near.any()
+    return possible
+
+
+def _worth_comparing(places: DataFrame, signed: DataFrame) -> DataFrame:
+    """The places whose document may link with another one there, by their profiles."""
+    profiles = signed.filter("digest IS NOT NULL").select(F.col("doc_id").alias("id"), "profile")
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _by_region(batches):
+            component, probe = (table.column(name).to_numpy() for name in ("component", "probe"))
+            values = np.frombuffer(b"".join(table.column("profile").to_pylist()), np.uint16)
+            values = values.reshape(table.num_rows, -1)
+            kept = np.concatenate([possible_partners(values[start:end], component[start:end], probe[start:end])
+                                   for start, end in _region_bounds(table)])
+            yield from table.drop_columns(["profile"]).filter(pa.array(kept)).to_batches()
+
+    return _together(places.join(profiles, "id").select(*places.columns, "profile")).mapInArrow(look, places.schema)
+
+
 def _links(sets: DataFrame) -> DataFrame:
     """(a, b): connecting links of every region block."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[pa.RecordBatch] = []
-
-        def compare(table: pa.Table) -> pa.RecordBatch:
-            table = table.combine_chunks()
-            places = np.stack([table.column(name).to_numpy().astype(np.int64) for name in ("pivot", "i", "j")])
-            starts = np.flatnonzero(np.append(True, (places[:, 1:] != places[:, :-1]).any(axis=0)))
+        for table in _by_region(batches):
             ids, component, probe = (table.column(name).to_numpy() for name in ("id", "component", "probe"))
             values = table.column("shingles")
             found = []
-            for start, end in zip(starts, np.append(starts[1:], len(ids))):
+            for start, end in _region_bounds(table):
                 sets_ = [np.frombuffer(v.as_buffer(), np.uint64) for v in values.slice(start, end - start)]
-                # The pivot comes first, so that distances to it are known.
                 found += [(ids[start + a], ids[start + b]) for a, b in region_links(
                     component[start:end], probe[start:end], np.array([len(s) for s in sets_]), np.concatenate(sets_))]
             a, b = np.array(found, np.int64).reshape(-1, 2).T
-            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-        for batch in batches:
-            if not len(batch):
-                continue
-            # Whatever comes before the last region of the batch is complete.
-            key = [batch.column(name)[len(batch) - 1].as_py() for name in ("pivot", "i", "j")]
-            same = np.logical_and.reduce([batch.column(name).to_numpy() == value
-                                          for name, value in zip(("pivot", "i", "j"), key)])
-            last = int(np.argmax(same))
-            if waiting:
-                old = [waiting[0].column(name)[len(waiting[0]) - 1].as_py() for name in ("pivot", "i", "j")]
-                if last == 0 and old == key:
-                    waiting.append(batch)
-                    continue
-            if waiting or last:
-                yield compare(pa.Table.from_batches([*waiting, batch.slice(0, last)]))
-            waiting = [batch.slice(last)]
-        if waiting:
-            yield compare(pa.Table.from_batches(waiting))
-
-    partitions = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (sets.repartition(partitions, "pivot", "i", "j").sortWithinPartitions("pivot", "i", "j", "id")
-            .mapInArrow(link, "a long, b long"))
+    return _together(sets).mapInArrow(link, "a long, b long")
 
 
 def _blocks(count: str) -> Column:
@@ -302,9 +350,11 @@ def near_copies(documents: DataFrame) -> DataFrame:
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     signed = tables.stage(_signed(documents, _frequent_groups(documents)), "shingle-signatures")
     regions = tables.stage(_regions(signed), "regions")
-    links = tables.stage(_links(_with_sets(documents, _first_places(regions))), "near-links")
+    places = tables.stage(_worth_comparing(_first_places(regions), signed), "places")
+    links = tables.stage(_links(_with_sets(documents, places)), "near-links")
     components = connected_components(links)
-    outside = tables.stage(_outside_places(regions, components, tables), "outside-places")
+    outside = tables.stage(
+        _worth_comparing(_outside_places(regions, components, tables), signed), "outside-places")
     if not outside.isEmpty():
         more = _links(_with_sets(documents, outside))
         components = connected_components(links.union(more))
