@@ -41,12 +41,13 @@ _FOOTER = 5
 _READ_IDS = 1 << 20
 
 
-def _open(path: str) -> tuple[fs.FileSystem, str]:
+def open_path(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, and the path in it."""
     return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
 
 
 def _write_shard(path: str, batches: Iterator[pa.RecordBatch], end_id: int, width: int) -> tuple:
-    system, name = _open(path)
+    system, name = open_path(path)
     system.create_dir(name.rsplit("/", 1)[0])
     doc_ids, unnamed, sizes = [], 0, []
     with system.open_output_stream(name) as out:
@@ -85,7 +86,7 @@ class Shard:
 
     @classmethod
     def open(cls, path: str) -> Shard:
-        system, name = _open(path)
+        system, name = open_path(path)
         source = system.open_input_file(name)
         end = source.size()
 
