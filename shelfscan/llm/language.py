@@ -19,6 +19,9 @@ from shelfscan.settings import ship_package
 
 UNKNOWN = "und"
 
+# Below this score no language is likelier than all others together.
+CLEAR_SCORE = 0.5
+
 # The sample of a language: from each of so many groups of its texts one text, up to so many
 # characters of it, and so many bytes in all. Samples are equally long, which makes the
 # numbers of phrases comparable.
@@ -125,6 +128,13 @@ class CrossParser:
         return (sums[:, first + blocks] - sums[:, first]).T
 
 
+    def classify(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of the language that needs the fewest phrases, and the score, of each text."""
+        phrases = self.phrases(data, offsets)
+        fewest = phrases.min(axis=1, keepdims=True)
+        return phrases.argmin(axis=1), 1 / np.exp(np.maximum(fewest - phrases, -50)).sum(axis=1)
+
+
 def language_samples(labelled: DataFrame) -> dict[str, bytes]:
     """A bounded sample text of every language in ``labelled`` (text, lang)."""
     text_hash = F.xxhash64("text")
@@ -163,9 +173,7 @@ def identify_language(documents: DataFrame, samples: dict[str, bytes]) -> DataFr
         parser = _parser(samples)
         for batch in batches:
             for first, data, offsets in text_slices(batch.column("text")):
-                phrases = parser.phrases(data, offsets)
-                best = phrases.argmin(axis=1)
-                score = 1 / np.exp(np.maximum(phrases.min(axis=1, keepdims=True) - phrases, -50)).sum(axis=1)
+                best, score = parser.classify(data, offsets)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, len(best)), batch.column("lettered").slice(first, len(best)),
                      pa.array(np.array(parser.languages, object)[best], pa.string()), pa.array(score)],
@@ -183,6 +191,26 @@ def identify_language(documents: DataFrame, samples: dict[str, bytes]) -> DataFr
                        F.when(F.col("lettered"), F.col("score")).otherwise(0.0).alias("score"))
 
 
+def keep_identified(documents: DataFrame, samples: dict[str, bytes], least_score: float = CLEAR_SCORE) -> DataFrame:
+    """The documents whose language is clear, with all their columns.
+
+    Texts without a letter go, and texts that score below ``least_score``: those of a few
+    words that several languages share. The rows are not shuffled. Without samples all stay.
+    """
+    if not samples:
+        return documents
+    ship_package(documents.sparkSession)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parser = _parser(samples)
+        for batch in batches:
+            for first, data, offsets in text_slices(batch.column("text")):
+                _, score = parser.classify(data, offsets)
+                yield batch.slice(first, len(score)).filter(pa.array(score >= least_score))
+
+    return documents.filter(F.col("text").rlike(r"\p{L}")).mapInArrow(keep, documents.schema)
+
+
 def _fold() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
 

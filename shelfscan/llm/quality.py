@@ -136,6 +136,16 @@ def _sample(statistics: DataFrame, rows: int) -> np.ndarray:
     return _matrix(different.orderBy(F.xxhash64("statistics")).limit(rows).toPandas()["statistics"])
 
 
+def fit_quality(measured: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel | None:
+    """Fit a model on documents with statistics; None without any positive or unlabelled one."""
+    known = labels.filter("quality IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    labelled = measured.join(known, "doc_id", "left")
+    prior = known.agg(F.avg("quality")).first()[0]
+    positives = _sample(labelled.filter("quality = 1"), sample_rows)
+    unlabelled = _sample(labelled.filter("quality IS NULL"), sample_rows)
+    return fit_positive_unlabelled(positives, unlabelled, prior) if len(positives) and len(unlabelled) else None
+
+
 def score_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """(doc_id, score) for every document; a higher score means that it is likelier good.
 
@@ -145,12 +155,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = SA
     """
     tables = StagedTables(documents.sparkSession)
     measured = tables.stage(_with_statistics(documents), "text-statistics")
-    known = labels.filter("quality IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    labelled = measured.join(known, "doc_id", "left")
-    prior = known.agg(F.avg("quality")).first()[0]
-    positives = _sample(labelled.filter("quality = 1"), sample_rows)
-    unlabelled = _sample(labelled.filter("quality IS NULL"), sample_rows)
-    model = fit_positive_unlabelled(positives, unlabelled, prior) if len(positives) and len(unlabelled) else None
+    model = fit_quality(measured, labels, sample_rows)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -160,6 +165,28 @@ def score_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = SA
     return measured.mapInPandas(score, "doc_id long, score double")
 
 
+def keep_good(documents: DataFrame, labels: DataFrame, least_score: float = GOOD_SCORE) -> DataFrame:
+    """The documents that score at least ``least_score``, with all their columns.
+
+    Scores are as in ``score_quality``. Every row is judged by its own text, whatever its
+    doc_id, and the rows are not shuffled.
+    """
+    tables = StagedTables(documents.sparkSession)
+    measured = tables.stage(_with_statistics(documents), "text-statistics")
+    model = fit_quality(measured, labels)
+    tables.free(measured)
+    if model is None:
+        return documents
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, data, offsets in text_slices(batch.column("text")):
+                good = model.score(text_statistics(data, offsets).astype(np.float64)) >= least_score
+                yield batch.slice(first, len(good)).filter(pa.array(good))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def _fold() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
 
