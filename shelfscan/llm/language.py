@@ -98,15 +98,17 @@ class CrossParser:
 
     def _table(self, steps: list[dict[int, int]], root: int) -> np.ndarray:
         """The next state for each state and class; marked where a phrase ends before it."""
-        start = np.full(self._width, root, np.int32)
+        # A byte that the sample lacks is a phrase of its own, with a state behind all others.
+        start = np.full(self._width, root + len(steps), np.int32)
         for byte, state in steps[0].items():
             start[self._classes[byte]] = root + state
-        table = np.tile(start | _BREAK, (len(steps), 1))
+        table = np.tile(start | _BREAK, (len(steps) + 1, 1))
+        table[0] = start
         of = np.repeat(np.arange(len(steps)), [len(step) for step in steps])
         bytes_ = np.fromiter((byte for step in steps for byte in step), np.int64, len(of))
         states = np.fromiter((state for step in steps for state in step.values()), np.int32, len(of))
         table[of, self._classes[bytes_]] = root + states
-        table[:, 0] = root + np.arange(len(steps))
+        table[:, 0] = root + np.arange(len(table))
         return table
 
     def phrases(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -15,8 +15,8 @@ cannot tell them apart. Regions are therefore opened in two steps:
    afterwards only documents outside the pivot's component are compared across blocks.
 
 Most regions come from a passage that otherwise different documents share. So the sets follow
-only after a first look at profiles: how many shingles a set has in each of 256 groups. Two
-sets have no more in common than the smaller counts add up to, which rules nearly all
+only after a first look at profiles: how many shingles a set has in each of many small groups.
+Two sets have no more in common than the smaller counts add up to, which rules nearly all
 unrelated pairs out and no linked one.
 
 Documents with equal sets are one node throughout.
@@ -40,8 +40,8 @@ SHINGLE_WORDS = 5
 # Documents of a region that one task compares at once. Larger regions take more tasks.
 BLOCK_DOCUMENTS = 256
 
-# Groups of shingles in a document's profile.
-_PROFILE_BITS = 8
+# A document's profile counts its shingles in groups of about so many.
+_PROFILE_GROUP = 4
 
 # Shingles are counted in this many groups to find frequent ones, however large the corpus is.
 _COUNT_BITS = 18
@@ -101,6 +101,13 @@ def _frequent_groups(documents: DataFrame) -> np.ndarray:
     return counts > middle + 8 * np.sqrt(middle) + 16
 
 
+def profile(hashes: np.ndarray) -> np.ndarray:
+    """How many of the hashes fall in each group. The number of groups is a power of two that
+    grows with the set, so that a profile twice as long can be folded to this length."""
+    groups = 1 << (max(len(hashes), 64) // _PROFILE_GROUP).bit_length()
+    return np.bincount((hashes & np.uint64(groups - 1)).astype(np.int64), minlength=groups).astype(np.uint16)
+
+
 def _signed(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
     """doc_id, n_shingles, a digest of the set in two halves, its profile and first shingles.
 
@@ -125,9 +132,7 @@ def _signed(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
                 ranked = ranked[np.lexsort((ranked, row))]
                 window = np.where(sizes > 0, sizes // 5 + 1, 0)
                 keys = ranked[expand_ranges(at, window)].view(np.int64)
-                groups = row << _PROFILE_BITS | (hashes & np.uint64((1 << _PROFILE_BITS) - 1)).astype(np.int64)
-                counts = np.bincount(groups, minlength=len(sizes) << _PROFILE_BITS).astype(np.uint16)
-                profiles = [profile.tobytes() for profile in counts.reshape(len(sizes), -1)]
+                profiles = [profile(hashes[start:start + size]).tobytes() for start, size in zip(at, sizes)]
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").slice(first_row, len(sizes)), pa.array(sizes, pa.int64()), *digests,
                     pa.array(profiles, pa.binary()),
@@ -244,15 +249,28 @@ def _together(rows: DataFrame) -> DataFrame:
     return rows.repartition(partitions, *_PLACE).sortWithinPartitions(*_PLACE, "id")
 
 
-def possible_partners(profiles: np.ndarray, component: np.ndarray, probe: np.ndarray) -> np.ndarray:
-    """Which rows may link with a row of another component, a probe being one of the two."""
-    sizes = profiles.sum(axis=1, dtype=np.int64)
+def possible_partners(profiles: list[np.ndarray], component: np.ndarray, probe: np.ndarray) -> np.ndarray:
+    """Which rows may link with a row of another component, a probe being one of the two.
+
+    Sets that link differ by at most a quarter in size, so their profiles are equally long or
+    one is twice as long.
+    """
+    lengths = np.array([len(p) for p in profiles])
     possible = np.zeros(len(profiles), bool)
-    for p in np.flatnonzero(probe):
-        shared = np.minimum(profiles, profiles[p]).sum(axis=1, dtype=np.int64)
-        near = (100 * shared >= 80 * (sizes + sizes[p] - shared)) & (component != component[p])
-        possible |= near
-        possible[p] |= near.any()
+    for length in np.unique(lengths):
+        rows = np.flatnonzero((lengths == length) | (lengths == 2 * length))
+        folded = np.stack([profiles[row].reshape(-1, length).sum(axis=0, dtype=np.int32) for row in rows])
+        sizes, own = folded.sum(axis=1), lengths[rows] == length
+        for p, row in enumerate(rows):
+            if not probe[row]:
+                continue
+            others = (component[rows] != component[row]) & (5 * np.minimum(sizes, sizes[p]) >= 4 * np.maximum(sizes, sizes[p]))
+            others = np.flatnonzero(others if own[p] else others & own)
+            if len(others):
+                shared = np.minimum(folded[others], folded[p]).sum(axis=1)
+                near = others[100 * shared >= 80 * (sizes[others] + sizes[p] - shared)]
+                possible[rows[near]] = True
+                possible[row] |= len(near) > 0
     return possible
 
 
@@ -263,8 +281,7 @@ def _worth_comparing(places: DataFrame, signed: DataFrame) -> DataFrame:
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _by_region(batches):
             component, probe = (table.column(name).to_numpy() for name in ("component", "probe"))
-            values = np.frombuffer(b"".join(table.column("profile").to_pylist()), np.uint16)
-            values = values.reshape(table.num_rows, -1)
+            values = [np.frombuffer(value.as_buffer(), np.uint16) for value in table.column("profile")]
             kept = np.concatenate([possible_partners(values[start:end], component[start:end], probe[start:end])
                                    for start, end in _region_bounds(table)])
             yield from table.drop_columns(["profile"]).filter(pa.array(kept)).to_batches()

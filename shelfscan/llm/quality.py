@@ -133,7 +133,8 @@ def fit_positive_unlabelled(positives: np.ndarray, unlabelled: np.ndarray, prior
 def _sample(statistics: DataFrame, rows: int) -> np.ndarray:
     """Up to ``rows`` different rows of statistics, those with the smallest hashes."""
     different = statistics.select("statistics").distinct()
-    return _matrix(different.orderBy(F.xxhash64("statistics")).limit(rows).toPandas()["statistics"])
+    values = different.orderBy(F.xxhash64("statistics")).limit(rows).toPandas()["statistics"]
+    return _matrix(values) if len(values) else np.zeros((0, 1))
 
 
 def fit_quality(measured: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel | None:
