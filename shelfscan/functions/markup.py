@@ -59,8 +59,11 @@ _SPACES = re.compile(r"\s+")
 
 
 def visible_text(fragments: list[str]) -> str:
-    """Join captured text pieces (with line-break markers) the way a browser shows them."""
-    text = "".join(fragments).replace("\u00a0", " ")
+    """Join captured text pieces (with line-break markers) the way a browser shows them.
+
+    A newline marks a line break; white space of the markup's own text is a space by then.
+    """
+    text = "".join(fragments)
     lines = (_SPACES.sub(" ", line).strip() for line in text.split(_LINE_BREAK))
     return _LINE_BREAK.join(line for line in lines if line)
 
@@ -203,7 +206,7 @@ class _ListingPageReader:
     # -- text --------------------------------------------------------------
     def _data(self, data: str) -> None:
         if self.captures and self.hidden_depth is None:
-            text = html.unescape(data) if "&" in data else data
+            text = _SPACES.sub(" ", html.unescape(data) if "&" in data else data)
             for capture in self.captures:
                 capture.fragments.append(text)
 

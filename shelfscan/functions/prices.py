@@ -8,6 +8,8 @@ it runs as built-in expressions inside whole-stage codegen; no Python is involve
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,37 +90,52 @@ def with_card_status(df: DataFrame, name: str = "name", price_text: str = "price
     ``DECIMAL(38,18)``. Prices are set only for ``ok`` cards; a single price fills
     both bounds, and a range keeps its bounds in label order.
     """
-    tmp = "_price_tokens", "_first", "_second", "_first_dec", "_second_dec"
-    staged = (
-        df.withColumn(tmp[0], normalized_tokens(price_tokens(F.col(price_text))))
-        .withColumn(tmp[1], F.try_element_at(F.col(tmp[0]), F.lit(1)))
-        .withColumn(tmp[2], F.try_element_at(F.col(tmp[0]), F.lit(2)))
-        .withColumn(tmp[3], as_price(F.col(tmp[1])))
-        .withColumn(tmp[4], as_price(F.coalesce(F.col(tmp[2]), F.col(tmp[1]))))
-    )
-    n = F.size(F.col(tmp[0]))
-    first, second = F.col(tmp[1]), F.col(tmp[2])
-    status = (
-        F.when(F.col(name).isNull() | F.col(price_text).isNull(), MISSING_FIELD)
-        .when((F.col(name) == "") | (F.col(price_text) == ""), EMPTY_FIELD)
-        .when(n == 0, NO_PRICE)
-        .when(n >= 3, TOO_MANY_PRICES)
-        .when(~is_plain_number(first), MALFORMED_PRICE)
-        .when(as_double(first) <= PRICE_THRESHOLD, PRICE_TOO_LOW)
-        .when((n == 2) & ~is_plain_number(second), MALFORMED_PRICE)
-        .when((n == 2) & (as_double(second) <= PRICE_THRESHOLD), PRICE_TOO_LOW)
-        .when(F.col(tmp[3]).isNull() | F.col(tmp[4]).isNull(), PRICE_OVERFLOW)
-        .otherwise(OK)
-    )
-    is_ok = F.col("status") == OK
+    rated = df.withColumn("_rating", _rating(F.col(name), F.col(price_text)))
+    is_ok = F.col("_rating.status") == OK
     return (
-        staged.withColumn("status", status)
-        .withColumn("price_min", F.when(is_ok, F.col(tmp[3])))
-        .withColumn("price_max", F.when(is_ok, F.col(tmp[4])))
-        .drop(*tmp)
+        rated.withColumn("status", F.col("_rating.status"))
+        .withColumn("price_min", F.when(is_ok, F.col("_rating.low")))
+        .withColumn("price_max", F.when(is_ok, F.col("_rating.high")))
+        .drop("_rating")
     )
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` evaluated once, however often ``use`` names it.
+
+    Spark copies a column's expression wherever a filter names the column. The variable of a
+    function over a one-element array keeps the copies down to the variable.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
+def _rating(name: Column, price_text: Column) -> Column:
+    """Status and both bounds of one card, from a single parse of its label."""
+
+    def read(tokens: Column) -> Column:
+        first, second = F.try_element_at(tokens, F.lit(1)), F.try_element_at(tokens, F.lit(2))
+        return F.struct(F.size(tokens).alias("n"), first.alias("first"), second.alias("second"),
+                        as_price(first).alias("low"), as_price(F.coalesce(second, first)).alias("high"))
+
+    def rate(label: Column) -> Column:
+        n, first, second = label["n"], label["first"], label["second"]
+        status = (
+            F.when(name.isNull() | price_text.isNull(), MISSING_FIELD)
+            .when((name == "") | (price_text == ""), EMPTY_FIELD)
+            .when(n == 0, NO_PRICE)
+            .when(n >= 3, TOO_MANY_PRICES)
+            .when(~is_plain_number(first), MALFORMED_PRICE)
+            .when(as_double(first) <= PRICE_THRESHOLD, PRICE_TOO_LOW)
+            .when((n == 2) & ~is_plain_number(second), MALFORMED_PRICE)
+            .when((n == 2) & (as_double(second) <= PRICE_THRESHOLD), PRICE_TOO_LOW)
+            .when(label["low"].isNull() | label["high"].isNull(), PRICE_OVERFLOW)
+            .otherwise(OK)
+        )
+        return F.struct(status.alias("status"), label["low"].alias("low"), label["high"].alias("high"))
+
+    return _bound(_bound(normalized_tokens(price_tokens(price_text)), read), rate)
+
+
 def is_fatal(status: Column) -> Column:
     """Statuses that would have stopped the original crawl of a category."""
     return status.isin(*FATAL_STATUSES)

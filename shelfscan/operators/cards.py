@@ -13,6 +13,7 @@ from shelfscan.functions import prices
 from shelfscan.operators.categories import select_categories
 from shelfscan.operators.ordering import rank_within
 from shelfscan.schemas import OFFER_COLUMNS
+from shelfscan.settings import broadcast_if_small
 
 CARD_KEY = ["capture_seq", "card_pos"]
 
@@ -62,13 +63,13 @@ def kept_pages(pages: DataFrame) -> DataFrame:
     order). Only the page keys are numbered (and staged), so page contents such as
     card lists are never rewritten for it; they meet the numbers in one join. The
     cut-off is the smallest terminal ``capture_seq`` per category: a table of one
-    row per category, broadcast back.
+    row per category, read from the staged numbers.
     """
     keys = ["category_ord", "capture_seq"]
     numbered = rank_within(pages.select(*keys, "terminal"), ["category_ord"], "capture_seq", "page_no")
-    cut = (pages.filter("terminal").groupBy("category_ord")
+    cut = (numbered.filter("terminal").groupBy("category_ord")
            .agg(F.min("capture_seq").alias("_cut")))
-    kept = (numbered.join(F.broadcast(cut), "category_ord", "left")
+    kept = (numbered.join(broadcast_if_small(cut), "category_ord", "left")
             .filter(F.col("_cut").isNull() | (F.col("capture_seq") <= F.col("_cut")))
             .drop("_cut"))
     if set(pages.columns) <= {*keys, "terminal"}:
@@ -98,8 +99,8 @@ def offers(cards: DataFrame) -> DataFrame:
     return cards.filter(F.col("status") == prices.OK).select(*OFFER_COLUMNS)
 
 
-def stop_at_first_fatal(cards: DataFrame) -> DataFrame:
-    """Drop, per category, the first fatal card and every later card.
+def reached_cards(cards: DataFrame) -> DataFrame:
+    """Per category, the cards up to and including the first fatal one, which ends its crawl.
 
     The first fatal card per category is a table of one row per category,
     broadcast back; no window orders the cards of a category in one task.
@@ -107,10 +108,15 @@ def stop_at_first_fatal(cards: DataFrame) -> DataFrame:
     first = (cards.filter(prices.is_fatal(F.col("status"))).groupBy("category_ord")
              .agg(F.min(F.struct("page_no", "card_pos")).alias("_fatal")))
     return (cards.join(F.broadcast(first), "category_ord", "left")
-            .filter(F.col("_fatal").isNull() | (F.struct("page_no", "card_pos") < F.col("_fatal")))
+            .filter(F.col("_fatal").isNull() | (F.struct("page_no", "card_pos") <= F.col("_fatal")))
             .drop("_fatal"))
 
 
+def stop_at_first_fatal(cards: DataFrame) -> DataFrame:
+    """Drop, per category, the first fatal card and every later card."""
+    return reached_cards(cards).filter(~prices.is_fatal(F.col("status")))
+
+
 def first_fatal_cards(cards: DataFrame) -> DataFrame:
     """Per category, the first fatal card and how many accepted cards precede and follow it."""
     first = (cards.filter(prices.is_fatal(F.col("status"))).groupBy("category_ord", "category")

@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfscan.operators.ordering import number_in_order
@@ -91,8 +91,18 @@ def stop_at_first_violation(kept: DataFrame, violations: DataFrame, order_cols:
     first = first_violation(violations, order_cols)
     if first is None:
         return kept, None
-    bound = F.struct(*[F.lit(first[c]).cast(kept.schema[c].dataType).alias(c) for c in order_cols])
-    return kept.filter(F.struct(*order_cols) < bound), first
+    return kept.filter(F.struct(*order_cols) < _key_of(first, kept, order_cols)), first
+
+
+def _key_of(row: Row, like: DataFrame, order_cols: Sequence[str]) -> Column:
+    return F.struct(*[F.lit(row[c]).cast(like.schema[c].dataType).alias(c) for c in order_cols])
+
+
+def rows_at(rows: DataFrame, row: Row | None, order_cols: Sequence[str]) -> DataFrame:
+    """The rows with the key of ``row``; none if it is None."""
+    if row is None:
+        return rows.limit(0)
+    return rows.filter(F.struct(*order_cols) == _key_of(row, rows, order_cols))
 
 
 def first_violation(violations: DataFrame, order_cols: Sequence[str]):

@@ -131,9 +131,11 @@ def repeated_page_captures(pages: DataFrame) -> DataFrame:
     """Capture counters stored more than once, and whether the copies are identical.
 
     Copies are compared through a SHA-256 fingerprint of all their columns, so the
-    aggregation shuffles 32 bytes per page and task instead of the markup.
+    aggregation shuffles 32 bytes per page and task instead of the markup. Times enter
+    it in microseconds, which JSON would cut off.
     """
-    fingerprint = F.sha2(F.to_json(F.struct(*pages.columns)), 256)
+    values = [F.unix_micros(name).alias(name) if kind == "timestamp" else F.col(name) for name, kind in pages.dtypes]
+    fingerprint = F.sha2(F.to_json(F.struct(*values)), 256)
     return (pages.groupBy("capture_seq")
             .agg(F.count(F.lit(1)).alias("copies"), F.min("category").alias("category"),
                  (F.min(fingerprint) == F.max(fingerprint)).alias("identical"))

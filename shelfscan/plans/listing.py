@@ -14,9 +14,9 @@ from shelfscan.operators import cards as card_ops
 from shelfscan.operators import loading, pages
 from shelfscan.operators.categories import select_categories
 from shelfscan.plans import refresh
-from shelfscan.schemas import CRAWL_KEY, REJECT_COLUMNS
+from shelfscan.schemas import CRAWL_KEY, REJECT_COLUMNS, REJECTS
 from shelfscan.settings import fresh_folder
-from shelfscan.sinks.product_table import ProductTable
+from shelfscan.sinks.product_table import ProductTable, SnapshotTable
 from shelfscan.sources import tables
 
 
@@ -113,11 +113,10 @@ def refresh_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_refresh(spark, tables_dir).table.read()
 
 
-def refresh_products_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The product table a stop-policy run leaves: the rows before its first refusal.
+def _run_refresh_stop(spark: SparkSession, tables_dir: str) -> str:
+    """Refresh under the stop policy in a fresh scratch folder; returns the folder.
 
-    The run reports the refused offer as its error after writing; the table it left
-    is returned either way.
+    The run reports the refused offer as its error after writing.
     """
     out = fresh_folder(spark, "refresh-stop")
     try:
@@ -126,7 +125,19 @@ def refresh_products_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
             f"{out}/products", f"{out}/rejects", refresh.STOP)
     except loading.LoadStopped:
         pass
-    return ProductTable(spark, f"{out}/products").read()
+    return out
+
+
+def refresh_products_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product table a stop-policy run leaves: the rows before its first refusal."""
+    return ProductTable(spark, f"{_run_refresh_stop(spark, tables_dir)}/products").read()
+
+
+def refresh_stop_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every card a stop-policy run reached and refused, with those that ended a category
+    and the offer that ended the load."""
+    rejects = SnapshotTable(spark, f"{_run_refresh_stop(spark, tables_dir)}/rejects", REJECTS)
+    return rejects.read().select(*REJECT_COLUMNS)
 
 
 def refresh_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,8 +42,9 @@ class Extraction(NamedTuple):
 class LoadPlan(NamedTuple):
     kept: DataFrame         # offers that become products, with ``id`` and ``stored_name``
     rejects: DataFrame      # REJECT_COLUMNS: refused cards and offers
-    violations: DataFrame   # offers refused by the table (length, repeated name)
-    first_violation: object = None   # under ``stop``: the refused offer that ends the load
+    violations: DataFrame   # offers that the table was sent and refused (length, repeated name)
+    first_violation: object   # under ``stop``: the refused offer that ends the load
+    cards: DataFrame        # the staged cards that the run reached, with status and bounds
 
 
 def parsed_listed_pages(listing_pages: DataFrame, categories: DataFrame) -> DataFrame:
@@ -77,16 +78,18 @@ def plan_load(cards: DataFrame, on_error: str = QUARANTINE,
     """
     cards = stage(cards.select(*REJECT_COLUMNS[:-1], "status", "price_min", "price_max"), "rated-cards")
     if on_error == STOP:
-        cards = card_ops.stop_at_first_fatal(cards)
+        cards = card_ops.reached_cards(cards)
     offers = card_ops.offers(cards)
     result = loading.enforce_constraints(offers, CRAWL_KEY, existing_names=existing_names)
-    kept, first = result.kept, None
+    kept, refused, first = result.kept, result.rejects, None
     if on_error == STOP:
-        kept, first = loading.stop_at_first_violation(kept, result.rejects, CRAWL_KEY)
+        kept, first = loading.stop_at_first_violation(kept, refused, CRAWL_KEY)
+        # The load ends with its first refusal; the offers after it were never tried.
+        refused = loading.rows_at(refused, first, CRAWL_KEY)
     numbered = loading.assign_ids(kept, CRAWL_KEY, start)
     bad_cards = cards.filter(F.col("status") != prices.OK).select(*REJECT_COLUMNS)
-    rejects = bad_cards.unionByName(result.rejects.select(*REJECT_COLUMNS))
-    return LoadPlan(numbered, rejects, result.rejects, first)
+    rejects = bad_cards.unionByName(refused.select(*REJECT_COLUMNS))
+    return LoadPlan(numbered, rejects, refused, first, cards)
 
 
 class RefreshResult(NamedTuple):
@@ -113,7 +116,7 @@ def refresh_products(spark: SparkSession, listing_pages: DataFrame, categories:
     rejects.replace(plan.rejects)
     table = ProductTable(spark, table_root)
     table.replace(loading.product_rows(kept))
-    result = RefreshResult(table, kept, rejects.read(), extraction.kept_pages, extraction.cards)
+    result = RefreshResult(table, kept, rejects.read(), extraction.kept_pages, plan.cards)
     if on_error == STOP and plan.first_violation is not None:
         raise loading.LoadStopped(plan.first_violation)
     return result

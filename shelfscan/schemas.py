@@ -36,6 +36,9 @@ OFFER_FEED = T.StructType([
     T.StructField("received_at", T.TimestampType()),
 ])
 
+# Columns of the captured tables that hold a value in every row.
+NEVER_NULL = frozenset({"capture_seq", "captured_at", "html", "card_pos", "category", "feed_seq", "received_at"})
+
 PRODUCTS = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("name", T.StringType()),

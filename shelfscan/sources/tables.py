@@ -2,18 +2,25 @@
 
 Each table is read with its declared ``StructType``. Before that, the schema stored in
 the Parquet footers is compared with the declaration, and a file whose columns differ
-in name or type is refused: Spark would otherwise fill a missing column with NULLs.
+in name or type is refused: Spark would otherwise fill a missing column with NULLs. Every
+file of a table is checked, because Spark takes the schema of a folder from one of them.
 Only footers are read for the check, so it costs no scan.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from shelfscan import schemas
 
 
+# Footers read at once. They are small, and reading them is mostly waiting for the store.
+_FOOTER_READERS = 32
+
+
 class SchemaMismatchError(ValueError):
     """A stored file does not have the declared columns."""
 
@@ -39,10 +46,36 @@ def check_schema(stored: T.StructType, declared: T.StructType, path: str) -> Non
         )
 
 
+def _stored_columns(spark: SparkSession, file: str) -> frozenset[str]:
+    """The columns in the footer of one Parquet file, as the format describes them."""
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+    source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(path, spark._jsc.hadoopConfiguration())
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+    try:
+        return frozenset(str(field) for field in reader.getFileMetaData().getSchema().getFields())
+    finally:
+        reader.close()
+
+
+def check_files(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Raise unless every Parquet file at ``path`` has exactly the columns of ``schema``.
+
+    Files with equal footers are compared with the declaration once.
+    """
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) <= 1:
+        layouts = {file: file for file in files} or {path: path}
+    else:
+        with ThreadPoolExecutor(_FOOTER_READERS) as readers:
+            layouts = dict(zip(readers.map(lambda file: _stored_columns(spark, file), files), files))
+    for file in layouts.values():
+        check_schema(spark.read.parquet(file).schema, schema, file)
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read Parquet at ``path`` with ``schema``, refusing files with other columns."""
-    stored = spark.read.parquet(path).schema
-    check_schema(stored, schema, path)
+    check_files(spark, path, schema)
     return spark.read.schema(schema).parquet(path)
 
 

@@ -33,6 +33,7 @@ from shelfscan.operators import feed, loading, pages, reports
 from shelfscan.operators.categories import select_categories
 from shelfscan.operators import cards as card_ops
 from shelfscan.sinks.product_table import ProductTable, SnapshotTable
+from shelfscan.sources.tables import check_files
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -45,11 +46,19 @@ def _prefer_rocksdb(spark: SparkSession) -> None:
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType,
                 files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files under ``path`` (a folder or a glob)."""
+    """A stream of the Parquet files under ``path`` (a folder or a glob).
+
+    Files that are there at the start are refused if their columns do not match. A file that
+    arrives later without a column that is never null stops the stream at its first row.
+    """
+    check_files(spark, path, schema)
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    rows = reader.parquet(path)
+    return rows.withColumns({
+        name: F.when(F.col(name).isNull(), F.raise_error(F.lit(f"{path}: a file has no {name}"))).otherwise(F.col(name))
+        for name in rows.columns if name in schemas.NEVER_NULL})
 
 
 def _run(writer, available_now: bool = True):

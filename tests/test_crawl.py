@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from shelfscan.functions import prices
 from shelfscan.operators import cards as card_ops
 from shelfscan.operators import pages
 from shelfscan.operators.categories import DEFAULT_CATEGORIES
@@ -61,9 +62,18 @@ def test_rejects_under_both_policies(spark, frames):
     for policy in (refresh.QUARANTINE, refresh.STOP):
         plan = refresh.plan_load(refresh.extract(listing, categories).cards, policy)
         rejects = {(r.name, r.status) for r in plan.rejects.collect()}
-        assert ("B", "price_too_low") in rejects
-        if policy == refresh.QUARANTINE:
-            assert rejects == {("B", "price_too_low"), ("D", "malformed_price")}
+        # D ends its category under the stop policy, and is reported like under the other one.
+        assert rejects == {("B", "price_too_low"), ("D", "malformed_price")}
+
+
+def test_stopped_load_reports_only_its_first_refusal(spark):
+    cards = spark.createDataFrame(
+        [(1, "x", 1, n, name, "$ 5", "ok") for n, name in enumerate(["A", "B", "A", "B"])],
+        "category_ord int, category string, page_no int, card_pos int, name string, price_text string, status string")
+    cards = prices.with_card_status(cards.drop("status"))
+    plan = refresh.plan_load(cards, refresh.STOP)
+    assert [(row.card_pos, row.status) for row in plan.rejects.collect()] == [(2, "duplicate_name")]
+    assert [row.card_pos for row in plan.kept.orderBy("id").collect()] == [0, 1]
 
 
 def test_progress_under_stop(frames):

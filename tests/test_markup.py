@@ -65,3 +65,9 @@ def test_udf_matches_helper(spark):
     assert [(c.name, c.price_text) for c in rows[0].p.cards] == read_listing_page(PAGE)[0]
     assert rows[0].p.next_class == "page-link"
     assert rows[1].p.cards == [] and rows[1].p.next_class is None
+
+
+def test_only_breaks_and_blocks_break_lines():
+    card = ('<div class="col-md-4 col-xs-12 producto ng-scope"><span class="nombre-producto ng-binding">Leche\n   entera&#10;'
+            '\tfresca<br>1 l<div>x</div></span><b class="precio ng-binding">$ 10\n20</b></div>')
+    assert read_listing_page(card)[0] == [("Leche entera fresca\n1 l\nx", "$ 10 20")]

@@ -12,6 +12,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from shelfscan.functions import prices
 from shelfscan.operators import loading, pages
 from shelfscan.operators.categories import select_categories
 from shelfscan.schemas import CRAWL_KEY
@@ -40,6 +41,14 @@ def test_listed_labels_reach_the_scan(spark, sf001):
     assert "ReadSchema: struct<category:string,html:string>" in page_scan
 
 
+def test_price_labels_are_parsed_once_in_a_filter(spark, sf001):
+    rated = prices.with_card_status(tables.card_texts(spark, sf001))
+    for accepted in (rated.filter(F.col("status") == prices.OK), rated.filter(prices.is_fatal(F.col("status")))):
+        conditions = node_sections(formatted_plan(accepted), "Filter")
+        assert conditions
+        assert all(condition.count("regexp_extract_all") <= 2 for condition in conditions)  # its name and its call
+
+
 def test_markup_is_read_once_and_never_shuffled_after(spark, sf001):
     listed = select_categories(
         tables.listing_pages(spark, sf001).select("category", "capture_seq", "html"),
