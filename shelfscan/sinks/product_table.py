@@ -16,7 +16,8 @@ uncommitted one is left in place and the write goes to ``NNNNNNNNNN-full-aK``.
 Nothing here removes a folder that an earlier run wrote.
 
 The table is the newest committed ``full`` folder plus the committed ``append`` folders
-after it. Earlier folders are kept as history; nothing here deletes them. One writer
+after it. Earlier folders are kept as history, unless a long-running writer asks to keep
+only the last few of those that it wrote itself. One writer
 at a time is assumed, as with any table whose uniqueness is checked before writing.
 """
 
@@ -28,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from shelfscan import schemas
+from shelfscan.settings import delete_folder
 
 _ENTRY = re.compile(r"^(\d{10})-(full|append)(?:-a\d+)?$")
 _COMMIT_MARKER = "_SUCCESS"
@@ -38,8 +40,12 @@ class SnapshotTable:
 
     schema: T.StructType
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None,
+                 keep: int | None = None):
+        """``keep``: how many of the whole tables that this object writes stay; None for all."""
         self.spark = spark
+        self._keep = keep
+        self._replaced: list[str] = []
         self.root = root.rstrip("/")
         if schema is not None:
             self.schema = schema
@@ -93,6 +99,9 @@ class SnapshotTable:
             if fs.exists(hadoop_path):
                 fs.delete(hadoop_path, True)  # the folder this call made, just above
             raise
+        if not fs.exists(self._fs_path(f"{path}/{_COMMIT_MARKER}")[1]):
+            raise RuntimeError(f"{path} was written without {_COMMIT_MARKER}, so readers would not see it; "
+                               "leave mapreduce.fileoutputcommitter.marksuccessfuljobs on")
         return path
 
     def _empty(self) -> DataFrame:
@@ -117,7 +126,12 @@ class SnapshotTable:
         A caller that numbers its writes itself (a stream's batch id) passes
         ``number``; writing the same number again redoes that write in place.
         """
-        self._write(rows, "full", number)
+        path = self._write(rows, "full", number)
+        if self._keep is None or path in self._replaced:
+            return
+        self._replaced.append(path)
+        while len(self._replaced) > self._keep:
+            delete_folder(self.spark, self._replaced.pop(0))
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` without rewriting the existing ones."""

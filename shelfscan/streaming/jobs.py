@@ -39,6 +39,11 @@ STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+# Results of earlier micro-batches that a counting stream leaves for slow readers, with the
+# newest one.
+KEPT_COUNTS = 5
+
+
 def _prefer_rocksdb(spark: SparkSession) -> None:
     if not spark.conf.get(STATE_STORE_CONF, None):
         spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
@@ -89,7 +94,7 @@ def run_counts_stream(counts: DataFrame, target_root: str, checkpoint: str,
                       schema: T.StructType, available_now: bool = True) -> SnapshotTable:
     """Keep ``counts`` (a streaming aggregation) as a snapshot table at ``target_root``."""
     _prefer_rocksdb(counts.sparkSession)
-    target = SnapshotTable(counts.sparkSession, target_root, schema)
+    target = SnapshotTable(counts.sparkSession, target_root, schema, keep=KEPT_COUNTS)
     writer = (counts.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(_snapshot_each_batch(target)))
@@ -123,10 +128,11 @@ def land_parsed_pages(listing_pages: DataFrame, categories: DataFrame, target: s
     """
     _prefer_rocksdb(listing_pages.sparkSession)
     listed = select_categories(listing_pages.select("category", "capture_seq", "html"), categories)
-    parsed = (listed.dropDuplicates(["capture_seq"])
-              .select("category_ord", "category", "capture_seq",
-                      parse_listing_page(F.col("html")).alias("_page"))
-              .select("category_ord", "category", "capture_seq", "_page.cards", "_page.next_class"))
+    # Parsed before copies are dropped, so that no markup is shuffled.
+    parsed = (listed.select("category_ord", "category", "capture_seq",
+                            parse_listing_page(F.col("html")).alias("_page"))
+              .select("category_ord", "category", "capture_seq", "_page.cards", "_page.next_class")
+              .dropDuplicates(["capture_seq"]))
     writer = (parsed.writeStream.format("parquet").option("path", target)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     return _run(writer, available_now)

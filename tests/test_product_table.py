@@ -51,3 +51,13 @@ def test_failed_replace_leaves_previous_table(spark):
 def test_reading_a_missing_table_fails(spark):
     with pytest.raises(FileNotFoundError):
         ProductTable(spark, fresh_folder(spark, "absent")).read()
+
+
+def test_only_the_last_replacements_stay_on_request(spark):
+    root = fresh_folder(spark, "kept-snapshots")
+    ProductTable(spark, root).clear()  # another writer's snapshot is never removed
+    table = ProductTable(spark, root, keep=2)
+    for number in range(5):
+        table.replace(spark.createDataFrame([(number, "x", None, None)], table.schema))
+        assert table.read().first().id == number
+    assert len(table._entries()) == 3
