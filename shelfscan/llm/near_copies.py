@@ -40,6 +40,11 @@ SHINGLE_WORDS = 5
 # Documents of a region that one task compares at once. Larger regions take more tasks.
 BLOCK_DOCUMENTS = 256
 
+# Bytes of each hash that travel. Shingles only have to be told apart within two documents,
+# and within the first shingles of all documents, where a mix-up costs one comparison more.
+_SET_BYTES = 5
+_KEY_BYTES = 6
+
 # A document's profile counts its shingles in groups of about so many.
 _PROFILE_GROUP = 4
 
@@ -105,7 +110,7 @@ def profile(hashes: np.ndarray) -> np.ndarray:
     """How many of the hashes fall in each group. The number of groups is a power of two that
     grows with the set, so that a profile twice as long can be folded to this length."""
     groups = 1 << (max(len(hashes), 64) // _PROFILE_GROUP).bit_length()
-    return np.bincount((hashes & np.uint64(groups - 1)).astype(np.int64), minlength=groups).astype(np.uint16)
+    return np.bincount((hashes & np.uint64(groups - 1)).astype(np.int64), minlength=groups).astype(np.uint8)
 
 
 def _signed(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -131,7 +136,7 @@ def _signed(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
                 ranked = hashes | (last[(hashes >> np.uint64(63 - _COUNT_BITS)).astype(np.int64)] << np.uint64(63))
                 ranked = ranked[np.lexsort((ranked, row))]
                 window = np.where(sizes > 0, sizes // 5 + 1, 0)
-                keys = ranked[expand_ranges(at, window)].view(np.int64)
+                keys = (ranked[expand_ranges(at, window)] & np.uint64((1 << 8 * _KEY_BYTES) - 1)).view(np.int64)
                 profiles = [profile(hashes[start:start + size]).tobytes() for start, size in zip(at, sizes)]
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").slice(first_row, len(sizes)), pa.array(sizes, pa.int64()), *digests,
@@ -161,8 +166,10 @@ def _with_sets(documents: DataFrame, places: DataFrame) -> DataFrame:
         for batch in batches:
             for first, data, offsets in text_slices(batch.column("text")):
                 hashes, sizes = shingle_sets(data, offsets)
-                values = pa.Array.from_buffers(pa.binary(), len(sizes), [
-                    None, pa.py_buffer(np.append(0, np.cumsum(8 * sizes)).astype(np.int32)), pa.py_buffer(hashes)])
+                ends = np.append(0, np.cumsum(_SET_BYTES * sizes)).astype(np.int32)
+                packed = np.ascontiguousarray(hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_SET_BYTES])
+                values = pa.Array.from_buffers(
+                    pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(packed)])
                 places = batch.column("places").slice(first, len(sizes))
                 counts = np.diff(places.offsets.to_numpy())
                 flat = places.flatten()
@@ -281,7 +288,7 @@ def _worth_comparing(places: DataFrame, signed: DataFrame) -> DataFrame:
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _by_region(batches):
             component, probe = (table.column(name).to_numpy() for name in ("component", "probe"))
-            values = [np.frombuffer(value.as_buffer(), np.uint16) for value in table.column("profile")]
+            values = [np.frombuffer(value.as_buffer(), np.uint8) for value in table.column("profile")]
             kept = np.concatenate([possible_partners(values[start:end], component[start:end], probe[start:end])
                                    for start, end in _region_bounds(table)])
             yield from table.drop_columns(["profile"]).filter(pa.array(kept)).to_batches()
@@ -298,9 +305,12 @@ def _links(sets: DataFrame) -> DataFrame:
             values = table.column("shingles")
             found = []
             for start, end in _region_bounds(table):
-                sets_ = [np.frombuffer(v.as_buffer(), np.uint64) for v in values.slice(start, end - start)]
+                packed = [v.as_py() for v in values.slice(start, end - start)]
+                sizes = np.array([len(p) // _SET_BYTES for p in packed])
+                hashes = np.zeros((int(sizes.sum()), 8), np.uint8)
+                hashes[:, :_SET_BYTES] = np.frombuffer(b"".join(packed), np.uint8).reshape(-1, _SET_BYTES)
                 found += [(ids[start + a], ids[start + b]) for a, b in region_links(
-                    component[start:end], probe[start:end], np.array([len(s) for s in sets_]), np.concatenate(sets_))]
+                    component[start:end], probe[start:end], sizes, hashes.view("<u8").ravel())]
             a, b = np.array(found, np.int64).reshape(-1, 2).T
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
