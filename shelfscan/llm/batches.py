@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes handled at once; numpy steps use some ten arrays of eight bytes per text byte.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15

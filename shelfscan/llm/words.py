@@ -84,8 +84,8 @@ class WordEncoder:
     many different words there are.
     """
 
-    SLOT_BITS = 22
-    MAX_IDS = 1 << 23
+    SLOT_BITS = 21
+    MAX_IDS = 1 << 22
 
     def __init__(self, encode_word: Callable[[bytes], Sequence[int]], encode_text: Callable[[str], Sequence[int]]):
         self._encode_word, self._encode_text = encode_word, encode_text
