@@ -15,7 +15,7 @@ from shelfscan.operators import cards as card_ops
 from shelfscan.operators import loading, pages, reports
 from shelfscan.plans.refresh import QUARANTINE, STOP, plan_load
 from shelfscan.schemas import REJECT_COLUMNS, REJECTS
-from shelfscan.settings import fresh_folder
+from shelfscan.settings import fresh_folder, temporary_stages
 from shelfscan.sinks.product_table import ProductTable, SnapshotTable
 from shelfscan.sources import tables
 
@@ -47,12 +47,13 @@ def card_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _card_products(spark: SparkSession, tables_dir: str, on_error: str):
-    plan = plan_load(kept_cards(spark, tables_dir), on_error)
     out = fresh_folder(spark, "card-products")
     rejects = SnapshotTable(spark, f"{out}/rejects", REJECTS)
-    rejects.replace(plan.rejects)
     table = ProductTable(spark, f"{out}/products")
-    table.replace(loading.product_rows(plan.kept))
+    with temporary_stages(spark):
+        plan = plan_load(kept_cards(spark, tables_dir), on_error)
+        rejects.replace(plan.rejects)
+        table.replace(loading.product_rows(plan.kept))
     return table, rejects.read()
 
 

@@ -7,6 +7,8 @@ a fresh folder under the session's shared scratch folder and return what they wr
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from shelfscan.operators import loading, pages
 from shelfscan.operators.categories import select_categories
 from shelfscan.plans import refresh
 from shelfscan.schemas import CRAWL_KEY, REJECT_COLUMNS, REJECTS
-from shelfscan.settings import fresh_folder
+from shelfscan.settings import fresh_folder, temporary_stages
 from shelfscan.sinks.product_table import ProductTable, SnapshotTable
 from shelfscan.sources import tables
 
@@ -110,7 +112,9 @@ def run_refresh(spark: SparkSession, tables_dir: str) -> refresh.RefreshResult:
 
 
 def refresh_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_refresh(spark, tables_dir).table.read()
+    with temporary_stages(spark):
+        table = run_refresh(spark, tables_dir).table
+    return table.read()
 
 
 def _run_refresh_stop(spark: SparkSession, tables_dir: str) -> str:
@@ -119,12 +123,10 @@ def _run_refresh_stop(spark: SparkSession, tables_dir: str) -> str:
     The run reports the refused offer as its error after writing.
     """
     out = fresh_folder(spark, "refresh-stop")
-    try:
+    with temporary_stages(spark), suppress(loading.LoadStopped):
         refresh.refresh_products(
             spark, tables.listing_pages(spark, tables_dir), tables.categories(spark, tables_dir),
             f"{out}/products", f"{out}/rejects", refresh.STOP)
-    except loading.LoadStopped:
-        pass
     return out
 
 
@@ -141,7 +143,9 @@ def refresh_stop_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_refresh(spark, tables_dir).rejects.select(*REJECT_COLUMNS)
+    with temporary_stages(spark):
+        rejects = run_refresh(spark, tables_dir).rejects
+    return rejects.select(*REJECT_COLUMNS)
 
 
 def refresh_run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,7 +157,7 @@ def top_priced_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    new = run_refresh(spark, tables_dir).table.read()
+    new = refresh_products(spark, tables_dir)
     return refresh.product_changes(new, tables.stored_products(spark, tables_dir))
 
 

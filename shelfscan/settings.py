@@ -11,6 +11,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +57,26 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+_temporary_paths: ContextVar[list[str] | None] = ContextVar("temporary_paths", default=None)
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove every table that ``stage`` writes inside the block when the block ends.
+
+    For jobs whose results are committed elsewhere by then. A DataFrame that is used after
+    the block must not read a table staged in it.
+    """
+    paths: list[str] = []
+    token = _temporary_paths.set(paths)
+    try:
+        yield
+    finally:
+        _temporary_paths.reset(token)
+        for path in paths:
+            delete_folder(spark, path)
+
+
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once as Parquet in the scratch folder and read it back.
 
@@ -62,6 +85,8 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_folder(spark, label)
+    if (temporary := _temporary_paths.get()) is not None:
+        temporary.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

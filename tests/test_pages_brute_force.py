@@ -8,6 +8,7 @@ ids, counts) is recomputed here without Spark.
 from __future__ import annotations
 
 import decimal
+import os
 import re
 from collections import defaultdict
 
@@ -17,6 +18,7 @@ import pytest
 from conftest import rows_of, spark_rows
 from shelfscan.functions.markup import read_listing_page
 from shelfscan.plans import listing
+from shelfscan.settings import scratch_root
 
 TOKEN = re.compile(r"\$([\d\s,.]+)")
 NUMBER = re.compile(r"(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\Z")
@@ -77,11 +79,10 @@ class Crawl:
             for c in cards:
                 if c[6] in FATAL and c[0] not in fatal:
                     fatal[c[0]] = (c[2], c[3])
-            cards = [c for c in cards if c[0] not in fatal or (c[2], c[3]) < fatal[c[0]]]
-        products, rejects, seen = [], [], set()
+            cards = [c for c in cards if c[0] not in fatal or (c[2], c[3]) <= fatal[c[0]]]
+        products, rejects, seen = [], [(*c[:6], c[6]) for c in cards if c[6] != "ok"], set()
         for c in cards:
             if c[6] != "ok":
-                rejects.append((*c[:6], c[6]))
                 continue
             name = c[4]
             if len(name.rstrip(" ")) > 255:
@@ -92,9 +93,9 @@ class Crawl:
                 seen.add(name[:255])
                 products.append((len(products) + 1, name[:255], c[7], c[8], c[0]))
                 continue
+            rejects.append((*c[:6], reason))
             if stop:
                 break
-            rejects.append((*c[:6], reason))
         return products, rejects
 
 
@@ -118,6 +119,28 @@ def test_refresh_rejects(spark, crawl, odd):
     assert spark_rows(listing.refresh_rejects(spark, odd)) == rows_of(rejects)
 
 
+def test_refresh_stop_rejects(spark, crawl, odd):
+    _, rejects = crawl.load(stop=True)
+    assert spark_rows(listing.refresh_stop_rejects(spark, odd)) == rows_of(rejects)
+    ended_by = [r for r in rejects if r[6] in ("name_too_long", "duplicate_name")]
+    assert spark_rows(listing.refresh_stop_violation(spark, odd)) == rows_of(ended_by)
+
+
+def test_cards_per_page(spark, crawl, odd):
+    want = [(category, seq, len(cards)) for (category, seq), (cards, _) in crawl.parsed.items()]
+    assert spark_rows(listing.cards_per_page(spark, odd)) == rows_of(want)
+
+
+def test_committed_refresh_leaves_no_staged_tables(spark, odd):
+    def staged() -> set[str]:
+        root = scratch_root(spark).removeprefix("file:")
+        return {name for name in os.listdir(root) if not name.startswith("refresh-")}
+
+    before = staged()
+    listing.refresh_products(spark, odd).collect()
+    assert staged() == before
+
+
 def test_extract_offers_stop(spark, crawl, odd):
     fatal, offers = set(), []
     for c in crawl.cards:
@@ -126,6 +149,7 @@ def test_extract_offers_stop(spark, crawl, odd):
         elif c[6] == "ok" and c[0] not in fatal:
             offers.append((*c[:6], c[7], c[8]))
     assert spark_rows(listing.extract_offers_stop(spark, odd)) == rows_of(offers)
+    assert listing.extract_offer_count(spark, odd).first().offers == len(offers)
 
 
 def test_pagination_cutoff(spark, crawl, odd):
