@@ -12,14 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfscan.llm import exact_copies, language, near_copies, packing, quality
 from shelfscan.settings import stage
 
+# Rows that Spark hands to Python at once. Documents can be long, and with the default of
+# 10,000 the batches of two tasks alone take hundreds of MB.
+BATCH_ROWS = 1000
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
 
 def good_documents(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents of low quality."""
+    _bound_batches(spark)
     return quality.keep_good(documents, spark.read.parquet(f"{tables_dir}/labels.parquet"))
 
 
 def identified_documents(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in no clear language."""
+    _bound_batches(spark)
     return language.keep_identified(documents, language.language_samples(documents))
 
 
@@ -30,11 +40,13 @@ def different_documents(spark: SparkSession, documents: DataFrame, tables_dir: s
 
 def distinct_documents(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one of each group of near copies."""
+    _bound_batches(spark)
     return near_copies.drop_near_copies(documents)
 
 
 def packed_sequences(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Place the remaining documents in training sequences."""
+    _bound_batches(spark)
     return packing.pack(documents)
 
 
