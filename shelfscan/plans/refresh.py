@@ -28,7 +28,7 @@ from shelfscan.operators import cards as card_ops
 from shelfscan.operators import loading, pages
 from shelfscan.operators.categories import select_categories
 from shelfscan.schemas import CRAWL_KEY, REJECT_COLUMNS, REJECTS
-from shelfscan.settings import stage
+from shelfscan.settings import stage, temporary_stages
 from shelfscan.sinks.product_table import ProductTable, SnapshotTable
 
 QUARANTINE, STOP = "quarantine", "stop"
@@ -132,10 +132,11 @@ def append_products(spark: SparkSession, listing_pages: DataFrame, categories: D
     table.create_if_absent()
     current = table.read()
     start = current.select(F.coalesce(F.max("id"), F.lit(0)) + 1).scalar()
-    extraction = extract(listing_pages, categories)
-    plan = plan_load(extraction.cards, QUARANTINE, existing_names=current.select("name"), start=start)
-    SnapshotTable(spark, rejects_path, REJECTS).replace(plan.rejects)
-    table.append(loading.product_rows(plan.kept))
+    with temporary_stages(spark):
+        extraction = extract(listing_pages, categories)
+        plan = plan_load(extraction.cards, QUARANTINE, existing_names=current.select("name"), start=start)
+        SnapshotTable(spark, rejects_path, REJECTS).replace(plan.rejects)
+        table.append(loading.product_rows(plan.kept))
     return table
 
 

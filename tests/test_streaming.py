@@ -6,7 +6,7 @@ from conftest import spark_rows
 from shelfscan import schemas
 from shelfscan.operators import cards as card_ops
 from shelfscan.operators import reports
-from shelfscan.plans import feed_load
+from shelfscan.plans import feed_load, listing
 from shelfscan.settings import fresh_folder
 from shelfscan.sources import tables
 from shelfscan.streaming import jobs
@@ -56,3 +56,31 @@ def test_feed_stream_matches_batch_load(spark, odd):
     jobs.land_feed(stream, f"{work}/landed", f"{work}/ck")
     got = jobs.load_landed_feed(spark, f"{work}/landed", f"{work}/products").read()
     assert spark_rows(got) == spark_rows(feed_load.load_offer_feed(spark, odd))
+
+
+def stopped_and_resumed(spark, rows, schema, run) -> str:
+    """Let ``run(stream, work folder)`` see half of the files, then all; every row comes twice."""
+    work = fresh_folder(spark, "resumed-stream")
+    pieces = split_into_files(rows.unionByName(rows), f"{work}/staging", 4)
+    for arrived in (pieces[:2], pieces[2:]):
+        for path in arrived:
+            spark.read.parquet(path).coalesce(1).write.parquet(path.replace("staging", "landing"))
+        run(jobs.file_stream(spark, f"{work}/landing/*", schema, files_per_batch=1), work)
+    return work
+
+
+def test_offers_resume_without_lost_or_repeated_rows(spark, odd):
+    categories = tables.categories(spark, odd)
+    work = stopped_and_resumed(
+        spark, tables.listing_pages(spark, odd), schemas.LISTING_PAGES,
+        lambda stream, work: jobs.land_parsed_pages(stream, categories, f"{work}/landed", f"{work}/ck"))
+    assert spark_rows(jobs.offers_of_landed_pages(spark, f"{work}/landed")) == \
+        spark_rows(listing.extract_offers(spark, odd))
+
+
+def test_feed_resumes_without_lost_or_repeated_rows(spark, odd):
+    work = stopped_and_resumed(
+        spark, tables.offer_feed(spark, odd), schemas.OFFER_FEED,
+        lambda stream, work: jobs.land_feed(stream, f"{work}/landed", f"{work}/ck"))
+    assert spark_rows(jobs.load_landed_feed(spark, f"{work}/landed", f"{work}/products").read()) == \
+        spark_rows(feed_load.load_offer_feed(spark, odd))
