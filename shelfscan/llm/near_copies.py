@@ -54,7 +54,9 @@ _COUNT_BITS = 18
 # Ids sent to every task at most (8 MB); a larger set of ids is joined by a shuffle.
 _BROADCAST_IDS = 1_000_000
 
-_WORD_FACTORS = np.random.Generator(np.random.PCG64(11)).integers(1, 2**63, 2 * SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
+# Odd factors, one for each place of a word in a shingle and one for each missing word.
+_WORD_FACTORS = np.uint64(1) | np.random.Generator(np.random.PCG64(11)).integers(
+    1, 2**63, 2 * SHINGLE_WORDS, dtype=np.uint64)
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -186,6 +188,11 @@ def _with_sets(documents: DataFrame, places: DataFrame) -> DataFrame:
         spread, "pivot long, i int, j int, probe boolean, component long, id long, shingles binary")
 
 
+def _near_in_size(sizes: np.ndarray, size: int) -> np.ndarray:
+    """Whether sets of these sizes can have a similarity of 0.8 at all."""
+    return 5 * np.minimum(sizes, size) >= 4 * np.maximum(sizes, size)
+
+
 def region_links(component: np.ndarray, probe: np.ndarray, sizes: np.ndarray, hashes: np.ndarray) -> list[tuple[int, int]]:
     """Links that connect all documents of a region that are connected within it.
 
@@ -200,7 +207,7 @@ def region_links(component: np.ndarray, probe: np.ndarray, sizes: np.ndarray, ha
     distance = None
     links = []
     for p in np.flatnonzero(probe):
-        others = open_documents & (component != component[p]) & (5 * np.minimum(sizes, sizes[p]) >= 4 * np.maximum(sizes, sizes[p]))
+        others = open_documents & (component != component[p]) & _near_in_size(sizes, sizes[p])
         if distance is not None:
             others &= np.abs(distance - distance[p]) <= 0.2 + 1e-9
         open_documents[p] = False
@@ -271,7 +278,7 @@ def possible_partners(profiles: list[np.ndarray], component: np.ndarray, probe:
         for p, row in enumerate(rows):
             if not probe[row]:
                 continue
-            others = (component[rows] != component[row]) & (5 * np.minimum(sizes, sizes[p]) >= 4 * np.maximum(sizes, sizes[p]))
+            others = (component[rows] != component[row]) & _near_in_size(sizes, sizes[p])
             others = np.flatnonzero(others if own[p] else others & own)
             if len(others):
                 shared = np.minimum(folded[others], folded[p]).sum(axis=1)
@@ -350,7 +357,8 @@ def _outside_places(regions: DataFrame, components: DataFrame, tables: StagedTab
     labelled = tables.stage(labelled.join(heads, "pivot"), "large-regions")
     sizes = (labelled.groupBy("pivot")
              .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("component") != F.col("main")).alias("outside"))
-             .filter("outside > 0").select("pivot", _blocks("n").alias("all_blocks"), _blocks("outside").alias("outside_blocks")))
+             .filter("outside > 0")
+             .select("pivot", _blocks("n").alias("all_blocks"), _blocks("outside").alias("outside_blocks")))
     placed = labelled.join(sizes, "pivot")
     outside = placed.filter("component != main").select(
         "pivot", _dealt("id", "outside_blocks").alias("i"), _every("all_blocks").alias("j"), "id",
@@ -388,6 +396,7 @@ def near_copies(documents: DataFrame) -> DataFrame:
     named = signed.filter("digest IS NOT NULL").groupBy("digest", "digest2").agg(F.min("doc_id").alias("id"))
     groups = tables.stage(named.join(components, "id", "left").select(
         "digest", "digest2", F.coalesce("component_id", "id").alias("component_id")), "set-components")
+    tables.free(regions, places, links, outside)
     return (signed.select("doc_id", "n_shingles", "digest", "digest2").join(groups, ["digest", "digest2"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 

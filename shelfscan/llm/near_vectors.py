@@ -232,6 +232,7 @@ def near_vectors(embeddings: DataFrame, cosine: float = LINK_COSINE) -> DataFram
         different.select("id", "copies", "digest").join(counts, "id", "left").join(components, "id", "left")
         .select("digest", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                 F.coalesce("component_id", "id").alias("component_id")), "vector-groups")
+    tables.free(different, built, found)
     component = F.coalesce("component_id", "vec_id")
     return rows.select("vec_id", "digest").join(groups, "digest", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),

@@ -90,15 +90,17 @@ class Shard:
         source = system.open_input_file(name)
         end = source.size()
 
-        def before(dtype: str, count: int, bytes_: int | None = None) -> np.ndarray:
+        def before(dtype: str, count: int) -> np.ndarray:
+            """The last ``count`` values that have not been read yet."""
             nonlocal end
-            end -= bytes_ if bytes_ is not None else count * np.dtype(dtype).itemsize
-            return np.frombuffer(source.read_at(bytes_ if bytes_ is not None else count * np.dtype(dtype).itemsize, end), dtype)
+            size = count * np.dtype(dtype).itemsize
+            end -= size
+            return np.frombuffer(source.read_at(size, end), dtype)
 
         width, rows, unnamed, slots, levels = map(int, before("<i8", _FOOTER))
         sizes = before("<i8", levels)
         n_bits = int(sizes.sum())
-        bits = np.unpackbits(before("u1", 0, (n_bits + 7) // 8), count=n_bits)
+        bits = np.unpackbits(before("u1", (n_bits + 7) // 8), count=n_bits)
         slot_table = before("<u4", 2 * slots).reshape(-1, 2)
         doc_ids = before("<i8", rows)
         starts = before("<i8", rows + 1)
