@@ -8,9 +8,7 @@ in a fresh folder under the session's shared scratch folder and return what they
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfscan.functions import prices
 from shelfscan.operators import cards as card_ops
 from shelfscan.operators import loading, pages, reports
 from shelfscan.plans.refresh import QUARANTINE, STOP, plan_load

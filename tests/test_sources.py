@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import urllib.parse
 from datetime import datetime
 
@@ -10,7 +9,6 @@ import pytest
 
 from shelfscan.operators import pages
 from shelfscan.schemas import LISTING_PAGES
-from shelfscan.settings import fresh_folder
 from shelfscan.sources import tables
 from shelfscan.sources.capture_folder import read_capture_folder
 from shelfscan.streaming.jobs import file_stream
