@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Callable, Iterator
 
+from pyarrow import RecordBatch
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from shelfscan.llm.words import WordEncoder, with_ids
+from shelfscan.llm.words import WordEncoder, encode_batches, with_ids
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 
@@ -60,6 +62,12 @@ def _encoder(definition: str) -> WordEncoder:
     return _encoders[key]
 
 
+def batch_tokenizer(tokenizer_path: str | None = None) -> Callable[[Iterator[RecordBatch]], Iterator[RecordBatch]]:
+    """``tokenized`` for the Arrow batches of a task, so that the task can go on with the ids."""
+    definition = read_definition(tokenizer_path)
+    return lambda batches: encode_batches(batches, _encoder(definition))
+
+
 def tokenized(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """``documents`` with ``ids`` in place of ``text``, for a byte-level BPE tokenizer file.
 

@@ -21,8 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfscan.llm.library_tokens import tokenized
-from shelfscan.settings import StagedTables
+from shelfscan.llm.library_tokens import batch_tokenizer
+from shelfscan.settings import StagedTables, ship_package
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
@@ -98,12 +98,14 @@ def plan_sequences(counts: np.ndarray, capacity: int) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=PLAN_COLUMNS)
 
 
-def _cut(documents: DataFrame, capacity: int, end_id: int) -> DataFrame:
+def _cut(documents: DataFrame, tokenizer_path: str | None, capacity: int, end_id: int) -> DataFrame:
     """A row a piece, numbered among the pieces of the same length in the same task."""
+    ship_package(documents.sparkSession)
+    tokenize = batch_tokenizer(tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
         task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
-        for batch in batches:
+        for batch in tokenize(batches):
             rows = []
             for doc_id, value in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
                 ids = np.append(np.frombuffer(value.as_buffer(), "<u4"), np.uint32(end_id)).astype("<u4")
@@ -133,8 +135,8 @@ def pack(documents: DataFrame, tokenizer_path: str | None = None, capacity: int
     Rows that repeat a doc_id, or have none, are packed like any others.
     """
     tables = StagedTables(documents.sparkSession)
-    ids = tokenized(documents.select(F.col("doc_id").cast("long"), "text"), tokenizer_path)
-    pieces = tables.stage(_cut(ids, capacity, end_id), "pieces")
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    pieces = tables.stage(_cut(texts, tokenizer_path, capacity, end_id), "pieces")
     # At most one row a task and length.
     per_task = pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("pieces"))
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)

@@ -157,6 +157,16 @@ def id_bytes(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
                                  [None, pa.py_buffer(offsets), pa.py_buffer(ids.astype("<u4"))])
 
 
+def encode_batches(batches: Iterator[pa.RecordBatch], encoder: WordEncoder) -> Iterator[pa.RecordBatch]:
+    """The batches with ``ids`` in place of ``text``, in smaller batches."""
+    for batch in batches:
+        names = [name for name in batch.schema.names if name != "text"]
+        for first, data, offsets in text_slices(batch.column("text")):
+            ids = id_bytes(*encoder.encode(data, offsets))
+            rest = batch.select(names).slice(first, len(ids))
+            yield pa.RecordBatch.from_arrays([*rest.columns, ids], [*names, "ids"])
+
+
 def with_ids(documents: DataFrame, make_encoder: Callable[[], WordEncoder]) -> DataFrame:
     """Replace ``text`` by ``ids``: little-endian unsigned 32-bit token ids, as binary.
 
@@ -164,14 +174,4 @@ def with_ids(documents: DataFrame, make_encoder: Callable[[], WordEncoder]) -> D
     """
     ship_package(documents.sparkSession)
     kept = [field for field in documents.schema.fields if field.name != "text"]
-    names = [field.name for field in kept]
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = make_encoder()
-        for batch in batches:
-            for first, data, offsets in text_slices(batch.column("text")):
-                ids = id_bytes(*encoder.encode(data, offsets))
-                rest = batch.select(names).slice(first, len(ids))
-                yield pa.RecordBatch.from_arrays([*rest.columns, ids], [*names, "ids"])
-
-    return documents.mapInArrow(encode, T.StructType([*kept, T.StructField("ids", T.BinaryType())]))
+    return documents.mapInArrow(lambda batches: encode_batches(batches, make_encoder()), T.StructType([*kept, T.StructField("ids", T.BinaryType())]))
