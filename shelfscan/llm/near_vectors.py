@@ -3,9 +3,11 @@
 Equal vectors are one row throughout. The rows are dealt into shards, and each shard gets a
 navigable small-world graph, stored as a file in the shared folder. A shard audits itself:
 for a sample of its vectors it searches a vector at the threshold's distance in a random
-direction, and doubles the beam until enough of them lead back. Every vector then searches
-every shard; a beam that is full of links is doubled for that vector. Cosines are verified in
-double precision before two vectors link.
+direction, and doubles the beam until enough of them lead back. Where vectors are so dense that
+a beam holds nothing but links, they are gathered in balls and leave the graph, so that they
+cannot hide others. Every vector then searches every shard: the graph, with a beam that is
+doubled while it is full of links, and all members of each ball near enough to hold a link.
+Cosines are verified in double precision before two vectors link.
 """
 
 from __future__ import annotations
@@ -66,65 +68,103 @@ def _audited_beam(index: GraphIndex, cosine: float) -> int:
     return beam
 
 
-def reached_groups(index: GraphIndex, exact: np.ndarray, group: np.ndarray, queries: np.ndarray, beam: int,
-                   cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, group) for all groups of stored vectors that a query was found to link with.
+def _balls(exact: np.ndarray, crowded: np.ndarray, cosine: float) -> np.ndarray:
+    """For each vector a crowded one that it links with, its ball's centre; -1 outside all balls.
 
-    A beam that is full of links from several groups may hide more of them, so it is doubled.
+    Every crowded vector is in a ball. Few centres are tried at first, as large balls hold many.
+    """
+    ball = np.full(len(exact), -1)
+    waiting, size = np.flatnonzero(crowded), 1
+    while len(waiting):
+        centres, waiting = waiting[:size], waiting[size:]
+        free = np.flatnonzero(ball < 0)
+        for part in range(0, len(free), 16_384):
+            some = free[part:part + 16_384]
+            near = exact[some] @ exact[centres].T >= cosine
+            linked = near.any(axis=1)
+            ball[some[linked]] = centres[near.argmax(axis=1)[linked]]
+        waiting, size = waiting[ball[waiting] < 0], min(2 * size, 256)
+    return ball
+
+
+def divide(index: GraphIndex, exact: np.ndarray, beam: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """The group and the part of each vector of a shard.
+
+    A group is the smallest number that a vector reaches by links found in the shard. Parts are
+    what searches compare: balls of vectors around one with a beam full of links (numbered
+    from the number of vectors on, by their centres), and what the balls leave of each group.
     """
-    pairs, rest = [np.zeros((0, 2), np.int64)], np.arange(len(queries))
-    single = queries.astype(np.float32)
-    while len(rest):
-        ids, scores = index.search(single[rest], beam)
-        near = (scores >= cosine - _ROUNDING) & (ids >= 0)
-        groups = group[ids]
-        several = (groups != groups[:, :1]).any(axis=1)
-        full = near.all(axis=1) & several & (ids.shape[1] < len(exact))
-        row, column = np.nonzero(near & ~full[:, None])
-        a, b = rest[row], ids[row, column]
-        for part in range(0, len(a), 100_000):
-            q, v = a[part:part + 100_000], b[part:part + 100_000]
-            sure = (queries[q] * exact[v]).sum(axis=1) >= cosine
-            pairs.append(np.unique(np.stack([q[sure], group[v[sure]]], axis=1), axis=0))
-        rest, beam = rest[full], beam * 2
-    found = np.unique(np.concatenate(pairs), axis=0)
-    return found[:, 0], found[:, 1]
-
-
-def _groups_within(index: GraphIndex, exact: np.ndarray, beam: int, cosine: float) -> np.ndarray:
-    """The smallest number that each vector reaches by links that a search of the shard finds."""
     group = np.arange(len(exact))
     ids, scores = index.search(index.vectors, beam)
-    row, column = np.nonzero((scores >= cosine - _ROUNDING) & (ids >= 0))
+    near = (scores >= cosine - _ROUNDING) & (ids >= 0)
+    ball = _balls(exact, near.all(axis=1), cosine)
+    row, column = np.nonzero(near)
     a, b = row, ids[row, column]
     sure = np.concatenate([(exact[a[part:part + 100_000]] * exact[b[part:part + 100_000]]).sum(axis=1) >= cosine
                            for part in range(0, len(a), 100_000)])
-    a, b = a[sure], b[sure]
+    inside = np.flatnonzero(ball >= 0)
+    a, b = np.concatenate([a[sure], inside]), np.concatenate([b[sure], ball[inside]])
     while True:
         least = group.copy()
         np.minimum.at(least, a, group[b])
         np.minimum.at(least, b, group[a])
         least = least[least]
         if (least == group).all():
-            return group
+            return group, np.where(ball >= 0, ball + len(exact), group)
         group = least
 
 
-def count_links(exact: np.ndarray, copies: np.ndarray, group: np.ndarray, queries: np.ndarray, q: np.ndarray,
-                g: np.ndarray, cosine: float) -> np.ndarray:
-    """How many rows each query links with in the groups it reached; every member is compared."""
-    counts = np.zeros(len(queries), np.int64)
-    members = np.argsort(group, kind="stable")
-    starts, ends = (np.searchsorted(group[members], g, side=side) for side in ("left", "right"))
-    alone = ends - starts == 1
-    np.add.at(counts, q[alone], copies[members[starts[alone]]])
-    order = np.flatnonzero(~alone)[np.argsort(g[~alone], kind="stable")]
-    for part in np.split(order, np.flatnonzero(np.diff(g[order])) + 1):
-        for some in range(0, len(part), 256):
-            who = part[some:some + 256]
-            for first in range(starts[who[0]], ends[who[0]], 4096) if len(who) else ():
+def reached_parts(index: GraphIndex, exact: np.ndarray, part_of: np.ndarray, queries: np.ndarray, beam: int,
+                  cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query, part) for all parts of a shard that a query may link with.
+
+    ``index`` holds the vectors outside balls. A beam that is full of links may hide more of
+    them, so it is doubled. A ball is left out only if its centre is more than twice the link
+    angle away, since then no vector in it can link.
+    """
+    pairs, rest = [np.zeros((0, 2), np.int64)], np.arange(len(queries))
+    single = queries.astype(np.float32)
+    outside = np.flatnonzero(part_of < len(exact))
+    while len(rest) and len(outside):
+        ids, scores = index.search(single[rest], beam)
+        near = (scores >= cosine - _ROUNDING) & (ids >= 0)
+        full = near.all(axis=1) & (ids.shape[1] < len(outside))
+        row, column = np.nonzero(near & ~full[:, None])
+        a, b = rest[row], outside[ids[row, column]]
+        for first in range(0, len(a), 100_000):
+            q, v = a[first:first + 100_000], b[first:first + 100_000]
+            sure = (queries[q] * exact[v]).sum(axis=1) >= cosine
+            pairs.append(np.unique(np.stack([q[sure], part_of[v[sure]]], axis=1), axis=0))
+        rest, beam = rest[full], beam * 2
+    balls = np.unique(part_of[part_of >= len(exact)])
+    centres = exact[balls - len(exact)].astype(np.float32)
+    step = max(1, 4_000_000 // max(1, len(balls)))
+    for first in range(0, len(queries) if len(balls) else 0, step):
+        q, ball = np.nonzero(single[first:first + step] @ centres.T >= 2 * cosine ** 2 - 1 - _ROUNDING)
+        pairs.append(np.stack([q + first, balls[ball]], axis=1))
+    found = np.unique(np.concatenate(pairs), axis=0)
+    return found[:, 0], found[:, 1]
+
+
+def count_links(exact: np.ndarray, copies: np.ndarray, part_of: np.ndarray, queries: np.ndarray, q: np.ndarray,
+                p: np.ndarray, cosine: float) -> np.ndarray:
+    """How many rows each query ``q`` links with in the part ``p``; every member is compared."""
+    counts = np.zeros(len(q), np.int64)
+    members = np.argsort(part_of, kind="stable")
+    starts, ends = (np.searchsorted(part_of[members], p, side=side) for side in ("left", "right"))
+    alone = np.flatnonzero(ends - starts == 1)
+    for first in range(0, len(alone), 100_000):
+        some = alone[first:first + 100_000]
+        member = members[starts[some]]
+        counts[some] = ((queries[q[some]] * exact[member]).sum(axis=1) >= cosine) * copies[member]
+    order = np.flatnonzero(ends - starts > 1)
+    order = order[np.argsort(p[order], kind="stable")]
+    for pairs in np.split(order, np.flatnonzero(np.diff(p[order])) + 1):
+        for some in range(0, len(pairs), 256):
+            who = pairs[some:some + 256]
+            for first in range(starts[who[0]], ends[who[0]], 4096):
                 inside = members[first:min(first + 4096, ends[who[0]])]
-                counts[q[who]] += (queries[q[who]] @ exact[inside].T >= cosine) @ copies[inside]
+                counts[who] += (queries[q[who]] @ exact[inside].T >= cosine) @ copies[inside]
     return counts
 
 
@@ -146,14 +186,19 @@ def _build_shards(vectors: DataFrame, shards: int, folder: str, cosine: float) -
         ids, copies = ids[order], copies[order]
         index = GraphIndex(exact.astype(np.float32))
         beam = _audited_beam(index, cosine)
-        group = _groups_within(index, exact, beam, cosine)
+        group, part_of = divide(index, exact, beam, cosine)
+        outside = part_of < len(exact)
+        if not outside.all():
+            index = GraphIndex(exact[outside].astype(np.float32))
+            beam = _audited_beam(index, cosine)
         task = TaskContext.get()
         path = f"{folder}/graph-{task.partitionId():06d}-{task.taskAttemptId()}.npz"
         system, name = open_path(path)
         system.create_dir(name.rsplit("/", 1)[0])
         with system.open_output_stream(name) as out:
             content = io.BytesIO()
-            np.savez(content, ids=ids, copies=copies, exact=exact, group=group, beam=beam, **index.arrays())
+            np.savez(content, ids=ids, copies=copies, exact=exact, group=group, part_of=part_of, beam=beam,
+                     **index.arrays())
             out.write(content.getbuffer())
         yield pa.RecordBatch.from_arrays([pa.array([path])], ["path"])
 
@@ -174,15 +219,21 @@ def _search_shards(vectors: DataFrame, paths: list[str], cosine: float) -> DataF
             system, name = open_path(path)
             with system.open_input_file(name) as source:
                 stored = dict(np.load(io.BytesIO(source.readall())))
-            index = GraphIndex.restore(stored["exact"].astype(np.float32), stored)
-            group, copies = stored["group"], stored["copies"]
-            q, g = reached_groups(index, stored["exact"], group, queries, int(stored["beam"]), cosine)
-            counts = count_links(stored["exact"], copies, group, queries, q, g, cosine)
+            exact, group, part_of, copies = (stored[name] for name in ("exact", "group", "part_of", "copies"))
+            index = GraphIndex.restore(exact[part_of < len(exact)].astype(np.float32), stored)
+            q, p = reached_parts(index, exact, part_of, queries, int(stored["beam"]), cosine)
+            linked = count_links(exact, copies, part_of, queries, q, p, cosine)
+            q, p, linked = q[linked > 0], p[linked > 0], linked[linked > 0]
+            counts = np.zeros(len(ids), np.int64)
+            np.add.at(counts, q, linked)
             # A vector that is stored in this shard has found itself.
             places = np.argsort(stored["ids"])
             at = places[np.minimum(np.searchsorted(stored["ids"], ids, sorter=places), len(places) - 1)]
-            own = (stored["ids"][at] == ids) & np.isin(np.arange(len(ids)) * len(group) + group[at], q * len(group) + g)
+            parts = 2 * len(exact)
+            own = (stored["ids"][at] == ids) & np.isin(np.arange(len(ids)) * parts + part_of[at], q * parts + p)
             counts[own] -= copies[at[own]]
+            # The number of a ball's centre, or of a group, is that of a vector in the group.
+            q, g = np.divmod(np.unique(q * len(exact) + group[p % len(exact)]), len(exact))
             ends = np.searchsorted(q, np.arange(len(ids) + 1))
             groups = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(stored["ids"][g], pa.int64()))
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts), groups], ["id", "n", "groups"])

@@ -31,6 +31,17 @@ def test_links_agree_with_brute_force(spark):
     assert (got["component_id"].to_numpy() == component).mean() > 0.99
 
 
+def test_dense_groups_do_not_hide_each_other(spark):
+    chance = np.random.default_rng(7)
+    centres = np.zeros((2, 32))
+    centres[:, 0], centres[1, 1] = (1, 0.93), np.sqrt(1 - 0.93 ** 2)
+    vectors = np.repeat(centres, 400, axis=0) + 0.003 * chance.normal(size=(800, 32))
+    frame = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = near_vectors.near_vectors(frame).toPandas()
+    assert (got["n_links"] == 799).all()
+    assert (got["component_id"] == 0).all()
+
+
 def test_odd_vectors_link_with_nothing(spark):
     rows = [(1, [1.0, 0.0]), (2, [3.0, 0.0]), (3, None), (4, [0.0, 0.0]), (5, [float("nan"), 1.0]), (6, [None, 1.0]),
             (7, []), (8, [1.0]), (None, [1.0, 0.0]), (9, [1e200, 0.0]), (10, [-0.0, 1.0]), (11, [0.0, 1.0])]
