@@ -2,7 +2,8 @@
 
 The vectors come in random order. Each layer is a graph over a prefix of them, sixteen times
 as long as the one above; the smallest layer is searched in full. A search enters a layer at
-the best places of the layer above and follows links for many queries at once.
+the best places of the layer above and follows links for many queries at once. An index
+without links compares every vector.
 """
 
 from __future__ import annotations
@@ -48,16 +49,20 @@ class GraphIndex:
             self._insert(new, np.concatenate([ids, near], axis=1), np.concatenate([scores, near_scores], axis=1))
             known = int(new[-1]) + 1
 
+    def without_links(self) -> GraphIndex:
+        """An exact index over the same vectors."""
+        return self.restore(self.vectors, {})
+
     def arrays(self) -> dict[str, np.ndarray]:
         """The links of every layer, by name."""
         return {} if self.upper is None else {f"links_{len(self.vectors)}": self.links} | self.upper.arrays()
 
     @classmethod
     def restore(cls, vectors: np.ndarray, arrays: dict[str, np.ndarray]) -> GraphIndex:
-        """The index over ``vectors`` with the links that ``arrays`` gave."""
+        """The index over ``vectors`` with the links that ``arrays`` gave, if any."""
         index = cls.__new__(cls)
         index.vectors, index.upper = vectors, None
-        if len(vectors) > _FULL_SEARCH:
+        if f"links_{len(vectors)}" in arrays:
             index.links = arrays[f"links_{len(vectors)}"]
             index.upper = cls.restore(vectors[:len(vectors) // _LAYER_FACTOR], arrays)
         return index
@@ -87,15 +92,18 @@ class GraphIndex:
         """The ``beam`` nearest vectors that were found for each query, best first: numbers
         (-1 where there are fewer) and cosines."""
         beam = min(beam, len(self.vectors))
-        if self.upper is None:
-            scores = queries @ self.vectors.T
-            return _best(np.broadcast_to(np.arange(len(self.vectors), dtype=np.int32), scores.shape), scores, beam)
-        step = max(1, min(1024, _SEEN_BYTES // len(self.vectors)))
-        found = [self._follow(queries[part:part + step], beam) for part in range(0, len(queries), step)]
+        # Comparing all vectors takes a cosine and a number for each, not only a mark.
+        search, size = (self._compare, 16) if self.upper is None else (self._follow, 1)
+        step = max(1, min(1024, _SEEN_BYTES // (size * max(1, len(self.vectors)))))
+        found = [search(queries[part:part + step], beam) for part in range(0, len(queries), step)]
         if not found:
             return np.zeros((0, beam), np.int32), np.zeros((0, beam), np.float32)
         return np.concatenate([ids for ids, _ in found]), np.concatenate([scores for _, scores in found])
 
+    def _compare(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+        scores = queries @ self.vectors.T
+        return _best(np.broadcast_to(np.arange(len(self.vectors), dtype=np.int32), scores.shape), scores, beam)
+
     def _follow(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         row = np.arange(len(queries))[:, None]
         seen = np.zeros((len(queries), len(self.vectors) + 1), bool)  # the last column is for no link

@@ -3,7 +3,8 @@
 Equal vectors are one row throughout. The rows are dealt into shards, and each shard gets a
 navigable small-world graph, stored as a file in the shared folder. A shard audits itself:
 for a sample of its vectors it searches a vector at the threshold's distance in a random
-direction, and doubles the beam until enough of them lead back. Where vectors are so dense that
+direction, and doubles the beam until enough of them lead back; if not even the widest beam
+finds them, the shard is searched without a graph. Where vectors are so dense that
 a beam holds nothing but links, they are gathered in balls and leave the graph, so that they
 cannot hide others. Every vector then searches every shard: the graph, with a beam that is
 doubled while it is full of links, and all members of each ball near enough to hold a link.
@@ -47,8 +48,9 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _audited_beam(index: GraphIndex, cosine: float) -> int:
-    """The first beam with which enough stored vectors are found from the link distance."""
+def audited(index: GraphIndex, cosine: float) -> tuple[GraphIndex, int]:
+    """The index, and the first beam with which enough stored vectors are found from the link
+    distance. If none finds enough, an exact index takes the place of the graph."""
     random = np.random.default_rng(len(index.vectors))
     chosen = random.permutation(len(index.vectors))[:AUDIT_VECTORS]
     vectors = index.vectors[chosen]
@@ -58,14 +60,16 @@ def _audited_beam(index: GraphIndex, cosine: float) -> int:
     queries = (cosine * vectors + np.sqrt(1 - cosine ** 2) * away).astype(np.float32)
     wanted = (queries * vectors).sum(axis=1, keepdims=True)
     beam = FIRST_BEAM
-    while beam < min(_AUDIT_BEAM_LIMIT, len(index.vectors)):
+    while index.upper is not None:
+        if beam > _AUDIT_BEAM_LIMIT:
+            return index.without_links(), FIRST_BEAM
         ids, scores = index.search(queries, beam)
         # A beam full of nearer vectors is no miss: the search widens it.
         found = (ids == chosen[:, None]).any(axis=1) | (scores[:, -1:] >= wanted)[:, 0]
         if found.mean() >= AUDIT_RECALL:
             break
         beam *= 2
-    return beam
+    return index, beam
 
 
 def _balls(exact: np.ndarray, crowded: np.ndarray, cosine: float) -> np.ndarray:
@@ -184,13 +188,11 @@ def _build_shards(vectors: DataFrame, shards: int, folder: str, cosine: float) -
         order = np.random.default_rng(len(ids)).permutation(len(ids))
         exact = _unit(_matrix(kept))[order]
         ids, copies = ids[order], copies[order]
-        index = GraphIndex(exact.astype(np.float32))
-        beam = _audited_beam(index, cosine)
+        index, beam = audited(GraphIndex(exact.astype(np.float32)), cosine)
         group, part_of = divide(index, exact, beam, cosine)
         outside = part_of < len(exact)
         if not outside.all():
-            index = GraphIndex(exact[outside].astype(np.float32))
-            beam = _audited_beam(index, cosine)
+            index, beam = audited(GraphIndex(exact[outside].astype(np.float32)), cosine)
         task = TaskContext.get()
         path = f"{folder}/graph-{task.partitionId():06d}-{task.taskAttemptId()}.npz"
         system, name = open_path(path)

@@ -60,6 +60,16 @@ def test_graph_finds_nearest_vectors():
     assert (ids[:, 0] == np.arange(200)).mean() > 0.98
 
 
+def test_unconnected_graph_gives_way_to_exact_search():
+    vectors = np.random.default_rng(3).normal(size=(3000, 16)).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    index = GraphIndex(vectors)
+    index.links[:] = -1
+    index, beam = near_vectors.audited(index, near_vectors.LINK_COSINE)
+    ids, _ = GraphIndex.restore(vectors, index.arrays()).search(vectors, beam)
+    assert (ids[:, 0] == np.arange(3000)).all()
+
+
 def test_perfect_hash_has_no_gaps():
     keys = np.random.default_rng(2).permutation(10**6)[:5000].astype(np.uint64)
     assert sorted(PerfectHash.build(keys).slots(keys)) == list(range(5000))
