@@ -1,13 +1,16 @@
 """Licences of files: from their own notices, else from the nearest directory that has one.
 
 Every line that speaks of a licence, and every licence file as a whole, is compared with the
-notices of known licences by the cosine of sparse TF-IDF vectors. Files without a notice of
+notices of known licences by the cosine of sparse TF-IDF vectors; licence files are compared
+with the full texts of common licences too. Files without a notice of
 their own inherit the licence of the licence file in the nearest directory above them.
 Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +19,9 @@ from shelfscan.settings import StagedTables
 # Lines with a lower cosine to every notice count as ordinary text.
 LEAST_COSINE = 0.6
 
+# A reservation of rights names no licence, so any licence that a file has or inherits counts first.
+RESERVED = "LicenseRef-proprietary"
+
 # Common notices of well-known licences, by SPDX identifier.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -35,13 +41,23 @@ NOTICES = [
     ("MIT", "Released under the MIT License"),
     ("MIT", "SPDX-License-Identifier: MIT"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("LicenseRef-proprietary", "All rights reserved"),
+    (RESERVED, "All rights reserved"),
 ]
 
 _MENTION = r"(?i)licen[cs]|creative commons|\bcc0?[ -]|public domain|all rights reserved"
 _LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice|unlicense)[^/]*$"
 
 
+def license_texts() -> list[tuple[str, str]]:
+    """Full texts of common licences, by SPDX identifier."""
+    texts = {file.name.removesuffix(".txt"): file.read_text("utf-8")
+             for file in resources.files("shelfscan.llm").joinpath("license_texts").iterdir()}
+    # The AGPL differs from the GPL by its name, a part of the preamble and one section.
+    texts["AGPL-3.0-only"] = (texts["GPL-3.0-only"].replace("GNU General", "GNU Affero General")
+                              .replace("GNU GENERAL", "GNU AFFERO GENERAL"))
+    return sorted(texts.items())
+
+
 def _terms(text: str) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda term: term != "")
 
@@ -96,7 +112,9 @@ def scan_licenses(files: DataFrame, least_cosine: float = LEAST_COSINE) -> DataF
     """path, license, cosine and licensed_by for every file.
 
     ``files`` needs ``path`` (parts separated by ``/``) and ``text``; other columns are ignored.
-    A file's own notice counts first: the nearest one, equally near ones by name. Then the
+    A file's own notice counts first: in a licence file the full text of a licence, else the
+    nearest notice, equally near ones by name. "All rights reserved" counts only where a file
+    has no other notice and inherits none. Then the
     nearest directory from its own upwards with a licence file counts. ``licensed_by`` is the
     path of the file that holds the notice. All three are null where there is no notice. Null
     texts have none of their own. A file without a path gets no licence. Repeated paths are one file
@@ -106,14 +124,21 @@ def scan_licenses(files: DataFrame, least_cosine: float = LEAST_COSINE) -> DataF
     tables = StagedTables(spark)
     notices = tables.stage(_notices_of(files.select("path", "text").filter("text IS NOT NULL")), "notices")
     templates = spark.createDataFrame(NOTICES, "license string, notice string")
-    matched = tables.stage(match_notices(notices, templates, least_cosine), "matched-notices")
-    rank = F.struct("cosine", "license")
+    texts = spark.createDataFrame(license_texts(), "license string, notice string")
+    # The known texts count as notices too, so that common words weigh little among few files.
+    of_files = notices.filter("whole").select("notice").union(texts.select("notice"))
+    matched = tables.stage(
+        match_notices(notices, templates, least_cosine).withColumn("full", F.lit(False))
+        .union(match_notices(of_files, texts, least_cosine).withColumn("full", F.lit(True))), "matched-notices")
+    named = F.col("license") != RESERVED
+    rank = F.struct(named, "full", "cosine", "license")
     own = tables.stage(
-        notices.join(matched, "notice").groupBy("path", "whole")
+        notices.join(matched, "notice").filter("whole OR NOT full").groupBy("path", "whole")
         .agg(F.max_by(F.struct("license", "cosine"), rank).alias("own")), "own-licenses")
 
     licensed = (own.filter("whole AND path IS NOT NULL").groupBy(_directory("path").alias("above"))
-                .agg(F.max_by(F.struct("own.license", "own.cosine", "path"), F.struct("own.cosine", "own.license", "path"))
+                .agg(F.max_by(F.struct("own.license", "own.cosine", "path"), F.struct(
+                    F.col("own.license") != RESERVED, "own.cosine", "own.license", "path"))
                      .alias("inherited")))
     parts = F.split("directory", "/")
     directories = files.select(_directory("path").alias("directory")).distinct().filter("directory IS NOT NULL")
@@ -124,6 +149,7 @@ def scan_licenses(files: DataFrame, least_cosine: float = LEAST_COSINE) -> DataF
         .agg(F.max_by("inherited", F.length("above")).alias("inherited")), "directory-licenses")
     return (files.select("path", _directory("path").alias("directory"))
             .join(own.select("path", "own"), "path", "left").join(nearest, "directory", "left")
+            .withColumn("own", F.when((F.col("own.license") != RESERVED) | F.col("inherited").isNull(), F.col("own")))
             .select("path", F.coalesce("own.license", "inherited.license").alias("license"),
                     F.coalesce("own.cosine", "inherited.cosine").alias("cosine"),
                     F.when(F.col("own").isNotNull(), F.col("path")).otherwise(F.col("inherited.path")).alias("licensed_by")))

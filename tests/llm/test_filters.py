@@ -73,6 +73,19 @@ def test_licenses_from_notices_and_directories(spark):
     assert licenses.scan_licenses(files.limit(0)).count() == 0
 
 
+def test_full_texts_of_licenses(spark):
+    texts = dict(licenses.license_texts())
+    # Made up for the test: holders of rights.
+    holder = "Copyright (c) 2020, A. Person\nAll rights reserved.\n\n"
+    files = spark.createDataFrame(
+        [(f"{name}/LICENSE", holder + text) for name, text in texts.items()]
+        + [("MIT/a.c", "/* All rights reserved. */"), ("none/LICENSE", "All rights reserved."), ("none/a.c", "x")],
+        "path string, text string")
+    got = {row.path: row.license for row in licenses.scan_licenses(files).collect()}
+    assert got == {f"{name}/LICENSE": name for name in texts} | {
+        "MIT/a.c": "MIT", "none/LICENSE": licenses.RESERVED, "none/a.c": licenses.RESERVED}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, quality int")
