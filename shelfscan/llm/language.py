@@ -1,7 +1,7 @@
 """Language of a text by cross-parsing it against a sample text of each language.
 
 A text is cut greedily into the longest phrases that occur in a language's sample. The
-language that needs the fewest phrases wins. A suffix automaton of each sample follows all
+language that needs the fewest phrases wins; phrases of a shorter sample weigh less. A suffix automaton of each sample follows all
 its phrases; a whole batch of texts is parsed in step, one character of every text at a time.
 """
 
@@ -23,12 +23,15 @@ UNKNOWN = "und"
 CLEAR_SCORE = 0.5
 
 # The sample of a language: from each of so many groups of its texts one text, up to so many
-# characters of it, and so many bytes in all. Samples are equally long, which makes the
-# numbers of phrases comparable.
+# characters of it, and so many bytes in all.
 SAMPLE_TEXTS = 64
 SAMPLE_CHARACTERS = 2_000
 SAMPLE_BYTES = 40_000
 
+# Different letters of a text, roughly. A phrase is as long as it takes to name a place in the
+# sample or a letter, so it weighs the logarithm of their number.
+_LETTERS = 27
+
 # Texts are parsed in blocks of this length; a phrase never crosses the end of a block.
 _BLOCK = 512
 _BREAK = np.int32(1 << 30)
@@ -84,8 +87,9 @@ class CrossParser:
     def __init__(self, samples: dict[str, bytes]):
         self.languages = sorted(samples)
         cleaned = [_letters_only(np.frombuffer(samples[name], np.uint8), np.array([0]))[0] for name in self.languages]
-        size = min(map(len, cleaned))
-        used = np.unique(np.concatenate([text[:size] for text in cleaned]))
+        weights = np.log([len(text) + _LETTERS for text in cleaned])
+        self._weights = weights / weights.max()
+        used = np.unique(np.concatenate(cleaned))
         # Class 0 is the padding behind a text, class 1 any byte that no sample has.
         self._classes = np.ones(256, np.int32)
         self._classes[used] = np.arange(2, len(used) + 2)
@@ -93,7 +97,7 @@ class CrossParser:
         self._roots, tables = [], []
         for text in cleaned:
             self._roots.append(sum(map(len, tables)))
-            tables.append(self._table(suffix_automaton(text[:size].tobytes()), self._roots[-1]))
+            tables.append(self._table(suffix_automaton(text.tobytes()), self._roots[-1]))
         self._table_of_all = np.concatenate(tables).reshape(-1)
 
     def _table(self, steps: list[dict[int, int]], root: int) -> np.ndarray:
@@ -133,6 +137,10 @@ class CrossParser:
     def classify(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The number of the language that needs the fewest phrases, and the score, of each text."""
         phrases = self.phrases(data, offsets)
+        # Letters that no sample has are phrases in every language, and weigh the same in each.
+        letters, ends = _letters_only(data, offsets)
+        unseen = np.diff(np.concatenate([[0], np.cumsum(self._classes[letters] == 1)])[ends])[:, None]
+        phrases = unseen + (phrases - unseen) * self._weights
         fewest = phrases.min(axis=1, keepdims=True)
         return phrases.argmin(axis=1), 1 / np.exp(np.maximum(fewest - phrases, -50)).sum(axis=1)
 

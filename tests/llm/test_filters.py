@@ -34,6 +34,14 @@ def test_phrases_are_longest_matches():
     assert parser.phrases(data, np.array([0, 6, 9])).tolist() == [[1, 6], [2, 3]]
 
 
+def test_short_sample_leaves_other_languages_alone(spark, data_root):
+    documents = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    samples = language.language_samples(documents.filter("doc_id % 2 = 0")) | {"xx": b"ok then"}
+    asked = documents.filter("doc_id % 2 = 1").withColumn("text", F.substring("text", 1, 200))
+    found = language.identify_language(asked, samples).join(documents, "doc_id")
+    assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
+
+
 def test_unclear_documents_go_with_all_columns_kept(spark):
     samples = {"en": b"the thing that they think " * 20, "de": b"das ding das sie denken " * 20}
     frame = spark.createDataFrame([(*row, 1.5) for row in ODD], f"{SCHEMA}, score double")
