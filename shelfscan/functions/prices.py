@@ -73,6 +73,16 @@ def as_price(text: Column) -> Column:
     return text.try_cast(PRICE)
 
 
+def exceeds_times(price: Column, factor: int, other: Column) -> Column:
+    """Whether ``price`` is more than ``factor`` times ``other``, compared exactly.
+
+    A product of two wide decimals would be rounded, so whole units and fractions are
+    multiplied apart. Prices must not be negative.
+    """
+    fraction = factor * (other % 1) - price % 1
+    return F.floor(price) - factor * F.floor(other) > F.floor(fraction)
+
+
 def price_kind(tokens: Column) -> Column:
     """none, single, range or many, from the number of tokens."""
     n = F.size(tokens)

@@ -77,16 +77,18 @@ def kept_pages(pages: DataFrame) -> DataFrame:
     return pages.join(kept.select(*keys, "page_no"), keys)
 
 
-def exported_cards_of_kept_pages(card_texts: DataFrame, categories: DataFrame) -> DataFrame:
+def exported_cards_of_kept_pages(card_texts: DataFrame, categories: DataFrame, *more: str) -> DataFrame:
     """Cards of the listed categories' kept pages, with status, category_ord and page_no.
 
+    ``more`` names further columns of the export to keep.
+
     Whether a page ends its category does not change when a card is copied, so the
     page table (one row per page) is aggregated straight from the listed rows, on
     the map side and from three columns of the scan. The cards themselves are
     deduplicated once and joined with the kept pages.
     """
     listed = select_categories(card_texts.select(
-        "category", "capture_seq", "card_pos", "name", "price_text", "next_class"), categories)
+        "category", "capture_seq", "card_pos", "name", "price_text", "next_class", *more), categories)
     pages = (listed.groupBy("category_ord", "capture_seq")
              .agg(F.bool_or(is_terminal_next(F.col("next_class"))).alias("terminal")))
     kept = kept_pages(pages).select("category_ord", "capture_seq", "page_no")
@@ -94,9 +96,9 @@ def exported_cards_of_kept_pages(card_texts: DataFrame, categories: DataFrame) -
     return prices.with_card_status(cards.join(kept, ["category_ord", "capture_seq"]))
 
 
-def offers(cards: DataFrame) -> DataFrame:
-    """Accepted cards, in the offer layout."""
-    return cards.filter(F.col("status") == prices.OK).select(*OFFER_COLUMNS)
+def offers(cards: DataFrame, *more: str) -> DataFrame:
+    """Accepted cards, in the offer layout, with any further columns named in ``more``."""
+    return cards.filter(F.col("status") == prices.OK).select(*OFFER_COLUMNS, *more)
 
 
 def reached_cards(cards: DataFrame) -> DataFrame:

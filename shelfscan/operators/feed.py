@@ -75,17 +75,30 @@ def late_feed_arrivals(feed: DataFrame) -> DataFrame:
     return late_rows(per_row, [], "feed_seq", "received_at")
 
 
-def check_feed(feed: DataFrame, existing_names: DataFrame | None = None) -> FeedLoad:
-    """Rows the table accepts (not yet numbered), and refused rows with their reason."""
-    rows = distinct_feed(feed)
+def with_bounds(rows: DataFrame) -> DataFrame:
+    """Add the exact bounds ``_min`` and ``_max``, and why they can't be read, if they can't."""
     valid = is_valid_bound(F.col("price_min")) & is_valid_bound(F.col("price_max"))
     low = prices.as_price(bound_text(F.col("price_min")))
     high = prices.as_price(bound_text(F.col("price_max")))
-    checked = (rows.withColumn("_min", F.when(valid, low)).withColumn("_max", F.when(valid, high))
-               .withColumn("_price_status",
-                           F.when(~valid, INVALID_PRICE)
-                           .when(F.col("_min").isNull() | F.col("_max").isNull(), PRICE_OVERFLOW)))
-    checked = stage(checked, "feed-rows")
+    return (rows.withColumn("_min", F.when(valid, low)).withColumn("_max", F.when(valid, high))
+            .withColumn("_price_status",
+                        F.when(~valid, INVALID_PRICE)
+                        .when(F.col("_min").isNull() | F.col("_max").isNull(), PRICE_OVERFLOW)))
+
+
+def priced_offers(feed: DataFrame) -> DataFrame:
+    """Fed offers with readable bounds: feed_seq, name, received_at, price_min, price_max.
+
+    No rule on names applies. Exact repeats count once.
+    """
+    rows = feed.select(*FEED_COLUMNS, "received_at").distinct()
+    return (with_bounds(rows).filter(F.col("_price_status").isNull())
+            .select("feed_seq", "name", "received_at", F.col("_min").alias("price_min"), F.col("_max").alias("price_max")))
+
+
+def check_feed(feed: DataFrame, existing_names: DataFrame | None = None) -> FeedLoad:
+    """Rows the table accepts (not yet numbered), and refused rows with their reason."""
+    checked = stage(with_bounds(distinct_feed(feed)), "feed-rows")
     price_rejects = (checked.filter(F.col("_price_status").isNotNull())
                      .select(*FEED_COLUMNS, F.col("_price_status").alias("status")))
     priced = (checked.filter(F.col("_price_status").isNull())

@@ -37,7 +37,7 @@ def _partition_count(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _ranged(df: DataFrame, order_cols: Sequence[str]) -> DataFrame:
+def _ranged(df: DataFrame, order_cols: Sequence[str | Column]) -> DataFrame:
     tagged = (
         df.repartitionByRange(_partition_count(df), *order_cols)
         .sortWithinPartitions(*order_cols)
@@ -70,16 +70,16 @@ def number_in_order(df: DataFrame, order_cols: Sequence[str], out_col: str = "id
     )
 
 
-def rank_within(keys: DataFrame, group_cols: Sequence[str], order_col: str,
+def rank_within(keys: DataFrame, group_cols: Sequence[str], order_col: str | Sequence[str],
                 out_col: str) -> DataFrame:
-    """Rank ``order_col`` within each group, from 1 and without gaps.
+    """Rank ``order_col`` (one column or several) within each group, from 1 and without gaps.
 
     ``keys`` must hold each (group, order) pair once. The groups must be few (here
     they are the listed categories, whose count is checked when they are selected):
     the offsets table holds at most one row per partition plus one per group.
     """
-    cols = [*group_cols, order_col]
-    ranged = _ranged(keys, cols)
+    order_cols = [order_col] if isinstance(order_col, str) else order_col
+    ranged = _ranged(keys, [*group_cols, *order_cols])
     stats = ranged.groupBy(_PART, *group_cols).agg(
         F.min(_LOCAL).alias("_first"), F.count(F.lit(1)).alias("_rows"))
     earlier = Window.partitionBy(*group_cols).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
@@ -113,6 +113,68 @@ def later_min_within(df: DataFrame, group_cols: Sequence[str], order_col: str, v
             .drop(_PART, _LOCAL, "_inside", "_later_parts"))
 
 
+def last_known(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column], value: Column,
+               out_col: str, including_own: bool = False) -> DataFrame:
+    """Add ``out_col``: the latest ``value`` that is not NULL among earlier rows of the group.
+
+    ``including_own`` lets a row see its own value first. Partitions are contiguous slices of
+    the order, so only the first group of a partition can have begun before it. What it needs
+    from there is the last value of the partitions before, a table of one row a partition;
+    a group that holds most of the rows is never ordered in one task.
+    """
+    key = F.struct(*group_cols) if group_cols else F.struct(F.lit(0).alias("all"))
+    ranged = _ranged(df.withColumn("_value", value), [*group_cols, *order_cols])
+    known = F.when(F.col("_value").isNotNull(), F.col(_LOCAL))
+    ends = ranged.groupBy(_PART).agg(F.max_by(F.struct(key.alias("key"), F.col("_value").alias("value")), known)
+                                     .alias("_end"))
+    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(_PART, F.last("_end", ignorenulls=True).over(earlier).alias("_carried"))
+    inside = Window.partitionBy(_PART, *group_cols).orderBy(_LOCAL).rowsBetween(
+        Window.unboundedPreceding, 0 if including_own else -1)
+    return (ranged.join(F.broadcast(carried), _PART)  # one row a partition
+            .withColumn(out_col, F.coalesce(
+                F.last("_value", ignorenulls=True).over(inside),
+                F.when(F.col("_carried.key").eqNullSafe(key), F.col("_carried.value"))))
+            .drop(_PART, _LOCAL, "_value", "_carried"))
+
+
+def middle_values(df: DataFrame, group_cols: Sequence[str], value_col: str, count_col: str | None = None) -> DataFrame:
+    """Every different value of a group, with the group's middle value, exactly.
+
+    Returns the group, ``value_col``, ``rows`` (how often the value occurs), ``total`` (rows of
+    the group) and ``middle``: the value in the middle of the group's rows in ascending order,
+    the lower of the two for an even count. Equal values are counted on the map side, and the
+    counts of a group are added up per range partition, so a group may hold most of the rows.
+    Rows without a value are left out; group columns must not be NULL. A row counts as many
+    times as ``count_col`` says, or once.
+    """
+    times = F.sum(count_col) if count_col else F.count(F.lit(1))
+    counted = df.filter(F.col(value_col).isNotNull()).groupBy(*group_cols, value_col).agg(times.alias("rows"))
+    ranged = _ranged(counted, [*group_cols, value_col])
+    part = [*group_cols, _PART]
+    parts = ranged.groupBy(*part).agg(F.sum("rows").alias("_rows"))
+    group = Window.partitionBy(*group_cols)
+    parts = parts.select(
+        *part, F.sum("_rows").over(group).alias("total"), F.col("_rows"),
+        F.sum("_rows").over(group.orderBy(_PART).rowsBetween(Window.unboundedPreceding, 0)).alias("_up_to"))
+    # Rows of the group before the middle one, less those of earlier partitions.
+    skipped = F.floor((F.col("total") - 1) / 2) - (F.col("_up_to") - F.col("_rows"))
+    holding = parts.filter((skipped >= 0) & (skipped < F.col("_rows"))).select(*part, skipped.alias("_skipped"))
+    running = F.sum("rows").over(Window.partitionBy(*part).orderBy(_LOCAL).rowsBetween(Window.unboundedPreceding, 0))
+    middles = (ranged.join(holding, part).withColumn("_running", running)
+               .filter((F.col("_running") > F.col("_skipped"))
+                       & (F.col("_running") - F.col("rows") <= F.col("_skipped")))
+               .select(*group_cols, F.col(value_col).alias("middle")))
+    return (ranged.join(parts.join(middles, list(group_cols)).select(*part, "total", "middle"), part)
+            .select(*group_cols, value_col, "rows", "total", "middle"))
+
+
+def middle_value(df: DataFrame, group_cols: Sequence[str], value_col: str, count_col: str | None = None) -> DataFrame:
+    """One row a group: its columns, ``total`` and ``middle``, as in ``middle_values``."""
+    return (middle_values(df, group_cols, value_col, count_col).filter(F.col(value_col) == F.col("middle"))
+            .select(*group_cols, "total", "middle"))
+
+
 def late_rows(rows: DataFrame, group_cols: list[str], seq_col: str, time_col: str) -> DataFrame:
     """Rows stored later than some row that comes after them in ``seq_col`` order.
 

@@ -166,7 +166,7 @@ FROM (SELECT DISTINCT capture_seq, card_pos, price_text FROM card_texts WHERE pr
 """
 
 # Cards of the kept pages of the listed categories, with status and bounds.
-_KEPT_CARDS = f"""
+KEPT_CARDS_SQL = f"""
 dedup AS (SELECT DISTINCT category, capture_seq, card_pos, name, price_text, next_class FROM card_texts),
 listed AS (SELECT d.*, c.category_ord FROM dedup d JOIN categories c ON d.category = c.category),
 pages AS (SELECT category_ord, capture_seq,
@@ -187,7 +187,7 @@ offers AS (SELECT category_ord, category, page_no, card_pos, name, price_text, p
            FROM kept_cards WHERE status = 'ok')
 """
 
-CARD_OFFERS_SQL = f"WITH {_KEPT_CARDS} SELECT * FROM offers"
+CARD_OFFERS_SQL = f"WITH {KEPT_CARDS_SQL} SELECT * FROM offers"
 
 # Table rules over ``offers``: cut names, first of each name, refused rows.
 _LOAD_RULES = """
@@ -202,13 +202,13 @@ refused AS (
 """
 
 CARD_PRODUCTS_SQL = f"""
-WITH {_KEPT_CARDS}, {_LOAD_RULES}
+WITH {KEPT_CARDS_SQL}, {_LOAD_RULES}
 SELECT row_number() OVER (ORDER BY category_ord, page_no, card_pos) AS id, stored AS name, price_min, price_max
 FROM ranked WHERE k = 1
 """
 
 CARD_REJECTS_SQL = f"""
-WITH {_KEPT_CARDS}, {_LOAD_RULES}
+WITH {KEPT_CARDS_SQL}, {_LOAD_RULES}
 SELECT category_ord, category, page_no, card_pos, name, price_text, status FROM kept_cards WHERE status <> 'ok'
 UNION ALL SELECT * FROM refused
 """
@@ -222,7 +222,7 @@ fatal AS (
 """
 
 CARD_PRODUCTS_STOP_SQL = f"""
-WITH {_KEPT_CARDS.replace("offers AS (", "all_offers AS (")}, {_FIRST_FATAL},
+WITH {KEPT_CARDS_SQL.replace("offers AS (", "all_offers AS (")}, {_FIRST_FATAL},
 offers AS (
   SELECT o.* FROM all_offers o LEFT JOIN fatal f USING (category_ord)
   WHERE f.page_no IS NULL OR o.page_no < f.page_no OR (o.page_no = f.page_no AND o.card_pos < f.card_pos)),
@@ -237,7 +237,7 @@ WHERE r.k = 1 AND (f.g IS NULL OR o.g < f.g)
 """
 
 FIRST_FATAL_CARDS_SQL = f"""
-WITH {_KEPT_CARDS}, {_FIRST_FATAL}
+WITH {KEPT_CARDS_SQL}, {_FIRST_FATAL}
 SELECT f.category_ord, f.category, f.page_no, f.card_pos, f.status,
   (SELECT count(*) FROM offers o WHERE o.category_ord = f.category_ord
      AND (o.page_no < f.page_no OR (o.page_no = f.page_no AND o.card_pos < f.card_pos))) AS offers_before,
@@ -253,14 +253,14 @@ SELECT category, status, count(*) AS cards FROM rated GROUP BY category, status
 """
 
 CATEGORY_PRICE_SUMMARY_SQL = f"""
-WITH {_KEPT_CARDS}
+WITH {KEPT_CARDS_SQL}
 SELECT category_ord, category, count(*) AS offers, count(DISTINCT name) AS names,
        min(price_min) AS low, max(price_max) AS high, avg(CAST(price_min AS DOUBLE)) AS mean_min
 FROM offers GROUP BY category_ord, category
 """
 
 DUPLICATE_OFFER_NAMES_SQL = f"""
-WITH {_KEPT_CARDS},
+WITH {KEPT_CARDS_SQL},
 firsts AS (SELECT *, row_number() OVER (PARTITION BY name ORDER BY category_ord, page_no, card_pos) AS r,
                  count(*) OVER (PARTITION BY name) AS n FROM offers)
 SELECT f.name, f.n AS offers,
@@ -270,18 +270,18 @@ FROM firsts f WHERE f.r = 1 AND f.n >= 2
 """
 
 REVERSED_PRICE_RANGES_SQL = f"""
-WITH {_KEPT_CARDS}
+WITH {KEPT_CARDS_SQL}
 SELECT category_ord, page_no, card_pos, name, price_min, price_max FROM offers WHERE price_max < price_min
 """
 
 CROSS_CATEGORY_NAMES_SQL = f"""
-WITH {_KEPT_CARDS}, d AS (SELECT DISTINCT name, category_ord, category FROM offers)
+WITH {KEPT_CARDS_SQL}, d AS (SELECT DISTINCT name, category_ord, category FROM offers)
 SELECT name, count(*) AS categories, list(category ORDER BY category_ord) AS category_list
 FROM d GROUP BY name HAVING count(*) >= 2
 """
 
 PRICE_BAND_COUNTS_SQL = f"""
-WITH {_KEPT_CARDS}
+WITH {KEPT_CARDS_SQL}
 SELECT category_ord, CAST(length(CAST(CAST(floor(price_min) AS HUGEINT) AS VARCHAR)) - 1 AS INTEGER) AS band,
        count(*) AS offers
 FROM offers GROUP BY ALL

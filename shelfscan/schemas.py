@@ -28,6 +28,8 @@ CARD_TEXTS = T.StructType([
     T.StructField("captured_at", T.TimestampType()),
 ])
 
+CRAWL_CARDS = T.StructType([f for f in CARD_TEXTS.fields if f.name != "next_class"])
+
 OFFER_FEED = T.StructType([
     T.StructField("feed_seq", T.LongType()),
     T.StructField("name", T.StringType()),

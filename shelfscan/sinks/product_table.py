@@ -39,6 +39,8 @@ class SnapshotTable:
     """A table of committed snapshot folders under ``root`` with a declared schema."""
 
     schema: T.StructType
+    # Columns that name the subfolders of a snapshot instead of being stored in its files.
+    folders: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None,
                  keep: int | None = None):
@@ -94,7 +96,7 @@ class SnapshotTable:
             # Something not written by a snapshot write holds the name: leave it alone.
             raise FileExistsError(f"{path} exists and is not a snapshot of this table")
         try:
-            rows.select(*self.schema.fieldNames()).write.parquet(path)
+            rows.select(*self.schema.fieldNames(), *self.folders).write.partitionBy(*self.folders).parquet(path)
         except BaseException:
             if fs.exists(hadoop_path):
                 fs.delete(hadoop_path, True)  # the folder this call made, just above

@@ -96,6 +96,10 @@ def card_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, table_path(tables_dir, "card_texts"), schemas.CARD_TEXTS)
 
 
+def crawl_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, table_path(tables_dir, "crawl_cards"), schemas.CRAWL_CARDS)
+
+
 def offer_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, table_path(tables_dir, "offer_feed"), schemas.OFFER_FEED)
 

@@ -6,13 +6,11 @@ import math
 import os
 import tempfile
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["categories", "listing_pages", "card_texts", "offer_feed", "stored_products"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="shelfscan-test-")
@@ -63,12 +61,12 @@ def rows_of(records) -> list[tuple]:
     return sorted((tuple(normalise(v) for v in r) for r in records), key=repr)
 
 
-def duck_rows(sql: str, tables_dir: str, tables=TABLES) -> list[tuple]:
+def duck_rows(sql: str, tables_dir: str) -> list[tuple]:
     import duckdb
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in tables:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
+    for table in Path(tables_dir).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{table}')")
     return rows_of(con.execute(sql).fetchall())
 
 
