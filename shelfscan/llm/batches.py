@@ -10,11 +10,11 @@ import pyarrow as pa
 # Bytes handled at once; numpy steps use some ten arrays of eight bytes per text byte.
 SLICE_BYTES = 1 << 19
 
-_MASK = (1 << 64) - 1
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
-_BYTE_VALUES = np.random.Generator(np.random.PCG64(7)).integers(1, _MASK, 256, dtype=np.uint64)
-_powers: dict[int, np.ndarray] = {}
+# Texts are hashed as polynomials modulo two primes. Sums of this many bytes fit into 64 bits.
+_PRIMES = [(1 << 31) - 1, (1 << 31) - 19]
+_BASES = [1_103_515_259, 1_812_433_261]
+_SUM_BYTES = 1 << 23
+_powers: dict[tuple[int, int], np.ndarray] = {}
 
 
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -42,15 +42,16 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
         first = last
 
 
-def _power_table(base: int, length: int) -> np.ndarray:
-    table = _powers.get(base)
+def _power_table(base: int, prime: int, length: int) -> np.ndarray:
+    """``base`` to the power of 0, 1, ... modulo ``prime``."""
+    table = _powers.get((base, prime))
     if table is None or len(table) < length:
-        size = max(length, SLICE_BYTES + 1)
-        table = np.full(size, base, np.uint64)
-        table[0] = 1
-        np.cumprod(table, out=table)
-        if size == SLICE_BYTES + 1:
-            _powers[base] = table
+        table, step = np.ones(1, np.uint64), base
+        while len(table) < max(length, SLICE_BYTES + 1):
+            table = np.concatenate([table, table * np.uint64(step) % np.uint64(prime)])
+            step = step * step % prime
+        if len(table) <= 2 * SLICE_BYTES:
+            _powers[base, prime] = table
     return table[:length]
 
 
@@ -65,10 +66,18 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of ``data[start:end]``, the same wherever the bytes stand."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _power_table(_BASE, len(data)), out=sums[1:])
-    shift = _power_table(_INVERSE, len(data) + 1)[starts]
-    return mix((sums[ends] - sums[starts]) * shift)
+    parts = []
+    for base, prime in zip(_BASES, _PRIMES):
+        values = data.astype(np.uint64)
+        values += np.uint64(1)
+        values *= _power_table(base, prime, len(data))
+        if len(data) > _SUM_BYTES:
+            values %= np.uint64(prime)
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(values, out=sums[1:])
+        shift = _power_table(pow(base, -1, prime), prime, len(data) + 1)[starts]
+        parts.append((sums[ends] - sums[starts]) % np.uint64(prime) * shift % np.uint64(prime))
+    return mix(parts[0] << np.uint64(32) | parts[1])
 
 
 def expand_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

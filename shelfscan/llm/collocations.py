@@ -27,7 +27,7 @@ LEAST_COUNT = 10
 TOP_PHRASES = 2000
 # Text handled at once, and characters of the corpus for each range of beginnings: both bound memory.
 _SHARD_BYTES = 1 << 22
-_RANGE_CHARS = 1 << 24
+_RANGE_CHARS = 1 << 23
 
 # Ends a piece of text, and stands for a missing word in a path. UTF-8 has no such byte.
 _END = b"\xff"
@@ -82,13 +82,20 @@ def unite(automata: list[PhraseAutomaton]) -> PhraseAutomaton:
     return _sorted_automaton(known.dictionary, np.concatenate(paths), np.concatenate([a.weights for a in automata]))
 
 
+def _order_of(paths: np.ndarray, words: int) -> np.ndarray:
+    """The order of paths by their word numbers, all below ``words``."""
+    if words ** 3 < 1 << 63:  # fits in one number, which sorts faster
+        return np.argsort((paths[:, 0] * words + paths[:, 1]) * words + paths[:, 2])
+    return np.lexsort(paths.T[::-1])
+
+
 def _sorted_automaton(words: pa.Array, paths: np.ndarray, weights: np.ndarray) -> PhraseAutomaton:
     """Put ``paths`` in the byte order of their words and add up equal ones."""
     order = pc.array_sort_indices(words).to_numpy()
     rank = np.empty(len(order), np.int64)
     rank[order] = np.arange(len(order))
     paths = rank[paths]
-    by_path = np.lexsort(paths.T[::-1])
+    by_path = _order_of(paths, len(order))
     paths, weights = paths[by_path], weights[by_path]
     first = np.flatnonzero(np.append(True, (paths[1:] != paths[:-1]).any(axis=1))) if len(paths) else np.zeros(0, int)
     sums = np.add.reduceat(weights, first) if len(paths) else weights
@@ -115,13 +122,15 @@ def _split_ranges(automaton: PhraseAutomaton, ranges: int) -> Iterator[tuple[int
     hashes = np.fromiter(map(zlib.crc32, automaton.words), np.int64, len(automaton.words))
     paths = automaton.paths()
     of = (hashes[paths[:, 0]] * 31 + hashes[paths[:, 1]]) % ranges
-    order = np.argsort(of, kind="stable")
+    order = np.argsort(of.astype(np.uint16) if ranges < 1 << 16 else of, kind="stable")
+    local = np.zeros(len(hashes), np.int64)
     bounds = np.searchsorted(of[order], np.arange(ranges + 1))
     for number in np.flatnonzero(np.diff(bounds)):
         rows = order[bounds[number]:bounds[number + 1]]
-        used, local = np.unique(paths[rows], return_inverse=True)
+        used = np.unique(paths[rows])
+        local[used] = np.arange(len(used))
         yield int(number), PhraseAutomaton.from_sorted(
-            [automaton.words[i] for i in used], local.reshape(-1, 3), automaton.weights[rows])
+            [automaton.words[i] for i in used], local[paths[rows]], automaton.weights[rows])
 
 
 def _shards(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes]]]:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscan.settings import StagedTables
@@ -45,6 +45,10 @@ NOTICES = [
 ]
 
 _MENTION = r"(?i)licen[cs]|creative commons|\bcc0?[ -]|public domain|all rights reserved"
+# A line of signs, which parts the sections of a licence file.
+_RULE = r"(?m)^[ \t]*[-=*#_+]{10,}[ \t\r]*$"
+# Words that give rights. A reservation of rights in the same text says nothing.
+_GRANT = r"(?i)permission|permitted|\bgrant|redistribut"
 _LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice|unlicense)[^/]*$"
 
 
@@ -63,45 +67,53 @@ def _terms(text: str) -> Column:
 
 
 def _notices_of(files: DataFrame) -> DataFrame:
-    """(path, whole, notice): each different line of a file that mentions a licence, and all of
-    a licence file as one."""
+    """(path, whole, at, grants, notice, key): each different line of a file that mentions a
+    licence, and every section of a licence file. ``key`` stands for the notice in all that
+    follows, as licence texts are long."""
     whole = F.col("path").rlike(_LICENSE_FILE)
     lines = F.filter(F.split("text", r"[\n\r]+"), lambda line: line.rlike(_MENTION))
+    sections = F.filter(F.split("text", _RULE), lambda section: section.rlike(r"\p{L}"))
     return files.filter(whole | F.col("text").rlike(_MENTION)).select(
-        "path", whole.alias("whole"),
-        F.explode(F.array_distinct(F.when(whole, F.concat(F.array("text"), lines)).otherwise(lines))).alias("notice"))
+        "path", whole.alias("whole"), F.col("text").rlike(_GRANT).alias("grants"),
+        F.posexplode(F.array_distinct(F.when(whole, F.concat(sections, lines)).otherwise(lines))).alias("at", "notice")
+    ).withColumn("key", _key("notice"))
+
+
+def _key(notice: str) -> Column:
+    return F.unhex(F.sha2(notice, 256))
+
+
+def _templates(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFrame:
+    """(license, template, term, count) of known notices, which have numbers for names."""
+    known = spark.createDataFrame([(n, *notice) for n, notice in enumerate(notices)], "template int, license string, notice string")
+    return known.select("license", "template", F.explode(_terms("notice")).alias("term")).groupBy("license", "template", "term").count()
 
 
 def match_notices(notices: DataFrame, templates: DataFrame, least_cosine: float = LEAST_COSINE) -> DataFrame:
-    """(notice, license, cosine) of the nearest template, for every different notice near one.
+    """(key, license, cosine) of the nearest template, for every different notice near one.
 
-    Terms weigh by their number in a text and by how rare they are among all notices. The
-    frequencies of the templates' terms are a small table; any other term counts as seen once.
+    ``notices`` has key and notice, ``templates`` is a small table of license, template, term and
+    count. Terms weigh by their number in a text and by how rare they are among all notices. Any
+    term that no template has counts as seen once.
     """
-    different = notices.select("notice").distinct()
-    counted = different.select(
-        "notice", F.explode(_terms("notice")).alias("term")).groupBy("notice", "term").count()
-    known = templates.select("license", "notice", F.explode(_terms("notice")).alias("term"))
-    vocabulary = known.select("term").distinct()
+    counted = (notices.dropDuplicates(["key"]).select("key", F.explode(_terms("notice")).alias("term"))
+               .groupBy("key", "term").count())
+    vocabulary = templates.select("term").distinct()
     # As many rows as the templates have terms.
     seen = counted.join(F.broadcast(vocabulary), "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("seen"))
-    total = different.agg(F.count(F.lit(1)).alias("total"))
-    rarity = F.log((F.col("total") + 1) / F.coalesce("seen", F.lit(1))) + 1
-    weights = (counted.join(F.broadcast(seen), "term", "left").crossJoin(F.broadcast(total))  # one row
-               .select("notice", "term", (F.col("count") * rarity).alias("weight")))
-    template_weights = (known.groupBy("license", F.col("notice").alias("template"), "term").count()
-                        .join(F.broadcast(seen), "term", "left").crossJoin(F.broadcast(total))
-                        .select("license", "template", "term", (F.col("count") * rarity).alias("template_weight")))
-    template_norms = template_weights.groupBy("template").agg(
-        F.sqrt(F.sum(F.col("template_weight") ** 2)).alias("template_norm"))
-    norms = weights.groupBy("notice").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    products = (weights.join(F.broadcast(template_weights), "term").groupBy("notice", "license", "template")
-                .agg(F.sum(F.col("weight") * F.col("template_weight")).alias("product")))
-    cosine = F.col("product") / (F.col("norm") * F.col("template_norm"))
-    return (products.join(norms, "notice").join(F.broadcast(template_norms), "template")
-            .select("notice", "license", cosine.alias("cosine")).filter(F.col("cosine") >= least_cosine)
-            .groupBy("notice").agg(F.max_by(F.struct("license", "cosine"), F.struct("cosine", "license")).alias("best"))
-            .select("notice", "best.license", "best.cosine"))
+    total = notices.agg(F.count_distinct("key")).first()[0]
+    weight = F.col("count") * (F.log(F.lit(total + 1) / F.coalesce("seen", F.lit(1))) + 1)
+    weighted = templates.join(F.broadcast(seen), "term", "left").select("license", "template", "term", weight.alias("known"))
+    norms = weighted.groupBy("template").agg(F.sqrt(F.sum(F.col("known") ** 2)).alias("template_norm"))
+    weighted = weighted.join(F.broadcast(norms), "template")
+    weights = counted.join(F.broadcast(seen), "term", "left").select("key", "term", weight.alias("weight"))
+    norm = weights.groupBy("key").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+    likeness = (weights.join(F.broadcast(weighted), "term").groupBy("key", "license", "template")
+                .agg(F.sum(F.col("weight") * F.col("known") / F.col("template_norm")).alias("likeness")))
+    return (likeness.join(norm, "key").select("key", "license", (F.col("likeness") / F.col("norm")).alias("cosine"))
+            .filter(F.col("cosine") >= least_cosine)
+            .groupBy("key").agg(F.max_by(F.struct("license", "cosine"), F.struct("cosine", "license")).alias("best"))
+            .select("key", "best.license", "best.cosine"))
 
 
 def _directory(path: str) -> Column:
@@ -112,9 +124,9 @@ def scan_licenses(files: DataFrame, least_cosine: float = LEAST_COSINE) -> DataF
     """path, license, cosine and licensed_by for every file.
 
     ``files`` needs ``path`` (parts separated by ``/``) and ``text``; other columns are ignored.
-    A file's own notice counts first: in a licence file the full text of a licence, else the
-    nearest notice, equally near ones by name. "All rights reserved" counts only where a file
-    has no other notice and inherits none. Then the
+    A file's own notice counts first: in a licence file the first section with the full text of a
+    licence, else the nearest notice, equally near ones by name. "All rights reserved" counts only
+    where a file gives no rights, has no other notice and inherits none. Then the
     nearest directory from its own upwards with a licence file counts. ``licensed_by`` is the
     path of the file that holds the notice. All three are null where there is no notice. Null
     texts have none of their own. A file without a path gets no licence. Repeated paths are one file
@@ -123,18 +135,20 @@ def scan_licenses(files: DataFrame, least_cosine: float = LEAST_COSINE) -> DataF
     spark = files.sparkSession
     tables = StagedTables(spark)
     notices = tables.stage(_notices_of(files.select("path", "text").filter("text IS NOT NULL")), "notices")
-    templates = spark.createDataFrame(NOTICES, "license string, notice string")
-    texts = spark.createDataFrame(license_texts(), "license string, notice string")
+    templates = tables.stage(_templates(spark, NOTICES).coalesce(1), "notice-terms")
+    full = tables.stage(_templates(spark, license_texts()).coalesce(1), "license-terms")
     # The known texts count as notices too, so that common words weigh little among few files.
-    of_files = notices.filter("whole").select("notice").union(texts.select("notice"))
+    texts = spark.createDataFrame(license_texts(), "license string, notice string").select(_key("notice").alias("key"), "notice")
+    of_files = notices.filter("whole").select("key", "notice").union(texts)
     matched = tables.stage(
         match_notices(notices, templates, least_cosine).withColumn("full", F.lit(False))
-        .union(match_notices(of_files, texts, least_cosine).withColumn("full", F.lit(True))), "matched-notices")
+        .union(match_notices(of_files, full, least_cosine).withColumn("full", F.lit(True))), "matched-notices")
     named = F.col("license") != RESERVED
-    rank = F.struct(named, "full", "cosine", "license")
+    # The first section that is a licence's full text counts before the nearest line.
+    rank = F.struct(named, "full", F.when(F.col("full"), -F.col("at")), "cosine", "license")
     own = tables.stage(
-        notices.join(matched, "notice").filter("whole OR NOT full").groupBy("path", "whole")
-        .agg(F.max_by(F.struct("license", "cosine"), rank).alias("own")), "own-licenses")
+        notices.drop("notice").join(matched, "key").filter("whole OR NOT full").filter(named | ~F.col("grants"))
+        .groupBy("path", "whole").agg(F.max_by(F.struct("license", "cosine"), rank).alias("own")), "own-licenses")
 
     licensed = (own.filter("whole AND path IS NOT NULL").groupBy(_directory("path").alias("above"))
                 .agg(F.max_by(F.struct("own.license", "own.cosine", "path"), F.struct(

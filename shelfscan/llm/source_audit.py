@@ -28,7 +28,7 @@ TOP_TERMS = 50
 # Runs of ASCII letters and of characters beyond ASCII, in UTF-8.
 _TERM = re.compile(rb"[a-z\x80-\xff]+")
 # Different terms held by one task before they are handed on.
-_HELD_TERMS = 300_000
+_HELD_TERMS = 500_000
 # Cells of the table of terms by sources that are compared at once.
 _CELLS = 1 << 21
 
@@ -46,22 +46,27 @@ def collapse_texts(documents: DataFrame) -> DataFrame:
     return texts.join(copies, ["lang", "digest"]).drop("digest")
 
 
-def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts, documents = defaultdict(Counter), defaultdict(Counter)
+def _tally(counts: dict[tuple[str, str], Counter], documents: dict[tuple[str, str], Counter]) -> pa.RecordBatch:
+    """(lang, term, found): each term of a language once, with its counts per source."""
+    groups, sizes = list(counts), [len(found) for found in counts.values()]
+    of = np.repeat(np.arange(len(groups)), sizes)
+    terms = pa.array([term for found in counts.values() for term in found], pa.binary()).dictionary_encode()
+    langs = pa.array([lang for lang, _ in groups], pa.string()).dictionary_encode()
+    lang, term = langs.indices.to_numpy()[of], terms.indices.to_numpy()
+    order = np.lexsort((term, lang))
+    lang, term = lang[order], term[order]
+    first = np.flatnonzero(np.append(len(term) > 0, (term[1:] != term[:-1]) | (lang[1:] != lang[:-1])))
+    values = [np.fromiter((n for found in table.values() for n in found.values()), np.int64, len(of))[order]
+              for table in (documents, counts)]
+    sources = pa.array([source for _, source in groups], pa.string()).take(pa.array(of[order]))
+    found = pa.StructArray.from_arrays([sources, *map(pa.array, values)], ["source", "documents", "count"])
+    return pa.RecordBatch.from_arrays(
+        [langs.dictionary.take(pa.array(lang[first])), terms.dictionary.take(pa.array(term[first])).cast(pa.string()),
+         pa.ListArray.from_arrays(pa.array(np.append(first, len(term)), pa.int32()), found)], ["lang", "term", "found"])
 
-    def held() -> pa.RecordBatch:
-        keys = [(*group, term) for group, found in counts.items() for term in found]
-        columns = list(zip(*keys)) or [[], [], []]
-        batch = pa.RecordBatch.from_arrays([
-            pa.array(columns[0], pa.string()), pa.array(columns[1], pa.string()),
-            pa.array(columns[2], pa.binary()).cast(pa.string()),
-            pa.array([n for found in documents.values() for n in found.values()], pa.int64()),
-            pa.array([n for found in counts.values() for n in found.values()], pa.int64()),
-        ], ["lang", "source", "term", "documents", "count"])
-        counts.clear()
-        documents.clear()
-        return batch
 
+def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts, documents = defaultdict(Counter), defaultdict(Counter)
     for batch in batches:
         texts = batch.column("text").cast(pa.binary())
         for lang, text, copies in zip(batch.column("lang").to_pylist(), texts, batch.column("copies").to_pylist()):
@@ -74,16 +79,24 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 else:
                     counts[key].update({term: n * times for term, n in terms.items()})
                     documents[key].update(dict.fromkeys(terms, times))
-            if sum(map(len, counts.values())) > _HELD_TERMS:
-                yield held()
-    yield held()
+        if sum(map(len, counts.values())) > _HELD_TERMS:
+            yield _tally(counts, documents)
+            counts.clear()
+            documents.clear()
+    if counts:
+        yield _tally(counts, documents)
 
 
 def count_terms(texts: DataFrame) -> DataFrame:
-    """(lang, source, term, documents, count) of collapsed texts, weighted by their copies."""
+    """(lang, term, source, documents, count) of collapsed texts, weighted by their copies.
+
+    Tasks add up what they count, and the rest is dealt out by language and term alone, which
+    later groupings by term keep to.
+    """
     ship_package(texts.sparkSession)
-    schema = "lang string, source string, term string, documents long, count long"
-    return (texts.mapInArrow(_count_batches, schema).groupBy("lang", "term", "source")
+    schema = "lang string, term string, found array<struct<source: string, documents: long, count: long>>"
+    return (texts.mapInArrow(_count_batches, schema).repartition("lang", "term")
+            .select("lang", "term", F.inline("found")).groupBy("lang", "term", "source")
             .agg(F.sum("documents").alias("documents"), F.sum("count").alias("count")))
 
 

@@ -94,6 +94,18 @@ def test_full_texts_of_licenses(spark):
         "MIT/a.c": "MIT", "none/LICENSE": licenses.RESERVED, "none/a.c": licenses.RESERVED}
 
 
+def test_licence_files_with_several_sections(spark):
+    """Made-up files: an own licence before those of others, and rights given beside a reservation."""
+    texts = dict(licenses.license_texts())
+    rule = "\n\n" + "-" * 60 + "\n\n"
+    files = spark.createDataFrame([
+        ("a/LICENSE.txt", texts["Apache-2.0"] + rule + "This project includes code of others.\n" + texts["BSD-3-Clause"]
+         + rule + texts["MIT"]),
+        ("b/LICENSE", "Copyright (C) 2000 A. Person.\nAll rights reserved.\n\nRedistribution in any form is permitted if the "
+                      "authors are thanked, and if no product carries their names.")], "path string, text string")
+    assert {row.path: row.license for row in licenses.scan_licenses(files).collect()} == {"a/LICENSE.txt": "Apache-2.0", "b/LICENSE": None}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, quality int")

@@ -17,9 +17,14 @@ ODD = ["", None, "'s", "''s", " 's", "it's we'll 'Re 're x'", "  \n a", "a \n\n
        "naïve œuvre", "日本 語", "1234 5a b6", "a\tb\t\tc", "!'s", " '", "x\n'tall", "\U0001f600 ​", "x" * 3000]
 
 
+def _alike() -> list[str]:
+    """Two made-up words that polynomial hashes modulo a power of two can't tell apart."""
+    return ["".join("ab"[(n.bit_count() + first) % 2] for n in range(1024)) for first in (0, 1)]
+
+
 def _texts() -> list[str | None]:
     chance = random.Random(5)
-    return ODD + ["".join(chance.choices("ab' s\n\tt19!é.<lvre  ", k=chance.randint(1, 30))) for _ in range(2000)]
+    return ODD + _alike() + ["".join(chance.choices("ab' s\n\tt19!é.<lvre  ", k=chance.randint(1, 30))) for _ in range(2000)]
 
 
 @pytest.fixture(scope="module")
