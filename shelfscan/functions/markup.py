@@ -84,6 +84,8 @@ _TOKEN = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
     re.S)
 _ATTRIBUTE = re.compile(r"""([^\s=/>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""")
+# The attributes that matter, as a quick test before all of a tag's are read.
+_READ_ATTRIBUTES = re.compile("class|aria-label", re.I)
 # Elements whose content is raw text, not markup.
 _RAW_TEXT = frozenset({"script", "style"})
 
@@ -151,8 +153,7 @@ class _ListingPageReader:
             self.hidden_depth = depth
         if tag in BLOCK_ELEMENTS:
             self._break_line()
-        if self.hidden_depth is not None or ("class" not in attribute_text
-                                              and "aria-label" not in attribute_text):
+        if self.hidden_depth is not None or not _READ_ATTRIBUTES.search(attribute_text):
             return
         attributes = _attributes(attribute_text)
         if tag == "a" and not self.next_found and attributes.get("aria-label") == NEXT_LABEL:
@@ -162,11 +163,12 @@ class _ListingPageReader:
         if not classes:
             return
         classes = frozenset(classes.split())
+        around = list(self.open_cards)
         if CARD_CLASSES <= classes:
             card = {"name": None, "price_text": None}
             self.cards.append(card)
             self.open_cards.append((depth, card))
-        for _, card in self.open_cards:
+        for _, card in around:
             if card["name"] is None and NAME_CLASSES <= classes and not self._capturing(card, "name"):
                 self.captures.append(_Capture(depth, card, "name"))
             if card["price_text"] is None and PRICE_CLASSES <= classes and not self._capturing(card, "price_text"):

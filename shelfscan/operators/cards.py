@@ -104,12 +104,12 @@ def offers(cards: DataFrame, *more: str) -> DataFrame:
 def reached_cards(cards: DataFrame) -> DataFrame:
     """Per category, the cards up to and including the first fatal one, which ends its crawl.
 
-    The first fatal card per category is a table of one row per category,
-    broadcast back; no window orders the cards of a category in one task.
+    The first fatal card per category is a table of one row per category; no window orders
+    the cards of a category in one task. ``cards`` is read twice, so stage it first.
     """
     first = (cards.filter(prices.is_fatal(F.col("status"))).groupBy("category_ord")
              .agg(F.min(F.struct("page_no", "card_pos")).alias("_fatal")))
-    return (cards.join(F.broadcast(first), "category_ord", "left")
+    return (cards.join(broadcast_if_small(first), "category_ord", "left")
             .filter(F.col("_fatal").isNull() | (F.struct("page_no", "card_pos") <= F.col("_fatal")))
             .drop("_fatal"))
 
@@ -126,7 +126,7 @@ def first_fatal_cards(cards: DataFrame) -> DataFrame:
     pos = F.struct("page_no", "card_pos")
     fatal_pos = F.struct(F.col("_fatal.page_no"), F.col("_fatal.card_pos"))
     counts = (cards.filter(F.col("status") == prices.OK)
-              .join(F.broadcast(first.select("category_ord", "_fatal")), "category_ord")
+              .join(broadcast_if_small(first.select("category_ord", "_fatal")), "category_ord")
               .groupBy("category_ord")
               .agg(F.count_if(pos < fatal_pos).alias("offers_before"),
                    F.count_if(pos > fatal_pos).alias("offers_after")))

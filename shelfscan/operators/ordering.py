@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscan.settings import stage
+from shelfscan.settings import broadcast_if_small, stage
 
 # monotonically_increasing_id() keeps the partition index above this bit.
 _ROW_BITS = 33
@@ -74,9 +74,8 @@ def rank_within(keys: DataFrame, group_cols: Sequence[str], order_col: str | Seq
                 out_col: str) -> DataFrame:
     """Rank ``order_col`` (one column or several) within each group, from 1 and without gaps.
 
-    ``keys`` must hold each (group, order) pair once. The groups must be few (here
-    they are the listed categories, whose count is checked when they are selected):
-    the offsets table holds at most one row per partition plus one per group.
+    ``keys`` must hold each (group, order) pair once. The offsets table holds at most one row
+    per partition plus one per group, and is broadcast if that is few.
     """
     order_cols = [order_col] if isinstance(order_col, str) else order_col
     ranged = _ranged(keys, [*group_cols, *order_cols])
@@ -86,7 +85,7 @@ def rank_within(keys: DataFrame, group_cols: Sequence[str], order_col: str | Seq
     offsets = stats.select(_PART, *group_cols, "_first",
                            F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
     return (
-        ranged.join(F.broadcast(offsets), [_PART, *group_cols])
+        ranged.join(broadcast_if_small(offsets), [_PART, *group_cols])
         .withColumn(out_col, (F.col("_before") + F.col(_LOCAL) - F.col("_first") + 1).cast("int"))
         .drop(_PART, _LOCAL, "_before", "_first")
     )

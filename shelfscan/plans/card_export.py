@@ -13,7 +13,7 @@ from shelfscan.operators import cards as card_ops
 from shelfscan.operators import loading, pages, reports
 from shelfscan.plans.refresh import QUARANTINE, STOP, plan_load
 from shelfscan.schemas import REJECT_COLUMNS, REJECTS
-from shelfscan.settings import fresh_folder, temporary_stages
+from shelfscan.settings import fresh_folder, stage, temporary_stages
 from shelfscan.sinks.product_table import ProductTable, SnapshotTable
 from shelfscan.sources import tables
 
@@ -73,7 +73,7 @@ def card_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def first_fatal_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return card_ops.first_fatal_cards(kept_cards(spark, tables_dir))
+    return card_ops.first_fatal_cards(stage(kept_cards(spark, tables_dir), "rated-cards"))
 
 
 def reject_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ def extract_offers(listing_pages: DataFrame, categories: DataFrame, on_error: st
     """Accepted offers before any table constraint; repeated and long names kept."""
     cards = extract(listing_pages, categories).cards
     if on_error == STOP:
-        cards = card_ops.stop_at_first_fatal(cards)
+        cards = card_ops.stop_at_first_fatal(stage(cards, "rated-cards"))
     return card_ops.offers(cards)
 
 

@@ -33,6 +33,13 @@ def test_page_cards_and_next_link():
     assert next_class == "page-link"
 
 
+def test_upper_case_markup_and_card_with_name_classes():
+    page = ('<DIV CLASS="col-md-4 col-xs-12 producto ng-scope nombre-producto ng-binding precio">x'
+            '<B Class="nombre-producto ng-binding">Sal</B><I CLASS="precio ng-binding">$ 5</I></DIV>'
+            '<A ARIA-LABEL="Next" CLASS="on">»</A>')
+    assert read_listing_page(page) == ([("Sal", "$ 5")], "on")
+
+
 def test_missing_next_and_empty_class():
     assert read_listing_page("<div>no cards</div>") == ([], None)
     assert read_listing_page('<a aria-label="Next">»</a>')[1] == ""
