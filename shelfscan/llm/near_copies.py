@@ -53,6 +53,7 @@ _COUNT_BITS = 18
 
 # Ids sent to every task at most (8 MB); a larger set of ids is joined by a shuffle.
 _BROADCAST_IDS = 1_000_000
+_BROADCAST_PLACES = 500_000
 
 # Odd factors, one for each place of a word in a shingle and one for each missing word.
 _WORD_FACTORS = np.uint64(1) | np.random.Generator(np.random.PCG64(11)).integers(
@@ -162,7 +163,9 @@ def _regions(signed: DataFrame) -> DataFrame:
 def _with_sets(documents: DataFrame, places: DataFrame) -> DataFrame:
     """The set of each document once for every place (pivot, i, j, probe, component) it takes."""
     wanted = places.groupBy("id").agg(F.collect_list(F.struct("pivot", "i", "j", "probe", "component")).alias("places"))
-    rows = documents.join(broadcast_if_small(wanted.withColumnRenamed("id", "doc_id"), _BROADCAST_IDS // 5), "doc_id")
+    wanted = wanted.withColumnRenamed("id", "doc_id")
+    # A place takes some 40 bytes, so this bounds what is broadcast, however many a document has.
+    rows = documents.join(F.broadcast(wanted) if places.count() <= _BROADCAST_PLACES else wanted, "doc_id")
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -29,8 +29,9 @@ from shelfscan.settings import StagedTables, fresh_folder, ship_package
 
 LINK_COSINE = 0.9
 
-# Vectors of a shard at most, so that its index fits in one task; there are at least four shards.
-SHARD_VECTORS = 1_000_000
+# Bytes of a shard's vectors in double precision, at most, so that its index fits in one task;
+# there are at least four shards.
+SHARD_BYTES = 1 << 29
 LEAST_SHARDS = 4
 
 AUDIT_VECTORS = 256
@@ -249,8 +250,8 @@ def near_vectors(embeddings: DataFrame, cosine: float = LINK_COSINE) -> DataFram
     ``embeddings`` needs ``vec_id`` and ``embedding`` (an array of numbers); other columns are
     ignored. Rows link when their cosine is at least ``cosine`` (above 0).
     ``n_links`` counts the other rows found to link directly, ``component_id`` is the smallest vec_id that links lead to, and
-    ``kept`` marks the rows that bear it. A vector that is null, empty, zero, of another
-    length than most, or has a null or non-finite component links with nothing. A row without
+    ``kept`` marks the rows that bear it. A vector that is null, empty, zero, or has
+    a null or non-finite component links with nothing; others link with those of their length. A row without
     a vec_id links with nothing either and is kept.
     """
     spark = embeddings.sparkSession
@@ -263,15 +264,29 @@ def near_vectors(embeddings: DataFrame, cosine: float = LINK_COSINE) -> DataFram
     rows = embeddings.select(
         F.col("vec_id").cast("long"), F.when(sound & F.col("vec_id").isNotNull(), F.transform(vector, lambda x: x + 0.0))
         .alias("embedding"))
-    lengths = rows.groupBy(F.size("embedding").alias("n")).count().filter("n > 0").orderBy(F.desc("count"), "n").first()
-    length = lengths["n"] if lengths else 0
-    rows = tables.stage(rows.withColumn("embedding", F.when(F.size("embedding") == length, F.col("embedding")))
-                        .withColumn("digest", F.sha2(F.to_json("embedding"), 256)), "vectors")
+    rows = tables.stage(rows.withColumn("digest", F.sha2(F.to_json("embedding"), 256)), "vectors")
+    # A corpus has one length of vectors, or a few from different models.
+    lengths = [row.n for row in rows.select(F.size("embedding").alias("n")).filter("n > 0").distinct().orderBy("n").collect()]
+    groups = None
+    for length in lengths:
+        found = _linked(rows.filter(F.size("embedding") == length), length, cosine, tables)
+        groups = found if groups is None else groups.union(found)
+    if groups is None:
+        groups = spark.createDataFrame([], "digest string, n_links long, component_id long")
+    component = F.coalesce("component_id", "vec_id")
+    return rows.select("vec_id", "digest").join(groups, "digest", "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
+        F.col("vec_id").eqNullSafe(component).alias("kept"))
+
+
+def _linked(rows: DataFrame, length: int, cosine: float, tables: StagedTables) -> DataFrame:
+    """(digest, n_links, component_id) of every different vector, all of one length."""
+    spark = rows.sparkSession
     different = tables.stage(
-        rows.filter("embedding IS NOT NULL").groupBy("digest")
+        rows.groupBy("digest")
         .agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("embedding").alias("embedding")),
         "different-vectors")
-    shards = max(LEAST_SHARDS, -(-different.count() // SHARD_VECTORS))
+    shards = max(LEAST_SHARDS, -(-different.count() * length * 8 // SHARD_BYTES))
     built = tables.stage(
         _build_shards(different.select("id", "copies", "embedding"), shards, fresh_folder(spark, "graphs"), cosine),
         "graph-paths")
@@ -286,10 +301,7 @@ def near_vectors(embeddings: DataFrame, cosine: float = LINK_COSINE) -> DataFram
         .select("digest", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                 F.coalesce("component_id", "id").alias("component_id")), "vector-groups")
     tables.free(different, built, found)
-    component = F.coalesce("component_id", "vec_id")
-    return rows.select("vec_id", "digest").join(groups, "digest", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
-        F.col("vec_id").eqNullSafe(component).alias("kept"))
+    return groups
 
 
 def label_near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

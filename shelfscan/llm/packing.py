@@ -2,9 +2,9 @@
 
 Longer documents are cut into full pieces and one rest. Which pieces share a sequence is
 decided on the histogram of piece lengths, which has at most one entry a length however
-many documents there are. From the longest piece down, the gap it leaves is filled exactly
-by one, two or three shorter pieces, as long as pieces of those lengths are available; what
-has no exact complement goes where it fits best. A plan entry stands for as many equal
+many documents there are. From the longest piece down, an index of the sums of one, two and
+three lengths tells which available pieces fill the gap exactly; what has no exact complement
+goes where it fits best. A plan entry stands for as many equal
 sequences as the histogram allows. Pieces then take their places by their rank among the
 pieces of the same length.
 """
@@ -34,27 +34,47 @@ _NUMBER_BITS = 44
 PLAN_COLUMNS = ["length", "first_number", "last_number", "sequence_id", "offset"]
 
 
-def _complement(counts: np.ndarray, gap: int) -> tuple[int, ...] | None:
-    """One, two or three available lengths that add up to ``gap``; the longest pieces first."""
-    if counts[gap]:
-        return (gap,)
-    available = np.flatnonzero(counts[:gap])[::-1]
-    for longest in available:
-        rest = gap - int(longest)
-        if rest <= longest and counts[rest] > (rest == longest):
-            return int(longest), rest
-    for longest in available:
-        rest = gap - int(longest)
-        second = available[(available <= longest) & (available < rest)]
-        third = rest - second
-        fits = (third <= second) & (counts[third] > 0)
-        for a, b in zip(second[fits], third[fits]):
-            used = (int(longest), int(a), int(b))
-            if all(counts[n] >= used.count(n) for n in used):
-                return used
-        if 3 * longest < gap:
-            break
-    return None
+class SumIndex:
+    """Exact complements: which one, two or three available lengths add up to a sum.
+
+    ``pairs`` and ``triples`` hold, for every sum, the longest piece of its first combination
+    that may still be available. Pieces only become fewer, so an entry moves on once its
+    combination is used up and never back.
+    """
+
+    def __init__(self, counts: np.ndarray):
+        self.counts = counts  # kept up to date by the caller
+        sums = np.arange(len(counts))
+        self.pairs, self.triples = np.maximum(sums - 1, 0), np.maximum(sums - 2, 0)
+
+    def _available(self, *lengths: int) -> bool:
+        return all(self.counts[n] >= lengths.count(n) for n in lengths)
+
+    def _pair(self, total: int) -> tuple[int, ...] | None:
+        longest = int(self.pairs[total])
+        while 2 * longest >= total and not self._available(longest, total - longest):
+            longest -= 1
+        self.pairs[total] = longest
+        return (longest, total - longest) if 2 * longest >= total else None
+
+    def _triple(self, total: int) -> tuple[int, ...] | None:
+        longest, found = int(self.triples[total]), None
+        while 3 * longest >= total and not found:
+            if self.counts[longest]:
+                rest = total - longest
+                second = np.arange(min(longest, rest - 1), (rest - 1) // 2, -1)
+                both = second[(self.counts[second] > 0) & (self.counts[rest - second] > 0)]
+                found = next(((longest, int(n), rest - int(n)) for n in both
+                              if self._available(longest, int(n), rest - int(n))), None)
+            longest -= not found
+        self.triples[total] = longest
+        return found
+
+    def complement(self, gap: int) -> tuple[int, ...] | None:
+        """Available lengths that fill ``gap`` exactly, or None."""
+        if self.counts[gap]:
+            return (gap,)
+        return (self._pair(gap) or self._triple(gap)) if gap > 1 else None
 
 
 def _best_fit(counts: np.ndarray, gap: int) -> tuple[int, ...]:
@@ -77,6 +97,7 @@ def plan_sequences(counts: np.ndarray, capacity: int) -> pd.DataFrame:
     counts = np.append(counts, np.zeros(capacity + 1 - len(counts), np.int64)).astype(np.int64)
     taken = np.zeros(capacity + 1, np.int64)
     rows, next_sequence = [], 0
+    sums = SumIndex(counts)
     length = capacity
     while length:
         if not counts[length]:
@@ -84,7 +105,7 @@ def plan_sequences(counts: np.ndarray, capacity: int) -> pd.DataFrame:
             continue
         counts[length] -= 1
         gap = capacity - length
-        others = (_complement(counts, gap) or _best_fit(counts, gap)) if gap else ()
+        others = (sums.complement(gap) or _best_fit(counts, gap)) if gap else ()
         counts[length] += 1
         used = (length, *others)
         times = int(min(counts[n] // used.count(n) for n in used))

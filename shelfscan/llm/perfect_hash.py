@@ -8,6 +8,7 @@ set bits before its own.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -42,9 +43,14 @@ class PerfectHash:
             keys = keys[hits[at] > 1]
         return cls(np.array(sizes, np.int64), np.concatenate([*levels, np.zeros(0, np.uint8)]))
 
+    @cached_property
+    def _ranks(self) -> np.ndarray:
+        """Set bits up to each position, added up once for all look-ups."""
+        return np.cumsum(self.bits, dtype=np.int64)
+
     def slots(self, keys: np.ndarray) -> np.ndarray:
         """The slot of each key; -1, or any slot, for a key that was not built in."""
-        before = np.cumsum(self.bits, dtype=np.int64)
+        before = self._ranks
         found = np.full(len(keys), -1, np.int64)
         start = 0
         for level, size in enumerate(self.sizes):

@@ -132,18 +132,24 @@ def fit_positive_unlabelled(positives: np.ndarray, unlabelled: np.ndarray, prior
 
 def _sample(statistics: DataFrame, rows: int) -> np.ndarray:
     """Up to ``rows`` different rows of statistics, those with the smallest hashes."""
-    different = statistics.select("statistics").distinct()
-    values = different.orderBy(F.xxhash64("statistics")).limit(rows).toPandas()["statistics"]
+    statistics = statistics.select("statistics", F.xxhash64("statistics").alias("hash"))
+    # Only hashes below a limit are sorted: about twice as many rows as wanted, whatever their number.
+    different = statistics.agg(F.approx_count_distinct("hash")).first()[0]
+    limit = min(2 ** 64 * 2 * (rows + 100) // max(different, 1), 2 ** 64 - 1) - 2 ** 63
+    smallest = statistics.filter(F.col("hash") <= limit).distinct().orderBy("hash").limit(rows)
+    values = smallest.toPandas()["statistics"]
     return _matrix(values) if len(values) else np.zeros((0, 1))
 
 
 def fit_quality(measured: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel | None:
-    """Fit a model on documents with statistics; None without any positive or unlabelled one."""
+    """Fit a model on documents with statistics; None without any positive one."""
     known = labels.filter("quality IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     labelled = measured.join(known, "doc_id", "left")
     prior = known.agg(F.avg("quality")).first()[0]
     positives = _sample(labelled.filter("quality = 1"), sample_rows)
     unlabelled = _sample(labelled.filter("quality IS NULL"), sample_rows)
+    if not len(unlabelled):  # every document has a label: all together are the mixture
+        unlabelled = _sample(measured, sample_rows)
     return fit_positive_unlabelled(positives, unlabelled, prior) if len(positives) and len(unlabelled) else None
 
 
@@ -152,7 +158,8 @@ def score_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = SA
 
     ``documents`` needs ``doc_id`` and ``text``; ``labels`` has doc_id and quality (1 good, 0
     bad) of the documents to learn from. Null and empty texts are scored like any text. Rows
-    without a doc_id are scored, too. Without any positive label every score is 0.5.
+    without a doc_id are scored, too. Without any positive label every score is 0.5. If every
+    document has a label, all of them stand in for the unlabelled ones.
     """
     tables = StagedTables(documents.sparkSession)
     measured = tables.stage(_with_statistics(documents), "text-statistics")

@@ -29,6 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfscan.llm.batches import expand_ranges
 from shelfscan.llm.library_tokens import tokenized
 from shelfscan.llm.perfect_hash import PerfectHash, fingerprints
 from shelfscan.llm.words import id_bytes
@@ -54,6 +55,8 @@ def _write_shard(path: str, batches: Iterator[pa.RecordBatch], end_id: int, widt
         for batch in batches:
             for ids in batch.column("ids"):
                 own = np.frombuffer(ids.as_buffer(), "<u4")
+                if len(own) and width == 2 and own.max() >= 1 << 16:
+                    raise ValueError("an id needs more than 2 bytes: name the vocabulary's size")
                 out.write(np.append(own, end_id).astype(f"<u{width}").tobytes())
                 sizes.append(len(own) + 1)
             unnamed += batch.column("doc_id").null_count
@@ -174,19 +177,24 @@ def read_token_shards(shards: DataFrame) -> DataFrame:
             for row in batch.to_pylist():
                 shard = Shard.open(row["file"])
                 rows = len(shard.doc_ids)
-                named = shard.doc_ids[shard.unnamed:]
-                found = shard.find(named)
-                if not np.array_equal(shard.doc_ids[found], named):
+                place = np.arange(rows)
+                # The first document of each id is where the index says; the others have no key.
+                ids, at = np.unique(shard.doc_ids[shard.unnamed:], return_index=True)
+                place[shard.unnamed + at] = shard.find(ids)
+                if (place < 0).any() or not np.array_equal(shard.doc_ids[place], shard.doc_ids):
                     raise ValueError(f"{row['file']}: the index does not match the documents")
+                starts, sizes = shard.starts[place], np.diff(shard.starts)[place]
                 first = 0
                 while first < rows:
                     last = int(np.searchsorted(shard.starts, shard.starts[first] + _READ_IDS, side="right")) - 1
                     last = min(max(last, first + 1), rows)
                     missing = np.arange(first, last) < shard.unnamed
+                    own = starts[first:last]
+                    block = shard.ids(int(place[first:last].min()), int(place[first:last].max()) + 1)
                     yield pa.RecordBatch.from_arrays([
                         pa.array(shard.doc_ids[first:last], pa.int64(), mask=missing),
-                        pa.array(shard.starts[first:last] + row["start"], pa.int64()),
-                        id_bytes(shard.ids(first, last), np.diff(shard.starts[first:last + 1]))],
+                        pa.array(own + row["start"], pa.int64()),
+                        id_bytes(block[expand_ranges(own - own.min(), sizes[first:last])], sizes[first:last])],
                         ["doc_id", "start", "ids"])
                     first = last
 

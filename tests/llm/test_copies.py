@@ -20,7 +20,7 @@ ODD = [(1, None), (2, ""), (3, " \n"), (4, "a b"), (5, "ab"), (5, "ab"), (6, "A
 def test_exact_copies_agree_with_sql(spark, data_root, folder):
     tables_dir = f"{data_root}/{folder}"
     got = spark_rows(exact_copies.label_exact_copies(spark, tables_dir))
-    assert got == duck_rows(exact_copies.EXACT_COPIES_SQL, tables_dir, ["documents"])
+    assert got == duck_rows(exact_copies.EXACT_COPIES_SQL, tables_dir)
 
 
 def test_exact_copies_of_odd_rows(spark):
@@ -98,6 +98,13 @@ def test_near_copies_agree_with_brute_force(spark, monkeypatch, block):
     assert sorted(map(tuple, got.collect())) == _brute_force(rows)
 
 
+def test_words_that_only_look_alike_do_not_link(spark):
+    """Two made-up words whose polynomial hashes modulo a power of two are equal."""
+    words = ["".join("ab"[(n.bit_count() + first) % 2] for n in range(1024)) for first in (0, 1)]
+    rows = near_copies.near_copies(spark.createDataFrame(list(enumerate(words)), "doc_id long, text string")).collect()
+    assert {row.component_id for row in rows} == {0, 1}
+
+
 def test_near_copies_of_odd_rows(spark):
     rows = near_copies.near_copies(spark.createDataFrame(ODD, SCHEMA)).collect()
     assert len(rows) == len(ODD)

@@ -62,6 +62,10 @@ def test_quality_of_odd_texts(spark):
     rows = quality.score_quality(documents, labels).collect()
     assert len(rows) == len(ODD)
     assert all(0 <= row.score <= 1 for row in rows)
+    sound, poor = ["The cat sat on the old mat, and slept."] * 20, ["$$$ 99 !!! zz$$ @@ 7"] * 20  # made up
+    texts = spark.createDataFrame([(n, f"{text} {n}") for n, text in enumerate(sound + poor)], SCHEMA)
+    every = spark.createDataFrame([(n, int(n < 20)) for n in range(40)], "doc_id long, quality int")
+    assert {row.doc_id for row in quality.keep_good(texts, every).collect()} == set(range(20))
     without = quality.score_quality(documents, labels.filter("quality = 0")).collect()
     assert {row.score for row in without} == {0.5}
 

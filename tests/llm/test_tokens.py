@@ -24,7 +24,7 @@ def _alike() -> list[str]:
 
 def _texts() -> list[str | None]:
     chance = random.Random(5)
-    return ODD + _alike() + ["".join(chance.choices("ab' s\n\tt19!é.<lvre  ", k=chance.randint(1, 30))) for _ in range(2000)]
+    return ODD + ["".join(chance.choices("ab' s\n\tt19!é.<lvre  ", k=chance.randint(1, 30))) for _ in range(2000)]
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +38,7 @@ def _expected(tokenizer: Tokenizer, texts) -> list[list[int]]:
 
 @pytest.mark.parametrize("encode", [bpe.encode, library_tokens.tokenized])
 def test_ids_are_those_of_the_library(spark, tokenizer, encode):
-    texts = _texts()
+    texts = _texts() + _alike()
     rows = encode(spark.createDataFrame(list(enumerate(texts)), SCHEMA)).collect()
     got = {row.doc_id: np.frombuffer(row.ids, "<u4").tolist() for row in rows}
     assert [got[n] for n in range(len(texts))] == _expected(tokenizer, texts)

@@ -44,11 +44,13 @@ def test_dense_groups_do_not_hide_each_other(spark):
 
 def test_odd_vectors_link_with_nothing(spark):
     rows = [(1, [1.0, 0.0]), (2, [3.0, 0.0]), (3, None), (4, [0.0, 0.0]), (5, [float("nan"), 1.0]), (6, [None, 1.0]),
-            (7, []), (8, [1.0]), (None, [1.0, 0.0]), (9, [1e200, 0.0]), (10, [-0.0, 1.0]), (11, [0.0, 1.0])]
+            (7, []), (8, [1.0]), (None, [1.0, 0.0]), (9, [1e200, 0.0]), (10, [-0.0, 1.0]), (11, [0.0, 1.0]),
+            (12, [1.0, 0.0, 0.0]), (13, [2.0, 0.1, 0.0])]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     got = {row.vec_id: tuple(row)[1:] for row in near_vectors.near_vectors(frame).collect()}
     assert got[1] == (2, 1, True) and got[2] == got[9] == (2, 1, False)
     assert got[10] == (1, 10, True) and got[11] == (1, 10, False)
+    assert got[12] == (1, 12, True) and got[13] == (1, 12, False)  # of another length than the others
     assert all(got[n] == (0, n, True) for n in (3, 4, 5, 6, 7, 8, None))
     assert near_vectors.near_vectors(frame.limit(0)).count() == 0
 
