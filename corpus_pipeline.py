@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscan.llm import exact_copies, language, near_copies, packing, quality
-from shelfscan.settings import stage
+from shelfscan.settings import StagedTables, fresh_folder, temporary_stages
 
 # Rows that Spark hands to Python at once. Documents can be long, and with the default of
 # 10,000 the batches of two tasks alone take hundreds of MB.
@@ -60,8 +60,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the stored documents; returns the places of their pieces."""
-    documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    """Apply all stages to the stored documents; returns the places of their pieces.
+
+    What a stage staged, and the documents that it read, are removed once its result is written.
+    """
+    documents, results = spark.read.parquet(f"{tables_dir}/documents.parquet"), StagedTables(spark)
     for name, apply in STAGES:
-        documents = stage(apply(spark, documents, tables_dir), name.replace(" ", "-"))
+        with temporary_stages(spark):
+            result, path = apply(spark, documents, tables_dir), fresh_folder(spark, name.replace(" ", "-"))
+            result.write.parquet(path)
+        results.free(documents)
+        documents = results.keep(spark.read.schema(result.schema).parquet(path), path)
     return documents

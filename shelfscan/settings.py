@@ -62,7 +62,7 @@ _temporary_paths: ContextVar[list[str] | None] = ContextVar("temporary_paths", d
 
 @contextmanager
 def temporary_stages(spark: SparkSession) -> Iterator[None]:
-    """Remove every table that ``stage`` writes inside the block when the block ends.
+    """Remove every table that is staged inside the block when the block ends.
 
     For jobs whose results are committed elsewhere by then. A DataFrame that is used after
     the block must not read a table staged in it.
@@ -77,6 +77,13 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
             delete_folder(spark, path)
 
 
+def _staging_folder(spark: SparkSession, label: str) -> str:
+    path = fresh_folder(spark, label)
+    if (temporary := _temporary_paths.get()) is not None:
+        temporary.append(path)
+    return path
+
+
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once as Parquet in the scratch folder and read it back.
 
@@ -84,9 +91,7 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     pushdown, and a lost executor re-reads files instead of recomputing.
     """
     spark = df.sparkSession
-    path = fresh_folder(spark, label)
-    if (temporary := _temporary_paths.get()) is not None:
-        temporary.append(path)
+    path = _staging_folder(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -104,11 +109,15 @@ class StagedTables:
 
     def stage(self, df: DataFrame, label: str) -> DataFrame:
         """As ``stage``, and remember the folder for ``free``."""
-        path = fresh_folder(self._spark, label)
+        path = _staging_folder(self._spark, label)
         df.write.parquet(path)
         staged = self._spark.read.schema(df.schema).parquet(path)
-        self._paths.append((staged, path))
-        return staged
+        return self.keep(staged, path)
+
+    def keep(self, table: DataFrame, path: str) -> DataFrame:
+        """Take over ``table``, which the same job wrote to ``path``, for ``free``."""
+        self._paths.append((table, path))
+        return table
 
     def free(self, *tables: DataFrame) -> None:
         """Remove the folders of ``tables``, each returned by this object's ``stage``."""
