@@ -67,7 +67,8 @@ def misspelled_names(offer_feed: DataFrame, site_names: DataFrame) -> DataFrame:
     known = stage(_folded(site_names.select("name").distinct()).select(F.col("folded").alias("site_name")).distinct(),
                   "site-names")
     unknown = stage(fed.join(known, F.col("fed_name") == F.col("site_name"), "left_anti"), "unknown-names")
-    pairs = _shortened(unknown, "fed_name", "i").join(_shortened(known, "site_name", "j"), "rest")
+    # Spark would judge the index by the size of the names alone, and broadcast far more than that.
+    pairs = _shortened(unknown, "fed_name", "i").join(_shortened(known, "site_name", "j").hint("merge"), "rest")
     first = F.least("i", "j")
 
     def part(start: Column, length) -> Column:
