@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscan import schemas
+from shelfscan.functions.names import fold_name
 from shelfscan.operators import cards as card_ops
-from shelfscan.operators import catalogue, crawl_runs, price_history
+from shelfscan.operators import catalogue, crawl_runs, price_history, product_categories
 from shelfscan.operators.feed import priced_offers
 from shelfscan.plans import listing
 from shelfscan.plans.card_export import CARD_STATUS_RULES_SQL, KEPT_CARDS_SQL
@@ -17,6 +20,8 @@ from shelfscan.sources import tables
 from shelfscan.streaming.jobs import file_stream
 from shelfscan.streaming.price_history import keep_price_history
 
+log = logging.getLogger(__name__)
+
 
 def _exported_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offers of the exported cards, with their capture time."""
@@ -61,6 +66,27 @@ def misspelled_feed_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalogue.misspelled_names(tables.offer_feed(spark, tables_dir), site)
 
 
+def _labelled_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cards = (tables.card_texts(spark, tables_dir).select("name", "category")
+             .union(tables.crawl_cards(spark, tables_dir).select("name", "category")))
+    return stage(product_categories.labelled_products(cards, tables.categories(spark, tables_dir)), "labelled-products")
+
+
+def categorise_fed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The listed category of every fed name, by the site's cards; logs how often words tell it rightly."""
+    labelled = _labelled_products(spark, tables_dir)
+    tested = product_categories.category_accuracy(labelled).agg(F.sum("right_products"), F.sum("products")).first()
+    log.info("Right category for %s of %s products kept out of learning", *tested)
+    names = tables.offer_feed(spark, tables_dir).filter("name IS NOT NULL").select("name").distinct()
+    return product_categories.categorise_names(
+        stage(names.withColumn("product", fold_name(F.col("name"))), "fed-names"), labelled)
+
+
+def product_category_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each category, how many products kept out of learning the words put in it rightly."""
+    return product_categories.category_accuracy(_labelled_products(spark, tables_dir))
+
+
 def feed_site_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each fed offer with the site's price for the product when the offer arrived."""
     return crawl_runs.prices_at_arrival(priced_offers(tables.offer_feed(spark, tables_dir)),
