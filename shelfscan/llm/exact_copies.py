@@ -1,10 +1,10 @@
 """Exact copies of documents, found by a two-pass Bloom filter before anything shuffles.
 
 Texts are equal when they are identical without white space. The first pass hashes every
-text and marks, in a Bloom filter, the positions that two or more rows fall on. The second
-pass looks every row up: a row with an unmarked position cannot have a copy and passes
-straight through; only the others are grouped by their hash. Everything is built from
-DataFrame functions.
+text and finds the positions that two or more rows fall on; a Bloom filter keeps them. The
+second pass looks every row up: a row with a position outside the filter cannot have a copy
+and passes straight through; only the others are grouped by their hash. Everything is built
+from DataFrame functions.
 """
 
 from __future__ import annotations
@@ -16,10 +16,15 @@ from shelfscan.settings import StagedTables
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
-# The filter takes 16 bits a row, rounded up to a power of two. It is broadcast, so it
-# never grows past 2^30 bits (128 MB): beyond some 10^8 rows more unique rows are grouped
+# Positions for each row in the first pass. They are only counted, never stored as bits, so
+# there can be many, and few rows meet by chance.
+POSITIONS_PER_ROW = 1024
+
+# The filter takes 16 bits for each position that rows share, rounded up to a power of two, so
+# it grows with the repeated texts and not with the table. It is broadcast, so it never grows
+# past 2^30 bits (128 MB): beyond some 30 million repeated texts more unique rows are grouped
 # for nothing, and the result stays the same.
-BITS_PER_ROW = 16
+BITS_PER_SHARED_POSITION = 16
 MAX_FILTER_BITS = 1 << 30
 
 EXACT_COPIES_SQL = r"""
@@ -49,36 +54,51 @@ def _digested(documents: DataFrame) -> DataFrame:
                  F.col("doc_id").alias("doc_id")).alias("rank"))
 
 
-def _positions(bits: int) -> list[Column]:
-    return [F.pmod(F.xxhash64("digest", F.lit(seed)), F.lit(bits)) + 1 for seed in (1, 2)]
+def _positions(rows: int) -> list[Column]:
+    space = _power_of_two(POSITIONS_PER_ROW * rows)
+    return [F.pmod(F.xxhash64("digest", F.lit(seed)), F.lit(space)) for seed in (1, 2)]
+
+
+def _power_of_two(least: int) -> int:
+    return 1 << max(15, (least - 1).bit_length())
+
+
+def _shared_positions(digests: DataFrame, rows: int) -> DataFrame:
+    """The positions that two or more rows fall on."""
+    return (digests.select(F.explode(F.array(*_positions(rows))).alias("position"))
+            .groupBy("position").count().filter("count > 1").select("position"))
 
 
-def _repeat_filter(digests: DataFrame, bits: int) -> DataFrame:
-    """Bitmaps of the positions that two or more rows fall on; one row per 32,768 bits."""
-    hit = (digests.select(F.explode(F.array(*_positions(bits))).alias("position"))
-           .groupBy("position").count().filter("count > 1"))
-    return (hit.groupBy(F.bitmap_bucket_number("position").alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("position")).alias("bitmap")))
+def _repeat_filter(shared: DataFrame, bits: int) -> DataFrame:
+    """Bitmaps of the shared positions, folded to ``bits``; one row per 32,768 bits."""
+    place = F.pmod("position", F.lit(bits)) + 1
+    return (shared.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bitmap")))
 
 
-def _look_up(rows: DataFrame, repeats: DataFrame, bits: int) -> DataFrame:
-    """Add ``possible``: false only for rows that are the only one with their digest."""
+def _look_up(rows: DataFrame, digests: DataFrame, tables: StagedTables) -> DataFrame:
+    """Add ``possible`` to ``rows``: false only for those that are the only one with their digest.
+
+    ``digests`` is a staged table with the digest of every row.
+    """
+    n_rows = digests.count()
+    shared = tables.stage(_shared_positions(digests, n_rows), "shared-positions")
+    bits = min(MAX_FILTER_BITS, _power_of_two(BITS_PER_SHARED_POSITION * shared.count()))
+    repeats = tables.stage(_repeat_filter(shared, bits), "repeat-filter")
+    tables.free(shared)
     possible = F.lit(True)
-    for number, position in enumerate(_positions(bits)):
+    for number, position in enumerate(_positions(n_rows)):
+        place = F.pmod(position, F.lit(bits)) + 1
         bucket, bitmap = f"bucket_{number}", f"bitmap_{number}"
         part = repeats.select(F.col("bucket").alias(bucket), F.col("bitmap").alias(bitmap))
-        rows = (rows.withColumn(bucket, F.bitmap_bucket_number(position))
+        rows = (rows.withColumn(bucket, F.bitmap_bucket_number(place))
                 .join(F.broadcast(part), bucket, "left"))
-        bit = F.bitmap_bit_position(position)
+        bit = F.bitmap_bit_position(place)
         byte = F.conv(F.hex(F.substring(F.col(bitmap), (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
         possible = possible & F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
     return rows.select("row", "digest", "rank", possible.alias("possible"))
 
 
-def _filter_bits(rows: int) -> int:
-    return min(MAX_FILTER_BITS, 1 << max(15, (BITS_PER_ROW * rows - 1).bit_length()))
-
-
 def exact_copies(documents: DataFrame) -> DataFrame:
     """For every document: which of its copies stays, and how many there are.
 
@@ -91,9 +111,7 @@ def exact_copies(documents: DataFrame) -> DataFrame:
     tables = StagedTables(documents.sparkSession)
     digests = tables.stage(
         _digested(documents.select("doc_id", "text")).withColumn("row", F.struct("row.doc_id")), "digests")
-    bits = _filter_bits(digests.count())
-    looked_up = _look_up(digests, _repeat_filter(digests, bits), bits)
-    looked_up = tables.stage(looked_up, "looked-up")
+    looked_up = tables.stage(_look_up(digests, digests, tables), "looked-up")
     tables.free(digests)
     repeated = looked_up.filter("possible")
     groups = tables.stage(
@@ -119,10 +137,8 @@ def drop_exact_copies(documents: DataFrame) -> DataFrame:
     """
     tables = StagedTables(documents.sparkSession)
     digests = tables.stage(_digested(documents).select("digest"), "digests")
-    bits = _filter_bits(digests.count())
-    repeats = tables.stage(_repeat_filter(digests, bits), "repeat-filter")
+    looked_up = _look_up(_digested(documents), digests, tables)
     tables.free(digests)
-    looked_up = _look_up(_digested(documents), repeats, bits)
     first = looked_up.filter("possible").groupBy("digest").agg(F.min_by("row", "rank").alias("row"))
     return looked_up.filter("NOT possible").select("row.*").union(first.select("row.*"))
 

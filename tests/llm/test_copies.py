@@ -9,7 +9,9 @@ import pytest
 from conftest import duck_rows, spark_rows
 
 from shelfscan.llm import exact_copies, near_copies
+from shelfscan.llm.batches import SLICE_BYTES
 from shelfscan.llm.components import connected_components
+from shelfscan.settings import StagedTables
 
 SCHEMA = "doc_id long, text string"
 ODD = [(1, None), (2, ""), (3, " \n"), (4, "a b"), (5, "ab"), (5, "ab"), (6, "A  b c"), (None, "ab"), (7, "a b c d e"),
@@ -46,6 +48,26 @@ def test_small_filter_changes_nothing(spark, monkeypatch):
     assert spark_rows(exact_copies.exact_copies(frame)) == full
 
 
+def test_filter_grows_with_repeated_texts_only(spark, monkeypatch):
+    """With a filter far too small for all rows, unique ones still pass straight through."""
+    monkeypatch.setattr(exact_copies, "MAX_FILTER_BITS", 1 << 15)
+    for n_rows in (2_000, 50_000):
+        texts = spark.range(n_rows).selectExpr("id AS doc_id", "concat('text ', greatest(id, 20)) AS text")
+        digests = exact_copies._digested(texts)
+        possible = exact_copies._look_up(digests, digests, StagedTables(spark)).filter("possible").count()
+        assert 21 <= possible <= 21 + n_rows / 100
+
+
+def test_near_copies_of_texts_longer_than_a_slice(spark):
+    chance = random.Random(3)
+    words = [f"w{chance.randrange(10**6)}" for _ in range(120_000)]
+    texts = [" ".join(words), " ".join(words[:70_000] + ["other"] + words[70_001:]), " ".join(words[:90_000])]
+    assert min(map(len, texts)) > SLICE_BYTES
+    rows = near_copies.near_copies(spark.createDataFrame(list(enumerate(texts)), SCHEMA)).collect()
+    assert {row.doc_id: (row.n_shingles, row.component_id) for row in rows} == {
+        0: (len(_shingles(texts[0])), 0), 1: (len(_shingles(texts[1])), 0), 2: (len(_shingles(texts[2])), 2)}
+
+
 def _shingles(text: str | None) -> frozenset:
     lowered = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
     words = [word for word in re.split(r"[\x20\x09-\x0D]+", lowered) if word]

@@ -10,6 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from shelfscan.llm import bpe, library_tokens, packing, token_shards
+from shelfscan.llm.batches import SLICE_BYTES
 from shelfscan.settings import fresh_folder
 
 SCHEMA = "doc_id long, text string"
@@ -44,6 +45,15 @@ def test_ids_are_those_of_the_library(spark, tokenizer, encode):
     assert [got[n] for n in range(len(texts))] == _expected(tokenizer, texts)
 
 
+@pytest.mark.parametrize("encode", [bpe.encode, library_tokens.tokenized])
+def test_texts_longer_than_a_slice(spark, tokenizer, encode):
+    chance = random.Random(7)
+    texts = [" ".join(chance.choices(_texts()[len(ODD):], k=60_000)), "short"]
+    assert len(texts[0]) > SLICE_BYTES
+    rows = encode(spark.createDataFrame(list(enumerate(texts)), SCHEMA)).orderBy("doc_id").collect()
+    assert [np.frombuffer(row.ids, "<u4").tolist() for row in rows] == _expected(tokenizer, texts)
+
+
 def test_round_trip(spark):
     texts = _texts()
     rows = bpe.decode(bpe.encode(spark.createDataFrame(list(enumerate(texts)), SCHEMA))).collect()
