@@ -117,7 +117,7 @@ def profile(hashes: np.ndarray) -> np.ndarray:
 
 
 def _signed(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """doc_id, n_shingles, a digest of the set in two halves, its profile and first shingles.
+    """id, doc_id, n_shingles, a digest of the set in two halves, its profile and first shingles.
 
     A linked document may lack at most a fifth of the set, so one more shingle is enough for
     both to have one in common.
@@ -142,20 +142,21 @@ def _signed(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
                 keys = (ranked[expand_ranges(at, window)] & np.uint64((1 << 8 * _KEY_BYTES) - 1)).view(np.int64)
                 profiles = [profile(hashes[start:start + size]).tobytes() for start, size in zip(at, sizes)]
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id").slice(first_row, len(sizes)), pa.array(sizes, pa.int64()), *digests,
+                    *(batch.column(name).slice(first_row, len(sizes)) for name in ("id", "doc_id")),
+                    pa.array(sizes, pa.int64()), *digests,
                     pa.array(profiles, pa.binary()),
                     pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(window)), pa.int32()), pa.array(keys))],
-                    ["doc_id", "n_shingles", "digest", "digest2", "profile", "keys"])
+                    ["id", "doc_id", "n_shingles", "digest", "digest2", "profile", "keys"])
 
     return documents.mapInArrow(
-        sign, "doc_id long, n_shingles long, digest long, digest2 long, profile binary, keys array<long>")
+        sign, "id long, doc_id long, n_shingles long, digest long, digest2 long, profile binary, keys array<long>")
 
 
 def _regions(signed: DataFrame) -> DataFrame:
     """(pivot, id): the documents of every region but the pivot itself, one for equal sets."""
-    firsts = (signed.filter("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest", "digest2")
-              .agg(F.min_by(F.struct("doc_id", "keys"), "doc_id").alias("first")))
-    placed = firsts.select(F.col("first.doc_id").alias("id"), F.explode("first.keys").alias("key"))
+    firsts = (signed.filter("digest IS NOT NULL").groupBy("digest", "digest2")
+              .agg(F.min_by(F.struct("id", "keys"), "id").alias("first")))
+    placed = firsts.select("first.id", F.explode("first.keys").alias("key"))
     pivots = placed.groupBy("key").agg(F.min("id").alias("pivot"), F.max("id").alias("other")).filter("other > pivot")
     return placed.join(pivots.select("key", "pivot"), "key").filter("id > pivot").select("pivot", "id").distinct()
 
@@ -163,9 +164,8 @@ def _regions(signed: DataFrame) -> DataFrame:
 def _with_sets(documents: DataFrame, places: DataFrame) -> DataFrame:
     """The set of each document once for every place (pivot, i, j, probe, component) it takes."""
     wanted = places.groupBy("id").agg(F.collect_list(F.struct("pivot", "i", "j", "probe", "component")).alias("places"))
-    wanted = wanted.withColumnRenamed("id", "doc_id")
     # A place takes some 40 bytes, so this bounds what is broadcast, however many a document has.
-    rows = documents.join(F.broadcast(wanted) if places.count() <= _BROADCAST_PLACES else wanted, "doc_id")
+    rows = documents.join(F.broadcast(wanted) if places.count() <= _BROADCAST_PLACES else wanted, "id")
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,7 +179,7 @@ def _with_sets(documents: DataFrame, places: DataFrame) -> DataFrame:
                 counts = np.diff(places.offsets.to_numpy())
                 flat = places.flatten()
                 row = pa.array(np.repeat(np.arange(len(sizes)), counts))
-                ids = batch.column("doc_id").slice(first, len(sizes)).take(row)
+                ids = batch.column("id").slice(first, len(sizes)).take(row)
                 # A document takes as many places as its region has blocks, so they go out in parts.
                 for part in range(0, len(row), 500):
                     yield pa.RecordBatch.from_arrays(
@@ -187,7 +187,7 @@ def _with_sets(documents: DataFrame, places: DataFrame) -> DataFrame:
                          values.take(row.slice(part, 500))],
                         ["pivot", "i", "j", "probe", "component", "id", "shingles"])
 
-    return rows.select("doc_id", "text", "places").mapInArrow(
+    return rows.select("id", "text", "places").mapInArrow(
         spread, "pivot long, i int, j int, probe boolean, component long, id long, shingles binary")
 
 
@@ -293,7 +293,7 @@ def possible_partners(profiles: list[np.ndarray], component: np.ndarray, probe:
 
 def _worth_comparing(places: DataFrame, signed: DataFrame) -> DataFrame:
     """The places whose document may link with another one there, by their profiles."""
-    profiles = signed.filter("digest IS NOT NULL").select(F.col("doc_id").alias("id"), "profile")
+    profiles = signed.filter("digest IS NOT NULL").select("id", "profile")
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _by_region(batches):
@@ -372,20 +372,21 @@ def _outside_places(regions: DataFrame, components: DataFrame, tables: StagedTab
     return outside.union(inside)
 
 
-def near_copies(documents: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and component_id for every document.
+def _row_id() -> Column:
+    """Tells rows apart by what they hold, as a doc_id may be missing or occur twice."""
+    return F.xxhash64("doc_id", "text")
 
-    ``documents`` needs ``doc_id`` and ``text``; other columns are ignored. Texts are compared
-    by their words in lower case (A-Z only). Two documents link when their sets of different
-    five-word shingles have a Jaccard similarity of 0.8 or more. ``component_id`` is the
-    smallest doc_id that links lead to. Null and empty texts have no shingles and are linked
-    with nothing. A row without a doc_id takes the component of documents with the same set,
-    or null. Rows that share a doc_id count as one document.
+
+def _with_first_rows(documents: DataFrame) -> DataFrame:
+    """id, doc_id and n_shingles of every row, and ``first``, the first row of its component.
+
+    The row with the smallest doc_id comes first, one without a doc_id last. ``first`` holds
+    unnamed, doc_id and id, and is null for a text without shingles.
     """
     spark = documents.sparkSession
     ship_package(spark)
     tables = StagedTables(spark)
-    documents = documents.select(F.col("doc_id").cast("long"), "text")
+    documents = documents.select(_row_id().alias("id"), F.col("doc_id").cast("long"), "text")
     signed = tables.stage(_signed(documents, _frequent_groups(documents)), "shingle-signatures")
     regions = tables.stage(_regions(signed), "regions")
     places = tables.stage(_worth_comparing(_first_places(regions), signed), "places")
@@ -396,19 +397,43 @@ def near_copies(documents: DataFrame) -> DataFrame:
     if not outside.isEmpty():
         more = _links(_with_sets(documents, outside))
         components = connected_components(links.union(more))
-    named = signed.filter("digest IS NOT NULL").groupBy("digest", "digest2").agg(F.min("doc_id").alias("id"))
-    groups = tables.stage(named.join(components, "id", "left").select(
-        "digest", "digest2", F.coalesce("component_id", "id").alias("component_id")), "set-components")
-    tables.free(regions, places, links, outside)
-    return (signed.select("doc_id", "n_shingles", "digest", "digest2").join(groups, ["digest", "digest2"], "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "id")
+    sets = tables.stage(signed.filter("digest IS NOT NULL").groupBy("digest", "digest2")
+                        .agg(F.min("id").alias("id"), F.min(order).alias("own")), "different-sets")
+    heads = components.select(F.col("component_id").alias("id"), "component_id").distinct()
+    linked = sets.join(components.union(heads), "id").select("id", "component_id", "own")
+    firsts = linked.groupBy("component_id").agg(F.min("own").alias("first"))
+    groups = tables.stage(
+        sets.join(linked.join(firsts, "component_id").select("id", "first"), "id", "left")
+        .select("digest", "digest2", F.coalesce("first", "own").alias("first")), "set-components")
+    tables.free(regions, places, links, outside, sets)
+    return (signed.select("id", "doc_id", "n_shingles", "digest", "digest2")
+            .join(groups, ["digest", "digest2"], "left").select("id", "doc_id", "n_shingles", "first"))
+
+
+def near_copies(documents: DataFrame) -> DataFrame:
+    """doc_id, n_shingles and component_id for every document.
+
+    ``documents`` needs ``doc_id`` and ``text``; other columns are ignored. Texts are compared
+    by their words in lower case (A-Z only). Two documents link when their sets of different
+    five-word shingles have a Jaccard similarity of 0.8 or more. ``component_id`` is the
+    smallest doc_id that links lead to. Null and empty texts have no shingles and are linked
+    with nothing. Every row is judged by its own text, also if its doc_id is missing or occurs
+    twice; ``component_id`` is null if no document of the component has a doc_id.
+    """
+    return _with_first_rows(documents).select(
+        "doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"))
 
 
 def drop_near_copies(documents: DataFrame) -> DataFrame:
-    """The documents without near copies, with all their columns: of each component the
-    document with the smallest doc_id stays. Rows without a doc_id stay."""
-    dropped = near_copies(documents).filter("doc_id != component_id").select("doc_id").distinct()
-    return documents.join(broadcast_if_small(dropped, _BROADCAST_IDS), "doc_id", "left_anti").select(*documents.columns)
+    """The documents without near copies, with all their columns.
+
+    Of each component the row with the smallest doc_id stays; one without a doc_id stays only if
+    no other has one. Rows that are equal in doc_id and text stay or go together.
+    """
+    dropped = _with_first_rows(documents).filter("id != first.id").select("id").distinct()
+    dropped = broadcast_if_small(dropped, _BROADCAST_IDS)
+    return documents.join(dropped, _row_id() == dropped["id"], "left_anti")
 
 
 def label_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -142,6 +142,16 @@ def test_drop_near_copies_keeps_columns_and_one_of_each_group(spark):
     assert sorted(row.doc_id for row in left.collect()) == sorted({group for *_, group in _brute_force(rows)})
 
 
+def test_rows_are_judged_by_their_own_text(spark):
+    """A doc_id that occurs twice, or none at all, neither drops a unique text nor keeps a copy."""
+    text = " ".join(f"w{n}" for n in range(60))
+    rows = [(1, text), (2, f"{text} more"), (2, "a text of its own"), (None, f"{text} again"), (None, "another text")]
+    frame = spark.createDataFrame([(*row, n) for n, row in enumerate(rows)], f"{SCHEMA}, id int")
+    components = {(row.doc_id, row.n_shingles): row.component_id for row in near_copies.near_copies(frame).collect()}
+    assert components == {(1, 56): 1, (2, 57): 1, (2, 1): 2, (None, 57): 1, (None, 1): None}
+    assert sorted(row.id for row in near_copies.drop_near_copies(frame).collect()) == [0, 2, 4]
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert exact_copies.exact_copies(empty).count() == 0
