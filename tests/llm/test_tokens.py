@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import zlib
 
@@ -124,3 +125,20 @@ def test_empty_table(spark):
     assert bpe.decode(bpe.encode(empty)).count() == 0
     shards = token_shards.write_token_shards(empty, fresh_folder(spark, "test-shards"))
     assert token_shards.read_token_shards(shards).count() == 0
+
+
+def test_figures_of_stored_documents(spark, data_root, tokenizer):
+    """Counts and digests of encoded texts and of token files, by the library alone."""
+    tables_dir = f"{data_root}/sf0.001"
+    documents = spark.read.parquet(f"{tables_dir}/documents.parquet").orderBy("doc_id").select("doc_id", "text").collect()
+    encoded, stored, start = [], [], 0
+    for doc_id, text in documents:
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+        whole = tokenizer.decode(ids, skip_special_tokens=False)
+        encoded.append((doc_id, len(ids), hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest(),
+                        hashlib.sha256(whole.encode()).hexdigest()))
+        ids.append(2)
+        stored.append((doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())))
+        start += len(ids)
+    assert sorted(tuple(row)[:4] for row in bpe.encoding_digests(spark, tables_dir).collect()) == encoded
+    assert sorted(tuple(row)[:4] for row in token_shards.token_shard_contents(spark, tables_dir).collect()) == stored

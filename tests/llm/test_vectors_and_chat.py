@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 
 from shelfscan.llm import chat, near_vectors
@@ -95,3 +97,17 @@ def test_same_role_turns_become_one(spark):
     turns = [(1, 0, "user", "a"), (1, 1, "user", "b"), (1, 2, "assistant", "c")]
     formatted = chat.format_conversations(spark.createDataFrame(turns, "conv_id int, turn int, role string, text string"))
     assert formatted.first().formatted == "<s:user>a<+>b</s><s:assistant>c</s>"
+
+
+def test_figures_of_conversations(spark):
+    # Made up for the test.
+    turns = [(1, 0, "user", "a < b"), (1, 1, "assistant", "\u00e9&"), (1, 2, "assistant", None), (2, 0, "user", "only")]
+    schema = "conv_id int, turn int, role string, text string"
+    got = {row.conv_id: tuple(row)[1:5] for row in chat.conversation_digests(spark.createDataFrame(turns, schema)).collect()}
+
+    def digest(text: str) -> str:
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    assert got == {1: (3, digest("user\na < b\nassistant\n\u00e9&\nassistant\n\n"), 2, digest("\u00e9&")),
+                   2: (1, digest("user\nonly\n"), 0, digest(""))}
+    assert chat.conversation_digests(spark.createDataFrame([], schema)).count() == 0
