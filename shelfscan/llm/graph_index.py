@@ -44,9 +44,10 @@ class GraphIndex:
         while known < n:
             new = np.arange(known, min(n, known + max(128, known // 4)))
             ids, scores = self.search(vectors[new], _BUILD_BEAM)
-            inside = vectors[new] @ vectors[new].T
-            near, near_scores = _best(np.broadcast_to(new, inside.shape), inside, _LINKS)
-            self._insert(new, np.concatenate([ids, near], axis=1), np.concatenate([scores, near_scores], axis=1))
+            # An exact search, a part at a time: all cosines of the new vectors at once would
+            # take memory with the square of their number.
+            near, near_scores = self.restore(vectors[new], {}).search(vectors[new], _LINKS)
+            self._insert(new, np.concatenate([ids, known + near], axis=1), np.concatenate([scores, near_scores], axis=1))
             known = int(new[-1]) + 1
 
     def without_links(self) -> GraphIndex:

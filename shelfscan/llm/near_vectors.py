@@ -13,7 +13,6 @@ Cosines are verified in double precision before two vectors link.
 
 from __future__ import annotations
 
-import io
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,9 +28,9 @@ from shelfscan.settings import StagedTables, fresh_folder, ship_package
 
 LINK_COSINE = 0.9
 
-# Bytes of a shard's vectors in double precision, at most, so that its index fits in one task;
-# there are at least four shards.
-SHARD_BYTES = 1 << 29
+# Bytes of a shard's vectors in double precision, at most. A task holds them about four times
+# while it builds or searches an index. There are at least four shards.
+SHARD_BYTES = 1 << 26
 LEAST_SHARDS = 4
 
 AUDIT_VECTORS = 256
@@ -42,6 +41,10 @@ _AUDIT_BEAM_LIMIT = 512
 # Cosines in single precision that may still be links in double precision.
 _ROUNDING = 1e-5
 
+# Vectors searched together, and components multiplied at once, at most.
+_QUERIES = 4096
+_COMPONENTS = 1 << 22
+
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
     # Scaled first, so that squares of very large or small components stay finite.
@@ -49,6 +52,14 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _cosines(left: np.ndarray, a: np.ndarray, right: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Cosines of the vectors ``left[a]`` with ``right[b]``, pair by pair."""
+    cosines, step = np.zeros(len(a)), max(1, _COMPONENTS // left.shape[1])
+    for part in range(0, len(a), step):
+        cosines[part:part + step] = (left[a[part:part + step]] * right[b[part:part + step]]).sum(axis=1)
+    return cosines
+
+
 def audited(index: GraphIndex, cosine: float) -> tuple[GraphIndex, int]:
     """The index, and the first beam with which enough stored vectors are found from the link
     distance. If none finds enough, an exact index takes the place of the graph."""
@@ -100,15 +111,18 @@ def divide(index: GraphIndex, exact: np.ndarray, beam: int, cosine: float) -> tu
     from the number of vectors on, by their centres), and what the balls leave of each group.
     """
     group = np.arange(len(exact))
-    ids, scores = index.search(index.vectors, beam)
-    near = (scores >= cosine - _ROUNDING) & (ids >= 0)
-    ball = _balls(exact, near.all(axis=1), cosine)
-    row, column = np.nonzero(near)
-    a, b = row, ids[row, column]
-    sure = np.concatenate([(exact[a[part:part + 100_000]] * exact[b[part:part + 100_000]]).sum(axis=1) >= cosine
-                           for part in range(0, len(a), 100_000)])
+    crowded, links = np.zeros(len(exact), bool), []
+    for first in range(0, len(exact), _QUERIES):
+        ids, scores = index.search(index.vectors[first:first + _QUERIES], beam)
+        near = (scores >= cosine - _ROUNDING) & (ids >= 0)
+        crowded[first:first + _QUERIES] = near.all(axis=1)
+        row, column = np.nonzero(near)
+        a, b = (first + row).astype(np.int32), ids[row, column]
+        sure = (a != b) & (_cosines(exact, a, exact, b) >= cosine)
+        links.append(np.stack([a[sure], b[sure]]))
+    ball = _balls(exact, crowded, cosine)
     inside = np.flatnonzero(ball >= 0)
-    a, b = np.concatenate([a[sure], inside]), np.concatenate([b[sure], ball[inside]])
+    a, b = np.concatenate([*links, np.stack([inside, ball[inside]]).astype(np.int32)], axis=1)
     while True:
         least = group.copy()
         np.minimum.at(least, a, group[b])
@@ -136,10 +150,8 @@ def reached_parts(index: GraphIndex, exact: np.ndarray, part_of: np.ndarray, que
         full = near.all(axis=1) & (ids.shape[1] < len(outside))
         row, column = np.nonzero(near & ~full[:, None])
         a, b = rest[row], outside[ids[row, column]]
-        for first in range(0, len(a), 100_000):
-            q, v = a[first:first + 100_000], b[first:first + 100_000]
-            sure = (queries[q] * exact[v]).sum(axis=1) >= cosine
-            pairs.append(np.unique(np.stack([q[sure], part_of[v[sure]]], axis=1), axis=0))
+        sure = _cosines(queries, a, exact, b) >= cosine
+        pairs.append(np.unique(np.stack([a[sure], part_of[b[sure]]], axis=1), axis=0))
         rest, beam = rest[full], beam * 2
     balls = np.unique(part_of[part_of >= len(exact)])
     centres = exact[balls - len(exact)].astype(np.float32)
@@ -158,10 +170,8 @@ def count_links(exact: np.ndarray, copies: np.ndarray, part_of: np.ndarray, quer
     members = np.argsort(part_of, kind="stable")
     starts, ends = (np.searchsorted(part_of[members], p, side=side) for side in ("left", "right"))
     alone = np.flatnonzero(ends - starts == 1)
-    for first in range(0, len(alone), 100_000):
-        some = alone[first:first + 100_000]
-        member = members[starts[some]]
-        counts[some] = ((queries[q[some]] * exact[member]).sum(axis=1) >= cosine) * copies[member]
+    member = members[starts[alone]]
+    counts[alone] = (_cosines(queries, q[alone], exact, member) >= cosine) * copies[member]
     order = np.flatnonzero(ends - starts > 1)
     order = order[np.argsort(p[order], kind="stable")]
     for pairs in np.split(order, np.flatnonzero(np.diff(p[order])) + 1):
@@ -173,22 +183,27 @@ def count_links(exact: np.ndarray, copies: np.ndarray, part_of: np.ndarray, quer
     return counts
 
 
-def _matrix(batches: list[pa.RecordBatch], column: str = "embedding") -> np.ndarray:
-    values = pa.chunked_array([batch.column(column) for batch in batches]).combine_chunks()
-    return values.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(values), -1)
+def _read(batches: Iterator[pa.RecordBatch], *columns: str) -> tuple[np.ndarray, ...]:
+    """The columns of all rows, and their vectors at length 1; none if there are no rows.
+
+    Each batch is dropped once it is read, so that the vectors are not held twice as Arrow data.
+    """
+    parts = [(*(batch.column(name).to_numpy().copy() for name in columns),
+              _unit(batch.column("embedding").flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)))
+             for batch in batches if len(batch)]
+    return tuple(np.concatenate(values) for values in zip(*parts))
 
 
 def _build_shards(vectors: DataFrame, shards: int, folder: str, cosine: float) -> DataFrame:
     """Write an index file for every shard; returns their paths."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = [batch for batch in batches if len(batch)]
-        if not kept:
+        rows = _read(batches, "id", "copies")
+        if not rows:
             return
-        ids, copies = (np.concatenate([b.column(name).to_numpy() for b in kept]) for name in ("id", "copies"))
-        order = np.random.default_rng(len(ids)).permutation(len(ids))
-        exact = _unit(_matrix(kept))[order]
-        ids, copies = ids[order], copies[order]
+        order = np.random.default_rng(len(rows[0])).permutation(len(rows[0]))
+        ids, copies, exact = (values[order] for values in rows)
+        del rows
         index, beam = audited(GraphIndex(exact.astype(np.float32)), cosine)
         group, part_of = divide(index, exact, beam, cosine)
         outside = part_of < len(exact)
@@ -199,47 +214,47 @@ def _build_shards(vectors: DataFrame, shards: int, folder: str, cosine: float) -
         system, name = open_path(path)
         system.create_dir(name.rsplit("/", 1)[0])
         with system.open_output_stream(name) as out:
-            content = io.BytesIO()
-            np.savez(content, ids=ids, copies=copies, exact=exact, group=group, part_of=part_of, beam=beam,
+            np.savez(out, ids=ids, copies=copies, exact=exact, group=group, part_of=part_of, beam=beam,
                      **index.arrays())
-            out.write(content.getbuffer())
         yield pa.RecordBatch.from_arrays([pa.array([path])], ["path"])
 
     return vectors.repartition(shards, "id").mapInArrow(build, "path string")
 
 
+def _search_shard(path: str, ids: np.ndarray, queries: np.ndarray, cosine: float) -> Iterator[pa.RecordBatch]:
+    system, name = open_path(path)
+    with system.open_input_file(name) as source:
+        stored = dict(np.load(source))
+    exact, group, part_of, copies = (stored[name] for name in ("exact", "group", "part_of", "copies"))
+    index = GraphIndex.restore(exact[part_of < len(exact)].astype(np.float32), stored)
+    places = np.argsort(stored["ids"])
+    for first in range(0, len(ids), _QUERIES):
+        some, vectors = ids[first:first + _QUERIES], queries[first:first + _QUERIES]
+        q, p = reached_parts(index, exact, part_of, vectors, int(stored["beam"]), cosine)
+        linked = count_links(exact, copies, part_of, vectors, q, p, cosine)
+        q, p, linked = q[linked > 0], p[linked > 0], linked[linked > 0]
+        counts = np.zeros(len(some), np.int64)
+        np.add.at(counts, q, linked)
+        # A vector that is stored in this shard has found itself.
+        at = places[np.minimum(np.searchsorted(stored["ids"], some, sorter=places), len(places) - 1)]
+        parts = 2 * len(exact)
+        own = (stored["ids"][at] == some) & np.isin(np.arange(len(some)) * parts + part_of[at], q * parts + p)
+        counts[own] -= copies[at[own]]
+        # The number of a ball's centre, or of a group, is that of a vector in the group.
+        q, g = np.divmod(np.unique(q * len(exact) + group[p % len(exact)]), len(exact))
+        ends = np.searchsorted(q, np.arange(len(some) + 1))
+        groups = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(stored["ids"][g], pa.int64()))
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts), groups], ["id", "n", "groups"])
+
+
 def _search_shards(vectors: DataFrame, paths: list[str], cosine: float) -> DataFrame:
     """For every vector: how many rows it links with, and one id for each group of a shard
     that it reaches. A vector also reaches its own group, so groups need no other links."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = [batch for batch in batches if len(batch)]
-        if not kept:
-            return
-        ids = np.concatenate([batch.column("id").to_numpy() for batch in kept])
-        queries = _unit(_matrix(kept))
-        for path in paths:
-            system, name = open_path(path)
-            with system.open_input_file(name) as source:
-                stored = dict(np.load(io.BytesIO(source.readall())))
-            exact, group, part_of, copies = (stored[name] for name in ("exact", "group", "part_of", "copies"))
-            index = GraphIndex.restore(exact[part_of < len(exact)].astype(np.float32), stored)
-            q, p = reached_parts(index, exact, part_of, queries, int(stored["beam"]), cosine)
-            linked = count_links(exact, copies, part_of, queries, q, p, cosine)
-            q, p, linked = q[linked > 0], p[linked > 0], linked[linked > 0]
-            counts = np.zeros(len(ids), np.int64)
-            np.add.at(counts, q, linked)
-            # A vector that is stored in this shard has found itself.
-            places = np.argsort(stored["ids"])
-            at = places[np.minimum(np.searchsorted(stored["ids"], ids, sorter=places), len(places) - 1)]
-            parts = 2 * len(exact)
-            own = (stored["ids"][at] == ids) & np.isin(np.arange(len(ids)) * parts + part_of[at], q * parts + p)
-            counts[own] -= copies[at[own]]
-            # The number of a ball's centre, or of a group, is that of a vector in the group.
-            q, g = np.divmod(np.unique(q * len(exact) + group[p % len(exact)]), len(exact))
-            ends = np.searchsorted(q, np.arange(len(ids) + 1))
-            groups = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(stored["ids"][g], pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts), groups], ["id", "n", "groups"])
+        rows = _read(batches, "id")
+        for path in paths if rows else []:
+            yield from _search_shard(path, *rows, cosine)
 
     return vectors.mapInArrow(search, "id long, n long, groups array<long>")
 

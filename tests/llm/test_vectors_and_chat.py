@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import tracemalloc
 
 import numpy as np
 
@@ -111,3 +112,14 @@ def test_figures_of_conversations(spark):
     assert got == {1: (3, digest("user\na < b\nassistant\n\u00e9&\nassistant\n\n"), 2, digest("\u00e9&")),
                    2: (1, digest("user\nonly\n"), 0, digest(""))}
     assert chat.conversation_digests(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_building_a_graph_takes_memory_in_proportion():
+    vectors = np.random.default_rng(3).normal(size=(20_000, 8)).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    tracemalloc.start()
+    try:
+        GraphIndex(vectors)
+        assert tracemalloc.get_traced_memory()[1] < 150 << 20
+    finally:
+        tracemalloc.stop()
