@@ -101,10 +101,12 @@ def later_min_within(df: DataFrame, group_cols: Sequence[str], order_col: str, v
     That table is small, and adaptive execution broadcasts it after measuring it.
     """
     ranged = _ranged(df, [*group_cols, order_col])
-    inside = Window.partitionBy(_PART, *group_cols).orderBy(order_col) \
-        .rowsBetween(1, Window.unboundedFollowing)
+    # Rows go from last to first, so that each adds one value to a running minimum. A frame that
+    # starts at the row and ends with the group would be read again for every row.
+    inside = Window.partitionBy(_PART, *group_cols).orderBy(F.desc(order_col)) \
+        .rowsBetween(Window.unboundedPreceding, -1)
     per_part = ranged.groupBy(_PART, *group_cols).agg(F.min(value_col).alias("_part_min"))
-    after = Window.partitionBy(*group_cols).orderBy(_PART).rowsBetween(1, Window.unboundedFollowing)
+    after = Window.partitionBy(*group_cols).orderBy(F.desc(_PART)).rowsBetween(Window.unboundedPreceding, -1)
     later_parts = per_part.select(_PART, *group_cols, F.min("_part_min").over(after).alias("_later_parts"))
     return (ranged.withColumn("_inside", F.min(value_col).over(inside))
             .join(later_parts, [_PART, *group_cols])

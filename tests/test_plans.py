@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfscan.functions import prices
 from shelfscan.operators import loading, pages
 from shelfscan.operators.categories import select_categories
+from shelfscan.operators.ordering import later_min_within
 from shelfscan.schemas import CRAWL_KEY
 from shelfscan.sources import tables
 
@@ -112,3 +113,9 @@ def test_long_category_lists_fall_back_to_the_join(spark, monkeypatch):
     for df in (short, long):
         got = sorted((r.category_ord, r.category, r.capture_seq) for r in df.collect())
         assert got == want
+
+
+def test_later_minimum_is_a_running_one(spark):
+    rows = spark.range(100).select("id", F.lit(1).alias("g"), (F.col("id") % 7).alias("v"))
+    plan = formatted_plan(later_min_within(rows, ["g"], "id", "v", "m")).lower()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
