@@ -115,6 +115,11 @@ def test_long_category_lists_fall_back_to_the_join(spark, monkeypatch):
         assert got == want
 
 
+def test_pages_are_not_read_by_the_thousand(spark, sf001):
+    plan = formatted_plan(pages.parse_pages(tables.listing_pages(spark, sf001).select("capture_seq", "html")))
+    assert node_sections(plan, "BatchEvalPython") and not node_sections(plan, "ArrowEvalPython")
+
+
 def test_later_minimum_is_a_running_one(spark):
     rows = spark.range(100).select("id", F.lit(1).alias("g"), (F.col("id") % 7).alias("v"))
     plan = formatted_plan(later_min_within(rows, ["g"], "id", "v", "m")).lower()
