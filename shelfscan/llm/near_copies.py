@@ -157,6 +157,9 @@ def _regions(signed: DataFrame) -> DataFrame:
     firsts = (signed.filter("digest IS NOT NULL").groupBy("digest", "digest2")
               .agg(F.min_by(F.struct("id", "keys"), "id").alias("first")))
     placed = firsts.select("first.id", F.explode("first.keys").alias("key"))
+    # Nearly all keys are different, so the rows are dealt out by key once, for both steps below.
+    # Spark sees that these are the same if both leave out the same rows.
+    placed = placed.filter("id IS NOT NULL AND key IS NOT NULL").repartition(int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions")), "key")
     pivots = placed.groupBy("key").agg(F.min("id").alias("pivot"), F.max("id").alias("other")).filter("other > pivot")
     return placed.join(pivots.select("key", "pivot"), "key").filter("id > pivot").select("pivot", "id").distinct()
 

@@ -163,3 +163,20 @@ def test_components_of_a_chain_and_a_star(spark):
     links = [(n, n + 1) for n in range(10, 40)] + [(100, n) for n in range(101, 150)] + [(5, 5), (None, 3)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
     assert got == {n: 10 for n in range(11, 41)} | {n: 100 for n in range(101, 150)}
+
+
+def test_first_shingles_are_dealt_out_once(spark, capsys):
+    signed = spark.createDataFrame([(1, 1, 1, [5, 6]), (2, 2, 2, [6, 7])], "id long, digest long, digest2 long, keys array<long>")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        regions = near_copies._regions(signed)
+        regions.explain()
+        assert [tuple(row) for row in regions.collect()] == [(1, 2)]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    steps = [line.lstrip(" :+-") for line in capsys.readouterr().out.splitlines()]
+    assert sum(step.startswith("Exchange hashpartitioning(key#") for step in steps) == 1
