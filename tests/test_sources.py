@@ -64,3 +64,14 @@ def test_numbers_too_long_for_a_capture_are_ignored(spark, tmp_path):
 def test_copies_a_few_microseconds_apart_are_not_identical(spark):
     rows = [("Frescos", 1, datetime(2026, 3, 2, microsecond=m), "<p>") for m in (100, 900)]
     assert [row.identical for row in pages.repeated_page_captures(spark.createDataFrame(rows, LISTING_PAGES)).collect()] == [False]
+
+
+def test_capture_files_are_listed_by_folder(spark, tmp_path):
+    for name in ("_ropa/1.html", "_ropa/2.html", "_ropa/x=1/3.html", "_ropa/4.txt", "5.html"):
+        (tmp_path / name).parent.mkdir(exist_ok=True, parents=True)
+        (tmp_path / name).write_text(name)
+    pages_read = read_capture_folder(spark, str(tmp_path))
+    assert sorted(tuple(row) for row in pages_read.collect()) == [
+        ("_ropa", 1, "_ropa/1.html"), ("_ropa", 2, "_ropa/2.html")]
+    looked_up = pages_read._jdf.queryExecution().analyzed().collectLeaves().head().relation().location().rootPaths()
+    assert looked_up.size() == 2  # the folder and the file beside it, not every page
